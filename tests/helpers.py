@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections import Counter
+from collections import defaultdict
 
 import duckdb
 
@@ -20,25 +20,39 @@ def duck_rows(tables_dir: str, sql: str) -> list[tuple]:
     return [tuple(r) for r in con.execute(sql).fetchall()]
 
 
-def _norm(v, digits: int):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        if v == 0:
-            return 0.0
-        mag = math.floor(math.log10(abs(v)))
-        return round(v, digits - 1 - mag)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x, digits) for x in v)
-    return v
-
-
-def normalise(rows, digits: int = 9) -> Counter:
-    """Multiset of rows with floats rounded to ``digits`` significant digits."""
-    return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
-
-
-def assert_same_rows(actual, expected, digits: int = 9) -> None:
-    a, e = normalise(actual, digits), normalise(expected, digits)
-    missing, extra = e - a, a - e
-    assert not missing and not extra, f"missing={list(missing.items())[:5]} extra={list(extra.items())[:5]}"
+def _is_float(v) -> bool:
+    return isinstance(v, float)
+
+
+def _split(row):
+    """Non-float fields form the match key; float fields are compared with a tolerance."""
+    key = tuple(("f",) if _is_float(v) else ("v", repr(v)) for v in row)
+    floats = tuple(v for v in row if _is_float(v))
+    return key, floats
+
+
+def _close(a: float, b: float, rel: float) -> bool:
+    if math.isnan(a) or math.isnan(b):
+        return math.isnan(a) and math.isnan(b)
+    return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+
+
+def assert_same_rows(actual, expected, rel: float = 1e-9) -> None:
+    """Same multiset of rows; floats equal within ``rel`` relative tolerance."""
+    actual = [tuple(r) for r in actual]
+    expected = [tuple(r) for r in expected]
+    assert len(actual) == len(expected), f"row counts differ: {len(actual)} vs {len(expected)}"
+    groups_a, groups_e = defaultdict(list), defaultdict(list)
+    for r in actual:
+        k, f = _split(r)
+        groups_a[k].append(f)
+    for r in expected:
+        k, f = _split(r)
+        groups_e[k].append(f)
+    missing = [k for k in groups_e if len(groups_e[k]) != len(groups_a.get(k, []))]
+    assert not missing, f"keys differ, e.g. expected {missing[:3]}; actual has {list(groups_a)[:3]}"
+    for k, fe in groups_e.items():
+        fa = sorted(groups_a[k], key=lambda t: [(-1e308 if math.isnan(x) else x) for x in t])
+        fe = sorted(fe, key=lambda t: [(-1e308 if math.isnan(x) else x) for x in t])
+        for x, y in zip(fa, fe):
+            assert all(_close(a, b, rel) for a, b in zip(x, y)), f"values differ at {k}: {x} vs {y}"

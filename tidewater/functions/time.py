@@ -65,4 +65,4 @@ def valid_date_prefix(c: Column | str) -> Column:
     """The leading ``yyyy-MM-dd`` as a date when it is a real calendar date, else null."""
     c = _col(c)
     head = F.substring(c, 1, 10)
-    return F.when(head.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(head, F.lit("yyyy-MM-dd")))
+    return F.when(head.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(head, "yyyy-MM-dd"))

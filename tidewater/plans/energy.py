@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.operators import readings as readings_ops
+
 from tidewater.operators.rollups import daily_rollup, monthly_rollup, order_by_keys
 from tidewater.plans.lake import Lake
 from tidewater.sinks.writers import write_processed
+from tidewater.sources.files import load_table
 
 # Processed-zone table written by the daily and monthly rollups; the period key is text.
 ROLLUP_SCHEMA = T.StructType(
@@ -62,3 +66,98 @@ def energy_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def energy_monthly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly totals per series, computed from the readings themselves."""
     return _period_job(spark, tables_dir, "energy_monthly_rollup", "month")
+
+
+def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_table(spark, tables_dir, "demand_readings")
+
+
+def energy_daily_rollup_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily rollup after dropping exact repeats left by at-least-once delivery."""
+    return readings_ops.dedup_daily_rollup(_readings(spark, tables_dir))
+
+
+def energy_utc_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily totals by UTC day, parsing the source time with its offset."""
+    return readings_ops.utc_daily_rollup(_readings(spark, tables_dir))
+
+
+def energy_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average load profile per series by local hour of day."""
+    return readings_ops.hourly_profile(_readings(spark, tables_dir))
+
+
+def energy_series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completeness of each area's series per UTC day in five-minute slots."""
+    return readings_ops.series_gaps(_readings(spark, tables_dir))
+
+
+def late_readings_report(spark: SparkSession, tables_dir: str, k: int = 1) -> DataFrame:
+    """How late each event day's readings arrived, to judge when its rollup is final."""
+    return readings_ops.late_readings(_readings(spark, tables_dir), k)
+
+
+def energy_daily_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lowest and highest reading per local day and series, and when the highest occurred."""
+    return readings_ops.daily_extremes(_readings(spark, tables_dir))
+
+
+def energy_peak_days(spark: SparkSession, tables_dir: str, series: str = "Real", k: int = 3) -> DataFrame:
+    """Top days of each month by the total of one series."""
+    return readings_ops.peak_days(_readings(spark, tables_dir), series, k)
+
+
+def energy_rolling_7day(spark: SparkSession, tables_dir: str, series: str = "Real") -> DataFrame:
+    """Seven-day moving average of one series' daily total."""
+    return readings_ops.rolling_7day(_readings(spark, tables_dir), series)
+
+
+def energy_monthly_mix_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each generation series in the month's total generation."""
+    return readings_ops.monthly_mix_share(_readings(spark, tables_dir))
+
+
+def energy_forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily accuracy of forecast demand against actual demand."""
+    return readings_ops.forecast_accuracy(_readings(spark, tables_dir))
+
+
+def energy_series_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series per area with readings, source-time span and arrival span."""
+    return readings_ops.series_inventory(_readings(spark, tables_dir))
+
+
+def energy_anomaly_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings far from their area, series and hour-of-day norm."""
+    return readings_ops.anomaly_readings(_readings(spark, tables_dir))
+
+
+def energy_value_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 95th and 99th percentile per month and series."""
+    return readings_ops.value_quantiles(_readings(spark, tables_dir))
+
+
+def energy_distinct_readings_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct readings per local day, counting redeliveries once."""
+    return readings_ops.distinct_readings_approx(_readings(spark, tables_dir))
+
+
+def energy_reading_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate readings into a clean table and a quarantine, and count rows per reason.
+
+    One pass: rows are written once, split by outcome into ``outcome=clean`` and
+    ``outcome=quarantine`` folders, while an observation counts every reason.
+    """
+    lake = Lake.open(spark, tables_dir, "energy_reading_validation")
+    checked = _readings(spark, tables_dir).withColumn("reason", readings_ops.reading_reason())
+    seen = Observation("reading_reasons")
+    counts = [F.count_if(F.col("reason") == r).alias(r) for r in readings_ops.READING_REASONS]
+    (
+        checked.observe(seen, *counts)
+        .withColumn("outcome", F.when(F.col("reason") == "valid", "clean").otherwise("quarantine"))
+        .write.mode("overwrite")
+        .partitionBy("outcome")
+        .parquet(lake.path("validated_readings"))
+    )
+    found = [(r, int(n)) for r, n in seen.get.items() if int(n) > 0]
+    return spark.createDataFrame(found, "reason string, readings bigint")
