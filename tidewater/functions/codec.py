@@ -57,11 +57,11 @@ def encode_body(json_text: Column | str) -> Column:
 
 def utc_iso_text(ts: Column | str) -> Column:
     """ISO-8601 text of an instant in UTC with microseconds: ``yyyy-MM-ddTHH:mm:ss.ffffff+00:00``."""
-    wall = F.convert_timezone(F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
+    wall = F.convert_timezone(None, F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
     return F.concat(F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("+00:00"))
 
 
 def utc_day_text(ts: Column | str) -> Column:
     """``yyyy-MM-dd`` of an instant in UTC."""
-    wall = F.convert_timezone(F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
+    wall = F.convert_timezone(None, F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
     return F.date_format(wall, "yyyy-MM-dd")
