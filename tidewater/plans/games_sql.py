@@ -158,3 +158,10 @@ SELECT appid, processing_timestamp AS valid_from, price,
        lead(processing_timestamp) OVER (PARTITION BY appid ORDER BY processing_timestamp) AS valid_to
 FROM o WHERE rn = 1 OR price IS DISTINCT FROM prev
 """
+
+# Per-year statistics of the CSV records whose numeric text is valid, as the games flow lands them.
+GAMES_END_TO_END_SQL = f"""
+SELECT release_year, count(*) AS total_games, avg(price) AS avg_price,
+       CAST(sum(recommendations) AS BIGINT) AS total_recommendations, avg(recommendations) AS avg_recommendations
+FROM ({CSV_TYPED_SNAPSHOT_SQL}) GROUP BY 1
+"""

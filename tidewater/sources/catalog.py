@@ -56,9 +56,17 @@ def register_table(
 
 
 def refresh_partitions(spark: SparkSession, full_name: str, partition_cols: Iterable[str]) -> None:
-    """Pick up partition folders added since the last refresh and drop cached file listings."""
+    """Pick up partition folders added since the last refresh and drop cached file listings.
+
+    A table registered before its first write has no folder yet; it simply has
+    no partitions until the next refresh.
+    """
     if list(partition_cols):
-        spark.sql(f"ALTER TABLE {full_name} RECOVER PARTITIONS")
+        try:
+            spark.sql(f"ALTER TABLE {full_name} RECOVER PARTITIONS")
+        except Exception as err:
+            if "FileNotFoundException" not in str(err) and "does not exist" not in str(err):
+                raise
     spark.sql(f"REFRESH TABLE {full_name}")
 
 
