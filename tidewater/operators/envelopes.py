@@ -48,10 +48,14 @@ def payload_field(obj: Column, name: str, type_: str) -> Column:
     return F.try_variant_get(obj[name], "$", type_)
 
 
-def arrival_records(decoded: DataFrame, clock: Column) -> DataFrame:
-    """Energy ingest: any JSON value passes unchanged, keyed by the UTC date of the clock."""
+def arrival_records(decoded: DataFrame, clock: Column, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Energy ingest: any JSON value passes unchanged, keyed by the UTC date of the clock.
+
+    ``carry`` names extra input columns to keep beside the result.
+    """
     good = F.col("error_type").isNull()
     return decoded.select(
+        *carry,
         "record_id",
         "error_type",
         F.when(good, utc_day_text(clock)).alias("processing_date"),
@@ -87,7 +91,7 @@ def _as_variant(c: Column) -> Column:
     return F.variant_get(F.to_variant_object(F.struct(c.alias("v"))), "$.v", "variant")
 
 
-def enrich_games(decoded: DataFrame, clock: Column) -> DataFrame:
+def enrich_games(decoded: DataFrame, clock: Column, carry: tuple[str, ...] = ()) -> DataFrame:
     """Games ingest: stamp, label and move the release year into the partition key.
 
     A payload that is not an object, or whose price or recommendations is present
@@ -115,6 +119,7 @@ def enrich_games(decoded: DataFrame, clock: Column) -> DataFrame:
     )
     good = error.isNull()
     return decoded.select(
+        *carry,
         "record_id",
         error.alias("error_type"),
         F.when(good, _year_key(obj[YEAR_FIELD])).alias("release_year"),
