@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tidewater.session import cut_lineage
 
 
 def _distance(vec: Column, centre: Sequence[float]) -> Column:
@@ -53,7 +54,7 @@ def _initial_centres(points: DataFrame, vec_col: str, k: int) -> list[list[float
 
 def kmeans(points: DataFrame, vec_col: str, k: int, max_iter: int = 100) -> DataFrame:
     """Cluster the points; returns them with ``cluster`` (0..k-1) and ``distance`` to their centre."""
-    points = points.checkpoint()
+    points = cut_lineage(points)
     first = points.select(vec_col).first()
     if first is None:
         return points.withColumn("cluster", F.lit(None).cast("int")).withColumn("distance", F.lit(None).cast("double"))

@@ -17,6 +17,7 @@ from tidewater.functions.stamps import stamp_micros
 from tidewater.functions.text import period_key, split_tokens
 from tidewater.functions.time import local_hour, well_formed_time
 from tidewater.operators.catalog import release_month
+from tidewater.session import cut_lineage
 
 
 def hourly_actuals(readings: DataFrame, series: str = "Real") -> DataFrame:
@@ -73,7 +74,7 @@ def predict_calendar_profile(model: dict[str, DataFrame], rows: DataFrame) -> Da
 
 def demand_forecast(readings: DataFrame, split: str = "2024-10-01", series: str = "Real") -> DataFrame:
     """Hourly mean demand per area forecast for days from ``split`` by a profile learned on earlier days."""
-    actuals = hourly_actuals(readings, series).checkpoint()
+    actuals = cut_lineage(hourly_actuals(readings, series))
     model = fit_calendar_profile(actuals.where(F.col("fecha") < split))
     test = actuals.where(F.col("fecha") >= split)
     return predict_calendar_profile(model, test).select(

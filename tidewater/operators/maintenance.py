@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import period_key
+from tidewater.session import cut_lineage
 
 
 def catalog_columns(spark: SparkSession, full_name: str) -> DataFrame:
@@ -109,7 +110,7 @@ class IncrementalDailyRollup:
         """Merge arrival partitions of ``raw`` not merged yet; returns how many arrival dates were new."""
         done = self._merged_dates()
         new = raw if done is None else raw.join(F.broadcast(done), "processing_date", "left_anti")
-        new = new.checkpoint()
+        new = cut_lineage(new)
         dates = new.select("processing_date").distinct()
         fresh = self.partials(new)
         if fresh.isEmpty():
@@ -125,7 +126,7 @@ class IncrementalDailyRollup:
                     F.col(f"o.{c}") + F.col(f"n.{c}")
                 )
 
-            merged = both.select(
+            merged = cut_lineage(both.select(
                 F.coalesce(F.col("o.fecha"), F.col("n.fecha")).alias("fecha"),
                 F.when(F.col("o.day").isNotNull(), F.col("o.tipo")).otherwise(F.col("n.tipo")).alias("tipo"),
                 add("valor_sum").alias("valor_sum"),
@@ -133,7 +134,7 @@ class IncrementalDailyRollup:
                 add("pct_sum").alias("pct_sum"),
                 (F.coalesce(F.col("o.pct_n"), F.lit(0)) + F.coalesce(F.col("n.pct_n"), F.lit(0))).alias("pct_n"),
                 F.coalesce(F.col("o.day"), F.col("n.day")).alias("day"),
-            ).checkpoint()
+            ))
         except Exception as err:
             if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
                 raise

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tidewater.session import cut_lineage
 
 BANDS = 20
 ROWS = 5
@@ -51,7 +52,7 @@ def near_duplicate_names(raw: DataFrame, threshold: float = 0.8, bands: int = BA
     hashes = F.array(
         *[F.array_min(F.transform("sh", lambda s, h=h: F.xxhash64(s, F.lit(h)))) for h in range(bands * rows)]
     )
-    signed = names.withColumn("mh", hashes).checkpoint()
+    signed = cut_lineage(names.withColumn("mh", hashes))
     buckets = signed.select(
         "appid", "developer", "name", "sh",
         F.posexplode(

@@ -12,6 +12,7 @@ from tidewater.operators.rollups import daily_rollup, monthly_rollup, order_by_k
 from tidewater.plans.lake import Lake
 from tidewater.sinks.writers import write_processed
 from tidewater.sources.files import load_table
+from tidewater.session import cut_lineage
 
 # Processed-zone table written by the daily and monthly rollups; the period key is text.
 ROLLUP_SCHEMA = T.StructType(
@@ -48,7 +49,7 @@ def _period_job(spark: SparkSession, tables_dir: str, job: str, grain: str) -> D
     # One pass over the readings: the (small) rollup is materialised once, then written
     # and returned. Returning it rather than the folders keeps an empty period key
     # apart from a null one; Hive-style folders store both as the default partition.
-    rollup = rollup.checkpoint()
+    rollup = cut_lineage(rollup)
     out = lake.path("processed", f"energy_consumption_{'daily' if grain == 'day' else 'monthly'}")
     write_processed(rollup, out, ["fecha"])
     return order_by_keys(rollup.select(*ROLLUP_COLUMNS), ["fecha", "tipo"])

@@ -30,6 +30,7 @@ from tidewater.sources.files import load_table, read_record_stream
 from tidewater.functions.stamps import stamp_micros
 from tidewater.streaming.envelope_stream import messages_to_envelopes
 from tidewater.streaming.ingest import IngestZones, await_all, start_arrival_ingest, start_enriched_ingest
+from tidewater.session import cut_lineage
 
 # Landed energy reading as the raw zone's JSON lines hold it.
 READING_SCHEMA = T.StructType(
@@ -82,7 +83,7 @@ def energy_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
                    known_schema=READING_SCHEMA)
 
     raw = read_table(spark, lake.database, "energy_raw")
-    daily = daily_rollup(raw).checkpoint()
+    daily = cut_lineage(daily_rollup(raw))
     write_processed(daily, lake.path("processed", "energy_consumption_daily"), ["fecha"])
     write_processed(monthly_rollup(raw), lake.path("processed", "energy_consumption_monthly"), ["fecha"])
     lake.registered["energy_raw"] = table
@@ -97,7 +98,7 @@ def games_publish_records(spark: SparkSession, tables_dir: str, n: int | None =
     """
     lake = Lake.open(spark, tables_dir, "games_publish_records")
     rows = catalog_ops.first_records(load_table(spark, tables_dir, "game_rows"), n, ["source_file", "line_no"])
-    typed = catalog_ops.game_messages(catalog_ops.type_records(rows)).checkpoint()
+    typed = cut_lineage(catalog_ops.game_messages(catalog_ops.type_records(rows)))
     good = typed.where(F.col("error_type").isNull())
     lake.published = publish_records(good, "routing_key", list(catalog_ops.CSV_FIELDS), lake.path("stream", "games"))
     return typed.select(
@@ -117,7 +118,7 @@ def games_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     lake = Lake.open(spark, tables_dir, "games_end_to_end")
     typed = catalog_ops.game_messages(catalog_ops.type_records(load_table(spark, tables_dir, "game_rows")))
-    typed = typed.checkpoint()
+    typed = cut_lineage(typed)
     typed.where(F.col("error_type").isNotNull()).write.mode("overwrite").parquet(lake.path("quarantine", "game_rows"))
     stream_dir = lake.path("stream", "games")
     publish_records(typed.where(F.col("error_type").isNull()), "routing_key", list(catalog_ops.CSV_FIELDS), stream_dir)
@@ -128,7 +129,7 @@ def games_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     discover_table(spark, zones.raw, lake.database, "games_raw", ["release_year"], fmt="json", known_schema=GAME_SCHEMA)
 
     raw = read_table(spark, lake.database, "games_raw")
-    by_year = stats_by_year(raw).checkpoint()
+    by_year = cut_lineage(stats_by_year(raw))
     write_processed(by_year, lake.path("processed", "games_by_year"), ["release_year"])
     write_processed(stats_by_genre(raw), lake.path("processed", "games_by_genre"), ["genre"])
     return order_by_keys(by_year, ["release_year"])

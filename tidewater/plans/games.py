@@ -12,6 +12,7 @@ from tidewater.operators.rollups import order_by_keys, order_by_measure, stats_b
 from tidewater.plans.lake import Lake
 from tidewater.sinks.writers import write_processed
 from tidewater.sources.files import load_table
+from tidewater.session import cut_lineage
 
 
 def _stats_schema(key: str) -> T.StructType:
@@ -108,7 +109,7 @@ def games_csv_typed_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     records into the snapshot, the rest with their reason into a quarantine.
     """
     lake = Lake.open(spark, tables_dir, "games_csv_typed_snapshot")
-    typed = catalog.typed_snapshot(_rows(spark, tables_dir)).checkpoint()
+    typed = cut_lineage(catalog.typed_snapshot(_rows(spark, tables_dir)))
     snapshot = lake.path("processed", "games_snapshot")
     good = typed.where(F.col("error_type").isNull()).select(*SNAPSHOT_COLUMNS)
     write_processed(good, snapshot, ["release_year"])

@@ -13,6 +13,7 @@ from tidewater.operators.catalog import latest_games
 from tidewater.operators.clustering import kmeans
 from tidewater.operators.similarity import near_duplicate_names
 from tidewater.sources.files import load_table
+from tidewater.session import cut_lineage
 
 
 def energy_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ def energy_day_profile_clusters(spark: SparkSession, tables_dir: str, k: int = 4
 def genre_vectors(raw: DataFrame) -> DataFrame:
     """0/1 vectors over all cleaned genres for each game's latest landing; games without genres skipped."""
     games = latest_games(raw).select("appid", clean_genre_tokens("genres").alias("g")).where(F.size("g") > 0)
-    games = games.checkpoint()
+    games = cut_lineage(games)
     vocab = [r.t for r in games.select(F.explode("g").alias("t")).distinct().orderBy("t").collect()]
     index = F.create_map(*[x for i, t in enumerate(vocab) for x in (F.lit(t), F.lit(i))])
     positions = F.transform("g", lambda t: index[t])

@@ -13,6 +13,7 @@ from tidewater.plans.delivery import run_clock
 from tidewater.plans.lake import Lake
 from tidewater.sources.files import load_table
 from tidewater.streaming.ingest import IngestZones, land_batch
+from tidewater.session import cut_lineage
 
 ERROR_SCHEMA = "record_id string, data string, error_type string"
 ENERGY_LOG = ["record_id", "processing_date", "body", "data"]
@@ -22,7 +23,7 @@ GAMES_LOG = ["record_id", "release_year", "price_category", "popularity", "body"
 def _replay(spark, errors_path, classify, zones, key, log_cols, stream):
     errors = spark.read.schema(ERROR_SCHEMA).json(errors_path)
     repaired = repair_errors(errors)
-    records = classify(repaired).checkpoint()
+    records = cut_lineage(classify(repaired))
     land_batch(records.drop("previous_error"), zones, key, log_cols)
     return records.select(
         F.lit(stream).alias("stream"), "record_id", "previous_error", "error_type",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tidewater") -> SparkSession:
@@ -26,16 +26,29 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder jobs keep their zones, stream checkpoints and lineage cuts in.
 
-    It is the checkpoint folder the cluster names (``spark.checkpoint.dir``); when
-    none is named, the session's warehouse folder, which a cluster also shares
-    between executors.
+    It is the checkpoint folder the cluster names (``spark.checkpoint.dir`` or the
+    context's checkpoint folder). When none is named, a folder under the session's
+    warehouse folder, which a cluster also shares between executors, becomes the
+    context's checkpoint folder.
     """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tidewater_checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and continue from the files.
+
+    Later steps then survive lost executors without recomputing the plan, and
+    plans that read and rewrite the same table read the materialised copy.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def workspace(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/tidewater/{name}-{uuid.uuid4().hex[:12]}"
