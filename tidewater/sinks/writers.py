@@ -65,10 +65,11 @@ def write_processed(
 ) -> None:
     """Snappy Parquet, partitioned by the given columns; overwrite makes reruns idempotent.
 
-    Rows are clustered by the partition columns first so each folder gets one
-    file per writing task rather than one per input partition.
+    Rows are rebalanced on the partition columns first: each folder is written by
+    few tasks instead of every input partition, while AQE splits a folder that
+    holds a large share of the rows across several tasks and merges small ones.
     """
-    writer_df = df.repartition(*partition_cols) if partition_cols else df
+    writer_df = df.hint("rebalance", *partition_cols) if partition_cols else df
     writer = writer_df.write.mode(mode).option("compression", "snappy")
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
