@@ -51,7 +51,7 @@ def _period_job(spark: SparkSession, tables_dir: str, job: str, grain: str) -> D
     # apart from a null one; Hive-style folders store both as the default partition.
     rollup = cut_lineage(rollup)
     out = lake.path("processed", f"energy_consumption_{'daily' if grain == 'day' else 'monthly'}")
-    write_processed(rollup, out, ["fecha"])
+    write_processed(rollup, out, ["fecha"], small=True)
     return order_by_keys(rollup.select(*ROLLUP_COLUMNS), ["fecha", "tipo"])
 
 

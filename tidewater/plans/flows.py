@@ -84,8 +84,8 @@ def energy_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     raw = read_table(spark, lake.database, "energy_raw")
     daily = cut_lineage(daily_rollup(raw))
-    write_processed(daily, lake.path("processed", "energy_consumption_daily"), ["fecha"])
-    write_processed(monthly_rollup(raw), lake.path("processed", "energy_consumption_monthly"), ["fecha"])
+    write_processed(daily, lake.path("processed", "energy_consumption_daily"), ["fecha"], small=True)
+    write_processed(monthly_rollup(raw), lake.path("processed", "energy_consumption_monthly"), ["fecha"], small=True)
     lake.registered["energy_raw"] = table
     return order_by_keys(daily, ["fecha", "tipo"])
 
@@ -130,8 +130,8 @@ def games_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     raw = read_table(spark, lake.database, "games_raw")
     by_year = cut_lineage(stats_by_year(raw))
-    write_processed(by_year, lake.path("processed", "games_by_year"), ["release_year"])
-    write_processed(stats_by_genre(raw), lake.path("processed", "games_by_genre"), ["genre"])
+    write_processed(by_year, lake.path("processed", "games_by_year"), ["release_year"], small=True)
+    write_processed(stats_by_genre(raw), lake.path("processed", "games_by_genre"), ["genre"], small=True)
     return order_by_keys(by_year, ["release_year"])
 
 
@@ -155,7 +155,7 @@ def rollup_run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     audit = RollupAudit("daily")
     rollup = audit.observe_output(daily_rollup(audit.observe_input(readings)))
     out = lake.path("processed", "energy_consumption_daily")
-    write_processed(rollup, out, ["fecha"])
+    write_processed(rollup, out, ["fecha"], small=True)
     written = spark.read.parquet(out).count()
     rows = [("read", audit.read, audit.schema), ("aggregated", audit.written, audit.schema),
             ("written", written, audit.schema)]

@@ -55,7 +55,7 @@ def games_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = Lake.open(spark, tables_dir, "games_by_year")
     games = lake.catalog_source("raw_games")
     out = lake.path("processed", "games_by_year")
-    write_processed(stats_by_year(games), out, ["release_year"])
+    write_processed(stats_by_year(games), out, ["release_year"], small=True)
     result = lake.read_processed(out, YEAR_SCHEMA).select(*YEAR_SCHEMA.fieldNames())
     return order_by_keys(result, ["release_year"])
 
@@ -68,7 +68,7 @@ def games_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = Lake.open(spark, tables_dir, "games_by_genre")
     games = lake.catalog_source("raw_games")
     out = lake.path("processed", "games_by_genre")
-    write_processed(stats_by_genre(games), out, ["genre"])
+    write_processed(stats_by_genre(games), out, ["genre"], small=True)
     result = lake.read_processed(out, GENRE_SCHEMA).select(*GENRE_SCHEMA.fieldNames())
     return order_by_measure(result, "total_games", ["genre"])
 

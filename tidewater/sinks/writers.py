@@ -62,14 +62,22 @@ def write_processed(
     path: str,
     partition_cols: Sequence[str] = (),
     mode: str = "overwrite",
+    small: bool = False,
 ) -> None:
     """Snappy Parquet, partitioned by the given columns; overwrite makes reruns idempotent.
 
-    Rows are rebalanced on the partition columns first: each folder is written by
-    few tasks instead of every input partition, while AQE splits a folder that
-    holds a large share of the rows across several tasks and merges small ones.
+    Large outputs are rebalanced on the partition columns: each folder is written
+    by few tasks, and AQE splits a folder holding a large share of the rows
+    across several tasks. ``small`` outputs (rollups: one row per group) are
+    instead spread over every core by partition value, so many small folders are
+    written in parallel rather than by the single task AQE would coalesce them to.
     """
-    writer_df = df.hint("rebalance", *partition_cols) if partition_cols else df
+    if partition_cols and small:
+        writer_df = df.repartition(df.sparkSession.sparkContext.defaultParallelism, *partition_cols)
+    elif partition_cols:
+        writer_df = df.hint("rebalance", *partition_cols)
+    else:
+        writer_df = df
     writer = writer_df.write.mode(mode).option("compression", "snappy")
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
