@@ -9,7 +9,7 @@ from tidewater.functions.labels import popularity, price_category
 from tidewater.functions.numeric import decimal_text_ok, integer_text_ok, parse_decimal_text, parse_integer_text
 from tidewater.functions.text import clean_genre_tokens, period_key, routing_key, split_tokens
 from tidewater.functions.time import event_instant, local_hour, utc_date, valid_date_prefix, well_formed_time
-from tidewater.operators.envelopes import decode_envelopes, encode_replies, enrich_games
+from tidewater.operators.envelopes import decode_envelopes, encode_envelopes, enrich_games
 from tidewater.plans.delivery import run_clock
 
 
@@ -141,7 +141,7 @@ def test_replies_round_trip(spark):
     df = spark.createDataFrame([("1", _b64(payload * 1)), ("2", "!!!")], "record_id string, data string")
     dec = decode_envelopes(df).select("record_id", "data", "error_type", F.to_json("payload").alias("body"),
                                       F.lit("2025-01-01").alias("processing_date"))
-    got = {r.record_id: r for r in encode_replies(dec, "processing_date").collect()}
+    got = {r.record_id: r for r in encode_envelopes(dec, "processing_date").collect()}
     out = base64.b64decode(got["1"].out_data, validate=True).decode()
     assert "\n" not in got["1"].out_data and out.endswith("\n") and json.loads(out) == json.loads(payload)
     assert got["2"].result == "ProcessingFailed" and got["2"].out_data == "!!!" and got["2"].partition_keys is None

@@ -58,7 +58,7 @@ def csv_reason() -> F.Column:
     )
 
 
-def type_records(rows: DataFrame) -> DataFrame:
+def normalize_records(rows: DataFrame) -> DataFrame:
     """Type price and recommendations (empty or null means zero) and mark records whose text is not numeric.
 
     ``error_type`` is ``bad_field`` for such records, whose typed values stay
@@ -96,7 +96,7 @@ def first_records(df: DataFrame, n: int | None, order_cols: list[str]) -> DataFr
 
 def typed_snapshot(rows: DataFrame) -> DataFrame:
     """CSV records with typed price and recommendations and a text release-year partition key."""
-    typed = type_records(rows)
+    typed = normalize_records(rows)
     year = F.when(F.col("release_year").isNull() | (F.col("release_year") == ""), F.lit("unknown")).otherwise(
         F.col("release_year")
     )

@@ -48,6 +48,16 @@ def payload_field(obj: Column, name: str, type_: str) -> Column:
     return F.try_variant_get(obj[name], "$", type_)
 
 
+def stamp_processing_time(clock: Column) -> Column:
+    """The ingest stamp: ISO-8601 UTC text of the clock with microseconds."""
+    return utc_iso_text(clock)
+
+
+def processing_date_key(clock: Column) -> Column:
+    """The raw-zone partition of the energy ingest: the clock's UTC date, not the reading's event date."""
+    return utc_day_text(clock)
+
+
 def arrival_records(decoded: DataFrame, clock: Column, carry: tuple[str, ...] = ()) -> DataFrame:
     """Energy ingest: any JSON value passes unchanged, keyed by the UTC date of the clock.
 
@@ -58,13 +68,13 @@ def arrival_records(decoded: DataFrame, clock: Column, carry: tuple[str, ...] =
         *carry,
         "record_id",
         "error_type",
-        F.when(good, utc_day_text(clock)).alias("processing_date"),
+        F.when(good, processing_date_key(clock)).alias("processing_date"),
         F.when(good, F.to_json("payload")).alias("body"),
         "data",
     )
 
 
-def _year_key(value: Column) -> Column:
+def extract_partition_key(value: Column) -> Column:
     """Release-year partition text: missing, null, '', 0, false or other empty JSON values give ``unknown``."""
     kind = F.schema_of_variant(value)
     as_text = F.try_variant_get(value, "$", "string")
@@ -109,7 +119,7 @@ def enrich_games(decoded: DataFrame, clock: Column, carry: tuple[str, ...] = ())
     )
     p = F.coalesce(price, F.lit(0.0))
     r = F.coalesce(recs, F.lit(0).cast("bigint"))
-    stamp = utc_iso_text(clock)
+    stamp = stamp_processing_time(clock)
     owned = [YEAR_FIELD, *ENRICHED_FIELDS]
     kept = F.map_filter(obj, lambda k, v: ~k.isin(*owned))
     added = F.create_map(
@@ -122,7 +132,7 @@ def enrich_games(decoded: DataFrame, clock: Column, carry: tuple[str, ...] = ())
         *carry,
         "record_id",
         error.alias("error_type"),
-        F.when(good, _year_key(obj[YEAR_FIELD])).alias("release_year"),
+        F.when(good, extract_partition_key(obj[YEAR_FIELD])).alias("release_year"),
         F.when(good, price_category(p)).alias("price_category"),
         F.when(good, popularity(r)).alias("popularity"),
         F.when(good, F.to_json(F.map_concat(kept, added))).alias("body"),
@@ -130,7 +140,7 @@ def enrich_games(decoded: DataFrame, clock: Column, carry: tuple[str, ...] = ())
     )
 
 
-def encode_replies(records: DataFrame, partition_col: str) -> DataFrame:
+def encode_envelopes(records: DataFrame, partition_col: str) -> DataFrame:
     """Transform replies: ``Ok`` with base64 body plus newline and partition keys, or ``ProcessingFailed``."""
     good = F.col("error_type").isNull()
     return records.select(

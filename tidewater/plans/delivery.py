@@ -21,13 +21,13 @@ def run_clock(now: dt.datetime | None = None) -> Column:
 def energy_transform_envelopes(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
     """Transform replies for energy records: status, re-encoded body, arrival-date partition key."""
     decoded = env.decode_envelopes(load_table(spark, tables_dir, "energy_envelopes"))
-    return env.encode_replies(env.arrival_records(decoded, run_clock(now)), "processing_date")
+    return env.encode_envelopes(env.arrival_records(decoded, run_clock(now)), "processing_date")
 
 
 def games_transform_envelopes(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
     """Transform replies for game records: enriched body re-encoded and the release-year partition key."""
     decoded = env.decode_envelopes(load_table(spark, tables_dir, "game_envelopes"))
-    return env.encode_replies(env.enrich_games(decoded, run_clock(now)), "release_year")
+    return env.encode_envelopes(env.enrich_games(decoded, run_clock(now)), "release_year")
 
 
 def dead_letter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -98,7 +98,7 @@ def games_publish_records(spark: SparkSession, tables_dir: str, n: int | None =
     """
     lake = Lake.open(spark, tables_dir, "games_publish_records")
     rows = catalog_ops.first_records(load_table(spark, tables_dir, "game_rows"), n, ["source_file", "line_no"])
-    typed = cut_lineage(catalog_ops.game_messages(catalog_ops.type_records(rows)))
+    typed = cut_lineage(catalog_ops.game_messages(catalog_ops.normalize_records(rows)))
     good = typed.where(F.col("error_type").isNull())
     lake.published = publish_records(good, "routing_key", list(catalog_ops.CSV_FIELDS), lake.path("stream", "games"))
     return typed.select(
@@ -117,7 +117,7 @@ def games_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     before publishing. Returns the by-year statistics.
     """
     lake = Lake.open(spark, tables_dir, "games_end_to_end")
-    typed = catalog_ops.game_messages(catalog_ops.type_records(load_table(spark, tables_dir, "game_rows")))
+    typed = catalog_ops.game_messages(catalog_ops.normalize_records(load_table(spark, tables_dir, "game_rows")))
     typed = cut_lineage(typed)
     typed.where(F.col("error_type").isNotNull()).write.mode("overwrite").parquet(lake.path("quarantine", "game_rows"))
     stream_dir = lake.path("stream", "games")

@@ -74,17 +74,21 @@ class CurrentTable:
         target = f"{self.root}/v={version}"
         if not self.exists():
             self._create(incoming)
-        elif any((self._partition_location(b) or "").startswith(target) for b in touched):
-            return
-        current = self.spark.table(self.full_name).where(F.col(BUCKET).isin(*touched))
-        merged = combine(current, incoming.select(*current.columns))
-        merged.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(target)
+        existing = {int(r[0].split("=", 1)[1]) for r in self.spark.sql(f"SHOW PARTITIONS {self.full_name}").collect()}
+        # Buckets are swapped in sorted order after the version is fully written, so the first
+        # touched bucket tells whether this version was already written; a replay then only swaps.
+        first = touched[0]
+        written = first in existing and (self._partition_location(first) or "").startswith(target)
+        if not written:
+            current = self.spark.table(self.full_name).where(F.col(BUCKET).isin(*touched))
+            merged = combine(current, incoming.select(*current.columns))
+            merged.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(target)
         for b in touched:
             where = f"{target}/{BUCKET}={b}"
-            if self._partition_location(b) is None:
-                self.spark.sql(f"ALTER TABLE {self.full_name} ADD PARTITION ({BUCKET} = {b}) LOCATION '{where}'")
-            else:
+            if b in existing:
                 self.spark.sql(f"ALTER TABLE {self.full_name} PARTITION ({BUCKET} = {b}) SET LOCATION '{where}'")
+            else:
+                self.spark.sql(f"ALTER TABLE {self.full_name} ADD PARTITION ({BUCKET} = {b}) LOCATION '{where}'")
         self.spark.sql(f"REFRESH TABLE {self.full_name}")
 
     def replace_rows(self, updates: DataFrame, version: str) -> None:
