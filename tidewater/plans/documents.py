@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from tidewater.sinks.current import CurrentTable
 from tidewater.sinks.writers import publish_records
 from tidewater.sources.files import load_table
 
+log = logging.getLogger(__name__)
+
 
 def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents read with the explicit nested schema, never inferred."""
@@ -26,7 +30,8 @@ def energy_publish_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     lake = Lake.open(spark, tables_dir, "energy_publish_readings")
     flat = docs_ops.reading_messages(docs_ops.flatten_series(_docs(spark, tables_dir)))
-    lake.published = publish_records(flat, "message_key", docs_ops.READING_FIELDS, lake.path("stream", "energy"))
+    sent = publish_records(flat, "message_key", docs_ops.READING_FIELDS, lake.path("stream", "energy"))
+    log.info("published %d energy readings to %s", sent, lake.path("stream", "energy"))
     return flat.select("doc_id", "message_key", "tipo", "valor", "timestamp_origen", "porcentaje", "message")
 
 

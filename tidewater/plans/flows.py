@@ -7,6 +7,8 @@ catalog table over the raw zone, and the rollups written as Parquet.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,6 +62,8 @@ GAME_SCHEMA = T.StructType(
     ]
 )
 
+log = logging.getLogger(__name__)
+
 
 def _deliver(spark: SparkSession, stream_dir: str) -> DataFrame:
     return messages_to_envelopes(read_record_stream(spark, stream_dir, MESSAGE_SCHEMA))
@@ -76,8 +80,8 @@ def energy_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     publish_records(readings, "tipo", docs_ops.READING_FIELDS, stream_dir)
 
     zones = IngestZones(lake.path("energy"))
-    table = discover_table(spark, zones.raw, lake.database, "energy_raw", ["processing_date"], fmt="json",
-                           known_schema=READING_SCHEMA)
+    discover_table(spark, zones.raw, lake.database, "energy_raw", ["processing_date"], fmt="json",
+                   known_schema=READING_SCHEMA)
     await_all(start_arrival_ingest(_deliver(spark, stream_dir), zones))
     discover_table(spark, zones.raw, lake.database, "energy_raw", ["processing_date"], fmt="json",
                    known_schema=READING_SCHEMA)
@@ -86,7 +90,6 @@ def energy_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     daily = cut_lineage(daily_rollup(raw))
     write_processed(daily, lake.path("processed", "energy_consumption_daily"), ["fecha"], small=True)
     write_processed(monthly_rollup(raw), lake.path("processed", "energy_consumption_monthly"), ["fecha"], small=True)
-    lake.registered["energy_raw"] = table
     return order_by_keys(daily, ["fecha", "tipo"])
 
 
@@ -100,7 +103,8 @@ def games_publish_records(spark: SparkSession, tables_dir: str, n: int | None =
     rows = catalog_ops.first_records(load_table(spark, tables_dir, "game_rows"), n, ["source_file", "line_no"])
     typed = cut_lineage(catalog_ops.game_messages(catalog_ops.normalize_records(rows)))
     good = typed.where(F.col("error_type").isNull())
-    lake.published = publish_records(good, "routing_key", list(catalog_ops.CSV_FIELDS), lake.path("stream", "games"))
+    sent = publish_records(good, "routing_key", list(catalog_ops.CSV_FIELDS), lake.path("stream", "games"))
+    log.info("published %d game records to %s", sent, lake.path("stream", "games"))
     return typed.select(
         "source_file", "line_no", *catalog_ops.CSV_FIELDS[:6], "price", "recommendations", "developer", "publisher",
         "routing_key", "message", "error_type",
