@@ -7,8 +7,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tidewater") -> SparkSession:
-    """A session configured the way the jobs expect: AQE on, UTC clock, no web UI."""
+def build_session(
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app: str = "tidewater",
+    advisory_partition_bytes: str = "128m",
+    max_partition_bytes: str = "256m",
+) -> SparkSession:
+    """A session configured the way the jobs expect: AQE on, UTC clock, no web UI.
+
+    On a cluster set ``shuffle_partitions`` to a few times the total cores (AQE
+    coalesces small ones and splits skewed ones around ``advisory_partition_bytes``)
+    and let ``max_partition_bytes`` size scan splits of the Parquet inputs.
+    """
     return (
         SparkSession.builder.master(master)
         .appName(app)
@@ -16,6 +27,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", advisory_partition_bytes)
+        .config("spark.sql.files.maxPartitionBytes", max_partition_bytes)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
