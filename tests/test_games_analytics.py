@@ -99,3 +99,42 @@ def test_price_quantiles_rank_error(spark, tables):
             target = math.ceil(q * r.n)
             lo, hi = max(1, target - int(0.01 * r.n)), min(r.n, target + int(0.01 * r.n))
             assert vals[lo - 1] <= got <= vals[hi - 1]
+
+
+def test_price_history_hot_game_spread_over_partitions(spark):
+    import datetime as dt
+    import random
+
+    from tidewater.operators.catalog import price_history
+
+    rng = random.Random(3)
+    rows = []
+    # Landings made up for the test: game "hot" has most rows, with repeated prices, nulls and NaN.
+    for i in range(3000):
+        ts = (dt.datetime(2025, 1, 1) + dt.timedelta(seconds=37 * i)).strftime("%Y-%m-%dT%H:%M:%S.%f") + "+00:00"
+        price = rng.choice([9.99, 9.99, 9.99, 19.99, None, float("nan")])
+        rows.append(("hot", ts, price))
+    for g in range(40):
+        for i in range(5):
+            ts = f"2025-02-{i + 1:02d}T00:00:00.000000+00:00"
+            rows.append((f"g{g}", ts, float(i // 2)))
+    df = spark.createDataFrame(rows, "appid string, processing_timestamp string, price double")
+    got = price_history(df, partitions=8).collect()
+
+    def same(a, b):
+        return (a is None and b is None) or (a is not None and b is not None and (a == b or (math.isnan(a) and math.isnan(b))))
+
+    want = []
+    by_game = defaultdict(list)
+    for a, ts, p in rows:
+        by_game[a].append((ts, p))
+    for a, seq in by_game.items():
+        seq.sort()
+        starts = [i for i in range(len(seq)) if i == 0 or not same(seq[i][1], seq[i - 1][1])]
+        for n, i in enumerate(starts):
+            prev = seq[starts[n - 1]][1] if n else None
+            nxt = seq[starts[n + 1]][0] if n + 1 < len(starts) else None
+            want.append((a, seq[i][0], seq[i][1], prev, nxt))
+    from tests.helpers import assert_same_rows
+
+    assert_same_rows(got, want)

@@ -21,6 +21,7 @@ from tidewater.functions.numeric import (
 from tidewater.functions.stamps import stamp_micros
 from tidewater.functions.text import clean_genre_tokens, routing_key, split_tokens
 from tidewater.operators.rollups import game_stats
+from tidewater.operators.sequences import same_value, with_neighbours
 from tidewater.operators.topk import top_k_per_group
 
 # The ten data fields of a games CSV record, in file order.
@@ -295,24 +296,30 @@ def heavy_hitter_publishers(raw: DataFrame, share: float = 0.01) -> DataFrame:
     return counts.where(F.col("approx_records") >= F.lit(share * total))
 
 
-def price_history(raw: DataFrame) -> DataFrame:
+def price_history(raw: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per price version of each game with the interval it held (open-ended for the current one).
 
     Versions start where the price differs from the previous landing's price
-    (null equals null, NaN equals NaN).
+    (null equals null, NaN equals NaN). Neighbouring landings are found over
+    range partitions of (game, time), so one game with a large share of the rows
+    is still spread over many tasks.
     """
+    partitions = partitions or raw.sparkSession.sparkContext.defaultParallelism
     ordered = raw.where(F.col("appid").isNotNull()).select(
         "appid", "processing_timestamp", "price", stamp_micros("processing_timestamp").alias("t")
     )
-    by_time = Window.partitionBy("appid").orderBy("t", "processing_timestamp")
-    prev = F.lag("price").over(by_time)
-    first = F.row_number().over(by_time) == 1
-    starts = ordered.withColumn("__start", first | ~F.col("price").eqNullSafe(prev)).where("__start")
-    versions = Window.partitionBy("appid").orderBy("t", "processing_timestamp")
-    return starts.select(
+    landings = with_neighbours(ordered, "appid", ["t", "processing_timestamp"], ["price"], partitions)
+    starts = landings.where(~F.col("has_prev") | ~same_value(F.col("price"), F.col("prev_price"))).select(
+        "appid", "t", "processing_timestamp", "price", F.col("prev_price").alias("previous_price")
+    )
+    versions = with_neighbours(
+        starts, "appid", ["t", "processing_timestamp"], ["processing_timestamp"], partitions, previous=False,
+        following=True,
+    )
+    return versions.select(
         "appid",
         F.col("processing_timestamp").alias("valid_from"),
         "price",
-        F.lag("price").over(versions).alias("previous_price"),
-        F.lead("processing_timestamp").over(versions).alias("valid_to"),
+        "previous_price",
+        F.col("next_processing_timestamp").alias("valid_to"),
     )
