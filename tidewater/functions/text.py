@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import re
-import unicodedata
-
-import pandas as pd
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from tidewater.functions.unicode import clean_semicolon_tokens
 
 # Length of the source-time prefix that names each rollup grain.
 PERIOD_LENGTH = {"day": 10, "month": 7, "year": 4}
@@ -47,29 +45,10 @@ def explode_tokens(df: DataFrame, col: str, alias: str, sep: str = ";") -> DataF
     return df.withColumn(alias, F.explode(split_tokens(col, sep)))
 
 
-def _clean_token_lists(values: pd.Series, sep: str) -> pd.Series:
-    def clean(text):
-        if text is None:
-            return None
-        seen: dict[str, None] = {}
-        for token in text.split(sep):
-            token = unicodedata.normalize("NFKC", token).strip().lower()
-            if token:
-                seen.setdefault(token, None)
-        return list(seen)
-
-    return values.map(clean)
-
-
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def _clean_semicolon_tokens(values: pd.Series) -> pd.Series:
-    return _clean_token_lists(values, ";")
-
-
 def clean_genre_tokens(c: Column | str) -> Column:
     """Distinct cleaned tokens of a ``;`` list: NFKC form, trimmed, lower-cased, empty ones dropped.
 
     Spark has no Unicode normalisation, so this is an Arrow-batched helper over one
     column; null lists stay null.
     """
-    return _clean_semicolon_tokens(_col(c))
+    return clean_semicolon_tokens(_col(c))

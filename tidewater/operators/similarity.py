@@ -9,26 +9,19 @@ probability above 0.999, while most pairs below 0.5 never meet.
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from tidewater.functions.unicode import nfkc
 from tidewater.session import cut_lineage
 
 BANDS = 20
 ROWS = 5
 
 
-@F.pandas_udf(T.StringType())
-def _nfkc(values: pd.Series) -> pd.Series:
-    return values.map(lambda v: None if v is None else unicodedata.normalize("NFKC", v))
-
-
 def normalised_name(name_col: str = "name") -> F.Column:
     """NFKC form, lower-cased, runs of white space made one space, ends trimmed."""
-    norm = F.regexp_replace(F.lower(_nfkc(F.col(name_col))), r"(?U)\s+", " ")
+    norm = F.regexp_replace(F.lower(nfkc(F.col(name_col))), r"(?U)\s+", " ")
     return F.regexp_replace(norm, r"(?U)^\s+|\s+$", "")
 
 
