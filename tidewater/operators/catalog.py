@@ -23,6 +23,7 @@ from tidewater.functions.text import clean_genre_tokens, routing_key, split_toke
 from tidewater.operators.rollups import game_stats
 from tidewater.operators.sequences import same_value, with_neighbours
 from tidewater.operators.topk import top_k_per_group
+from tidewater.session import cut_lineage
 
 # The ten data fields of a games CSV record, in file order.
 CSV_FIELDS = (
@@ -288,11 +289,13 @@ def heavy_hitter_publishers(raw: DataFrame, share: float = 0.01) -> DataFrame:
 
     Counts are exact: the per-publisher aggregate is combined on each task
     before the shuffle, so even a publisher holding a third of the rows costs one
-    small partial per task. The total is one scalar aggregate.
+    small partial per task. The counts are materialised once and the total is
+    summed from them, so the raw zone is scanned once.
     """
-    named = raw.where(F.col("publisher").isNotNull())
-    counts = named.groupBy("publisher").agg(F.count(F.lit(1)).alias("approx_records"))
-    total = named.agg(F.count(F.lit(1)).alias("n")).first()["n"]
+    counts = cut_lineage(
+        raw.where(F.col("publisher").isNotNull()).groupBy("publisher").agg(F.count(F.lit(1)).alias("approx_records"))
+    )
+    total = counts.agg(F.sum("approx_records").alias("n")).first()["n"] or 0
     return counts.where(F.col("approx_records") >= F.lit(share * total))
 
 

@@ -101,10 +101,13 @@ class IncrementalDailyRollup:
         )
 
     def _merged_dates(self) -> DataFrame | None:
+        """Arrival dates merged so far, or None before the first merge."""
         try:
             return self.spark.read.schema("processing_date string").parquet(self.ledger)
-        except Exception:
-            return None
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return None
+            raise
 
     def merge(self, raw: DataFrame) -> int:
         """Merge arrival partitions of ``raw`` not merged yet; returns how many arrival dates were new."""
