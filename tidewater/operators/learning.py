@@ -45,10 +45,14 @@ def fit_calendar_profile(train: DataFrame) -> dict[str, DataFrame]:
     t = _calendar(train)
     base = t.groupBy("area_id", "hour").agg(F.avg("actual").alias("base"))
     hour_all = t.groupBy("hour").agg(F.avg("actual").alias("base_all"))
-    ratio = t.join(base, ["area_id", "hour"]).withColumn("r", F.col("actual") / F.col("base"))
+    ratio = t.join(base, ["area_id", "hour"]).withColumn(
+        "r", F.when(F.col("base") != 0, F.col("actual") / F.col("base"))
+    )
     month = ratio.groupBy("area_id", "month").agg(F.avg("r").alias("f_month"))
     month_all = ratio.groupBy("month").agg(F.avg("r").alias("f_month_all"))
-    dow = ratio.join(month, ["area_id", "month"]).withColumn("r2", F.col("r") / F.col("f_month")).groupBy(
+    dow = ratio.join(month, ["area_id", "month"]).withColumn(
+        "r2", F.when(F.col("f_month") != 0, F.col("r") / F.col("f_month"))
+    ).groupBy(
         "area_id", "dow"
     ).agg(F.avg("r2").alias("f_dow"))
     return {"base": base, "hour_all": hour_all, "month": month, "month_all": month_all, "dow": dow}
