@@ -2,11 +2,9 @@ import base64
 import binascii
 import datetime as dt
 import json
-import math
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
-import pytest
 
 from tests.helpers import assert_same_rows, duck_rows
 from tidewater.plans import delivery

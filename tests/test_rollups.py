@@ -1,5 +1,3 @@
-from pyspark.sql import Row
-
 from tests.helpers import assert_same_rows, duck_rows
 from tidewater.operators.rollups import daily_rollup, monthly_rollup, stats_by_genre, stats_by_year
 from tidewater.plans import energy, games

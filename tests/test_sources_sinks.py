@@ -1,6 +1,5 @@
 import json
 
-from pyspark.sql import functions as F
 
 from tidewater.operators.documents import DOCUMENT_SCHEMA, flatten_series
 from tidewater.plans.lake import Lake

@@ -3,8 +3,6 @@ import datetime as dt
 import json
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from tidewater.plans.delivery import run_clock
 from tidewater.plans.lake import Lake
 from tidewater.sinks.current import CurrentTable

@@ -276,7 +276,7 @@ def distinct_readings_approx(readings: DataFrame, rsd: float = 0.01) -> DataFram
 READING_REASONS = ("null_tipo", "blank_padded_tipo", "null_valor", "bad_timestamp", "bad_porcentaje", "valid")
 
 
-def reading_reason(df: DataFrame | None = None) -> Column:
+def reading_reason() -> Column:
     """The first failed check of a reading, or ``valid``."""
     tipo = F.col("tipo")
     stripped = F.regexp_replace(tipo, r"(?U)^\s+|\s+$", "")

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.text import clean_genre_tokens
+from tidewater.functions.text import clean_genre_tokens, period_key
 from tidewater.functions.time import local_hour, well_formed_time
-from tidewater.functions.text import period_key
 from tidewater.operators import learning
 from tidewater.operators.catalog import latest_games
 from tidewater.operators.clustering import kmeans
