@@ -68,14 +68,18 @@ def reading_messages(readings: DataFrame) -> DataFrame:
     return readings.withColumn("message_key", F.col("tipo")).withColumn("message", to_json_object(READING_FIELDS))
 
 
-def document_checks(docs: DataFrame) -> DataFrame:
-    """Per document: series and reading counts, empty/untitled/repeated series, null measures and validity."""
+CHECK_COLUMNS = ["series", "readings", "empty_series", "untitled_series", "repeated_titles", "null_values",
+                 "null_percentages", "valid"]
+
+
+def with_document_checks(docs: DataFrame) -> DataFrame:
+    """The documents with their checks added: series and reading counts, empty/untitled/repeated series,
+    null measures and validity. Every check is an array expression over the row itself."""
     inc = F.coalesce(F.col("included"), F.array().cast(T.ArrayType(SERIES)))
     titles = F.filter(F.transform(inc, lambda s: s["attributes"]["title"]), lambda t: t.isNotNull())
     values = F.flatten(F.transform(inc, lambda s: F.coalesce(s["attributes"]["values"], F.array().cast(T.ArrayType(READING)))))
-    checks = docs.select(
-        "doc_id",
-        F.col("included").isNull().alias("__null"),
+    checked = docs.select(
+        "*",
         F.size(inc).cast("int").alias("series"),
         F.size(values).cast("bigint").alias("readings"),
         F.size(F.filter(inc, lambda s: F.coalesce(F.size(s["attributes"]["values"]), F.lit(0)) <= 0)).cast("int").alias(
@@ -87,13 +91,18 @@ def document_checks(docs: DataFrame) -> DataFrame:
         F.size(F.filter(values, lambda v: v["percentage"].isNull())).cast("bigint").alias("null_percentages"),
     )
     valid = (
-        ~F.col("__null")
+        F.col("included").isNotNull()
         & (F.col("series") > 0)
         & (F.col("empty_series") == 0)
         & (F.col("untitled_series") == 0)
         & (F.col("repeated_titles") == 0)
     )
-    return checks.withColumn("valid", valid).drop("__null")
+    return checked.withColumn("valid", valid)
+
+
+def document_checks(docs: DataFrame) -> DataFrame:
+    """Per document: ``doc_id`` and its checks."""
+    return with_document_checks(docs).select("doc_id", *CHECK_COLUMNS)
 
 
 def keyed_readings(docs: DataFrame) -> DataFrame:

@@ -38,15 +38,14 @@ def energy_publish_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def energy_document_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check every document before flattening and keep invalid ones apart from valid ones.
 
-    The checks are computed once and written with the documents in one pass,
-    split into ``valid=true`` and ``valid=false`` (quarantine) folders.
+    The checks are array expressions over each document, so they are computed
+    in the same projection that writes the documents, split into ``valid=true``
+    and ``valid=false`` (quarantine) folders; no join or shuffle is needed.
     """
     lake = Lake.open(spark, tables_dir, "energy_document_validation")
-    docs = _docs(spark, tables_dir)
-    checks = docs_ops.document_checks(docs)
-    checked = docs.join(checks.select("doc_id", "valid"), "doc_id")
+    checked = docs_ops.with_document_checks(_docs(spark, tables_dir))
     checked.write.mode("overwrite").partitionBy("valid").parquet(lake.path("documents"))
-    return checks
+    return checked.select("doc_id", *docs_ops.CHECK_COLUMNS)
 
 
 def energy_latest_readings_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
