@@ -42,8 +42,9 @@ def near_duplicate_names(raw: DataFrame, threshold: float = 0.8, bands: int = BA
         .withColumn("sh", name_shingles("norm"))
         .drop("norm")
     )
-    hashes = F.array(
-        *[F.array_min(F.transform("sh", lambda s, h=h: F.xxhash64(s, F.lit(h)))) for h in range(bands * rows)]
+    hashes = F.transform(
+        F.sequence(F.lit(0), F.lit(bands * rows - 1)),
+        lambda h: F.array_min(F.transform("sh", lambda s: F.xxhash64(s, h))),
     )
     signed = cut_lineage(names.withColumn("mh", hashes))
     buckets = signed.select(
