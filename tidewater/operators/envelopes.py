@@ -96,7 +96,7 @@ def extract_partition_key(value: Column) -> Column:
     return F.when(falsy, F.lit("unknown")).otherwise(text)
 
 
-def _as_variant(c: Column) -> Column:
+def as_variant(c: Column) -> Column:
     """A scalar column as a variant value."""
     return F.variant_get(F.to_variant_object(F.struct(c.alias("v"))), "$.v", "variant")
 
@@ -109,23 +109,18 @@ def enrich_games(decoded: DataFrame, clock: Column, carry: tuple[str, ...] = ())
     truncated toward zero), is ``bad_field``. Missing figures count as zero.
     """
     obj = payload_object()
-    price_raw, recs_raw = obj["price"], obj["recommendations"]
     price = payload_field(obj, "price", "double")
     recs = payload_field(obj, "recommendations", "bigint")
-    bad_price = price_raw.isNotNull() & (F.is_variant_null(price_raw) | price.isNull())
-    bad_recs = recs_raw.isNotNull() & (F.is_variant_null(recs_raw) | recs.isNull())
-    error = F.coalesce(
-        F.col("error_type"), F.when(obj.isNull() | bad_price | bad_recs, F.lit(BAD_FIELD))
-    )
+    error = games_errors()
     p = F.coalesce(price, F.lit(0.0))
     r = F.coalesce(recs, F.lit(0).cast("bigint"))
     stamp = stamp_processing_time(clock)
     owned = [YEAR_FIELD, *ENRICHED_FIELDS]
     kept = F.map_filter(obj, lambda k, v: ~k.isin(*owned))
     added = F.create_map(
-        F.lit("processing_timestamp"), _as_variant(stamp),
-        F.lit("price_category"), _as_variant(price_category(p)),
-        F.lit("popularity"), _as_variant(popularity(r)),
+        F.lit("processing_timestamp"), as_variant(stamp),
+        F.lit("price_category"), as_variant(price_category(p)),
+        F.lit("popularity"), as_variant(popularity(r)),
     )
     good = error.isNull()
     return decoded.select(
@@ -151,8 +146,10 @@ def encode_envelopes(records: DataFrame, partition_col: str) -> DataFrame:
     )
 
 
-def games_errors(decoded: DataFrame) -> Column:
-    """Games classification of an already decoded envelope (decode failures, then ``bad_field``)."""
+def games_errors() -> Column:
+    """Games classification of a decoded envelope: its decode failure, else ``bad_field`` for a payload that
+    is not an object or whose price or recommendations is present but null or not numeric
+    (recommendations must be integral text or a number, truncated toward zero)."""
     obj = payload_object()
     price_raw, recs_raw = obj["price"], obj["recommendations"]
     bad_price = price_raw.isNotNull() & (F.is_variant_null(price_raw) | payload_field(obj, "price", "double").isNull())
@@ -166,7 +163,7 @@ def dead_letter_summary(energy: DataFrame, games: DataFrame) -> DataFrame:
     """Failed records and distinct record ids per stream and error type."""
     e = decode_envelopes(energy).select(F.lit("energy").alias("stream"), "record_id", "error_type")
     g_dec = decode_envelopes(games)
-    g = g_dec.select(F.lit("games").alias("stream"), "record_id", games_errors(g_dec).alias("error_type"))
+    g = g_dec.select(F.lit("games").alias("stream"), "record_id", games_errors().alias("error_type"))
     return (
         e.unionByName(g)
         .where(F.col("error_type").isNotNull())

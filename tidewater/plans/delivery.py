@@ -64,7 +64,7 @@ def normalise_series_record(records: DataFrame) -> DataFrame:
     clean = F.regexp_replace(title, r"(?U)^\s+|\s+$", "")
     body = F.when(
         obj.isNotNull() & title.isNotNull(),
-        F.to_json(F.map_concat(F.map_filter(obj, lambda k, v: k != "tipo"), F.create_map(F.lit("tipo"), env._as_variant(clean)))),
+        F.to_json(F.map_concat(F.map_filter(obj, lambda k, v: k != "tipo"), F.create_map(F.lit("tipo"), env.as_variant(clean)))),
     ).otherwise(F.to_json("payload"))
     keys = F.when(title.isNotNull(), F.create_map(F.lit("series"), clean))
     return records.select("record_id", body.alias("body"), keys.alias("partition_keys"))
