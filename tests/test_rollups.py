@@ -69,3 +69,25 @@ def test_games_rollups_match_sql(spark, tables):
     assert_same_rows(got, duck_rows(tables, games.GAMES_BY_GENRE_SQL))
     counts = [r.total_games for r in got]
     assert counts == sorted(counts, reverse=True)
+
+
+def test_monthly_totals_equal_summed_daily_totals(spark, tables):
+    import math
+    from collections import defaultdict
+
+    from tidewater.sources.files import load_table
+
+    readings = load_table(spark, tables, "demand_readings")
+    summed = defaultdict(float)
+    seen = set()
+    for r in daily_rollup(readings).collect():
+        if r.valor_total is not None:
+            key = (r.fecha[:7] if r.fecha is not None else None, r.tipo)
+            summed[key] += r.valor_total
+            seen.add(key)
+    for r in monthly_rollup(readings).collect():
+        key = (r.fecha, r.tipo)
+        if r.valor_total is None:
+            assert key not in seen
+        else:
+            assert math.isclose(r.valor_total, summed[key], rel_tol=1e-9, abs_tol=1e-6)
