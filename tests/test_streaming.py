@@ -100,10 +100,14 @@ def test_live_rollup_equals_batch(spark, tables):
            (None, 2.0, "2024-01-01T00:05:00.000+01:00", None, 1, "2024-01-01")]
     two = [("Real", 3.0, "2024-01-01T00:10:00.000+01:00", 1.0, 1, "2024-03-01"),
            ("Real", None, None, None, 1, "2024-03-01")]
+    table = CurrentTable(spark, lake.database, "daily_live", lake.path("result"), live.KEYS["daily"], buckets=2)
+    struct = spark.createDataFrame([], schema).schema
     for rows in (one, two):
+        # Each file arrives before a (re)start of the query from the same checkpoint.
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(feed)
-    table = CurrentTable(spark, lake.database, "daily_live", lake.path("result"), live.KEYS["daily"])
-    stream = read_record_stream(spark, feed, spark.createDataFrame([], schema).schema, max_files_per_trigger=1)
+        stream = read_record_stream(spark, feed, struct, max_files_per_trigger=1)
+        live.start_live_rollup(live.daily_rollup_stream(stream), table, lake.path("cp")).awaitTermination()
+    stream = read_record_stream(spark, feed, struct, max_files_per_trigger=1)
     live.start_live_rollup(live.daily_rollup_stream(stream), table, lake.path("cp")).awaitTermination()
     got = {(r.fecha, r.tipo): (r.valor_total, r.porcentaje_promedio, r.readings) for r in table.read().collect()}
     assert got == {("2024-01-01", "Real"): (4.0, 0.75, 2), ("2024-01-01", None): (2.0, None, 1),

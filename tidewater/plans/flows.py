@@ -161,6 +161,8 @@ def rollup_run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = lake.path("processed", "energy_consumption_daily")
     write_processed(rollup, out, ["fecha"], small=True)
     written = spark.read.parquet(out).count()
+    log.info("daily rollup run: read %d rows, aggregated %d groups, wrote %d rows; input schema %s",
+             audit.read, audit.written, written, audit.schema)
     rows = [("read", audit.read, audit.schema), ("aggregated", audit.written, audit.schema),
             ("written", written, audit.schema)]
     return spark.createDataFrame(rows, "stage string, row_count bigint, schema string")
