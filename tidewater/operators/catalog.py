@@ -299,8 +299,8 @@ def heavy_hitter_publishers(raw: DataFrame, share: float = 0.01) -> DataFrame:
     return counts.where(F.col("approx_records") >= F.lit(share * total))
 
 
-def price_history(raw: DataFrame, partitions: int | None = None) -> DataFrame:
-    """One row per price version of each game with the interval it held (open-ended for the current one).
+def price_versions(raw: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Price versions of each game: start stamp, price, previous version's price and whether there was one.
 
     Versions start where the price differs from the previous landing's price
     (null equals null, NaN equals NaN). Neighbouring landings are found over
@@ -312,12 +312,18 @@ def price_history(raw: DataFrame, partitions: int | None = None) -> DataFrame:
         "appid", "processing_timestamp", "price", stamp_micros("processing_timestamp").alias("t")
     )
     landings = with_neighbours(ordered, "appid", ["t", "processing_timestamp"], ["price"], partitions)
-    starts = landings.where(~F.col("has_prev") | ~same_value(F.col("price"), F.col("prev_price"))).select(
-        "appid", "t", "processing_timestamp", "price", F.col("prev_price").alias("previous_price")
+    return landings.where(~F.col("has_prev") | ~same_value(F.col("price"), F.col("prev_price"))).select(
+        "appid", "t", "processing_timestamp", "price", F.col("prev_price").alias("previous_price"),
+        F.col("has_prev").alias("has_previous"),
     )
+
+
+def price_history(raw: DataFrame, partitions: int | None = None) -> DataFrame:
+    """One row per price version of each game with the interval it held (open-ended for the current one)."""
+    partitions = partitions or raw.sparkSession.sparkContext.defaultParallelism
     versions = with_neighbours(
-        starts, "appid", ["t", "processing_timestamp"], ["processing_timestamp"], partitions, previous=False,
-        following=True,
+        price_versions(raw, partitions), "appid", ["t", "processing_timestamp"], ["processing_timestamp"],
+        partitions, previous=False, following=True,
     )
     return versions.select(
         "appid",
@@ -326,3 +332,17 @@ def price_history(raw: DataFrame, partitions: int | None = None) -> DataFrame:
         "previous_price",
         F.col("next_processing_timestamp").alias("valid_to"),
     )
+
+
+def price_category_transitions(raw: DataFrame) -> DataFrame:
+    """How often a game's price change moved it from one price category to another.
+
+    Each price version after a game's first contributes one move, from the
+    category of the previous price to the category of the new one (a missing
+    price labels as zero, as at ingest).
+    """
+    moves = price_versions(raw).where("has_previous").select(
+        price_category(F.coalesce(F.col("previous_price"), F.lit(0.0))).alias("from_category"),
+        price_category(F.coalesce(F.col("price"), F.lit(0.0))).alias("to_category"),
+    )
+    return moves.groupBy("from_category", "to_category").agg(F.count(F.lit(1)).alias("changes"))

@@ -172,6 +172,25 @@ def dead_letter_summary(energy: DataFrame, games: DataFrame) -> DataFrame:
     )
 
 
+def dead_letter_trend(energy: DataFrame, games: DataFrame) -> DataFrame:
+    """Per stream and UTC arrival day: records, failed records and the failure rate, with counts per reason.
+
+    A sudden rise of one reason on one day points at a producer regression
+    rather than stray bad records.
+    """
+    e = decode_envelopes(energy).select(F.lit("energy").alias("stream"), "arrival_ts", "error_type")
+    g_dec = decode_envelopes(games)
+    g = g_dec.select(F.lit("games").alias("stream"), "arrival_ts", games_errors().alias("error_type"))
+    both = e.unionByName(g).withColumn("arrival_date", utc_day_text("arrival_ts"))
+    failed = F.col("error_type").isNotNull()
+    return both.groupBy("stream", "arrival_date").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(failed).alias("failed"),
+        (F.count_if(failed) / F.count(F.lit(1))).alias("failure_rate"),
+        *[F.count_if(F.col("error_type") == r).alias(r) for r in ("bad_base64", "bad_utf8", "bad_json", "bad_field")],
+    )
+
+
 def routing_key_skew(energy: DataFrame, games: DataFrame) -> DataFrame:
     """Records per routing key and shard, and each one's share of its stream."""
     both = energy.select(F.lit("energy").alias("stream"), "partition_key", "shard_id").unionByName(

@@ -37,6 +37,13 @@ def dead_letter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def dead_letter_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stream and arrival day, how many delivered records failed to decode or validate, and why."""
+    return env.dead_letter_trend(
+        load_table(spark, tables_dir, "energy_envelopes"), load_table(spark, tables_dir, "game_envelopes")
+    )
+
+
 def routing_key_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How unevenly routing keys spread records over the streams' shards."""
     return env.routing_key_skew(

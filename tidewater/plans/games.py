@@ -187,3 +187,8 @@ def games_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     history = catalog.price_history(_raw(spark, tables_dir))
     history.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+def games_price_category_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moves between price categories at each game's price changes, counted per (from, to) pair."""
+    return catalog.price_category_transitions(_raw(spark, tables_dir))
