@@ -60,3 +60,27 @@ def test_dead_letter_trend(spark, tables):
     want = [(s, d, c["records"], c["failed"], c["failed"] / c["records"], c["bad_base64"], c["bad_utf8"],
              c["bad_json"], c["bad_field"]) for (s, d), c in acc.items()]
     assert_same_rows(delivery.dead_letter_trend(spark, tables).collect(), want)
+
+
+def test_top_in_genre_with_one_hot_genre(spark):
+    import random
+
+    from tidewater.operators.catalog import top_in_genre
+
+    rng = random.Random(11)
+    rows = []
+    # Landed games made up for the test: "Indie" is on almost every row, so one group holds most of the data.
+    for i in range(4000):
+        genres = "Indie" if i % 10 else "Indie;Action"
+        rows.append((f"{i:05d}", genres, rng.choice([None, rng.randint(0, 50)])))
+    df = spark.createDataFrame(rows, "appid string, genres string, recommendations bigint")
+    best = defaultdict(dict)
+    for appid, genres, rec in rows:
+        for g in genres.split(";"):
+            if rec is not None:
+                best[g][appid] = max(rec, best[g].get(appid, rec))
+    want = []
+    for g, games_ in best.items():
+        ranked = sorted(games_.items(), key=lambda kv: (-kv[1], kv[0]))[:5]
+        want += [(g, i + 1, a, r) for i, (a, r) in enumerate(ranked)]
+    assert sorted(map(tuple, top_in_genre(df, 5).collect())) == sorted(want)
