@@ -84,3 +84,11 @@ def test_top_in_genre_with_one_hot_genre(spark):
         ranked = sorted(games_.items(), key=lambda kv: (-kv[1], kv[0]))[:5]
         want += [(g, i + 1, a, r) for i, (a, r) in enumerate(ranked)]
     assert sorted(map(tuple, top_in_genre(df, 5).collect())) == sorted(want)
+
+
+def test_price_category_transitions_match_sql(spark, tables):
+    from tests.helpers import duck_rows
+    from tidewater.plans import games_sql
+
+    got = games.games_price_category_transitions(spark, tables).collect()
+    assert_same_rows(got, duck_rows(tables, games_sql.PRICE_CATEGORY_TRANSITIONS_SQL))

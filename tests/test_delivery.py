@@ -111,14 +111,7 @@ def test_dead_letter_summary(spark, tables):
 
 
 def test_routing_key_skew(spark, tables):
-    statement = """
-    WITH b AS (SELECT 'energy' AS stream, partition_key, shard_id FROM energy_envelopes
-               UNION ALL SELECT 'games', partition_key, shard_id FROM game_envelopes)
-    SELECT stream, partition_key, shard_id, count(*) AS records,
-           count(*) / sum(count(*)) OVER (PARTITION BY stream) AS share
-    FROM b GROUP BY 1, 2, 3
-    """
-    assert_same_rows(delivery.routing_key_skew(spark, tables).collect(), duck_rows(tables, statement))
+    assert_same_rows(delivery.routing_key_skew(spark, tables).collect(), duck_rows(tables, delivery.ROUTING_KEY_SKEW_SQL))
 
 
 def test_arrival_lag(spark, tables):

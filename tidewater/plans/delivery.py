@@ -12,6 +12,16 @@ from tidewater.operators import envelopes as env
 from tidewater.sources.files import load_table
 
 
+# Records per stream, routing key and shard, with each one's share of its stream.
+ROUTING_KEY_SKEW_SQL = """
+WITH b AS (SELECT 'energy' AS stream, partition_key, shard_id FROM energy_envelopes
+           UNION ALL SELECT 'games', partition_key, shard_id FROM game_envelopes)
+SELECT stream, partition_key, shard_id, count(*) AS records,
+       count(*) / sum(count(*)) OVER (PARTITION BY stream) AS share
+FROM b GROUP BY 1, 2, 3
+"""
+
+
 def run_clock(now: dt.datetime | None = None) -> Column:
     """One fixed UTC instant for a whole run (the moment the job starts unless given)."""
     now = (now or dt.datetime.now(dt.timezone.utc)).astimezone(dt.timezone.utc)

@@ -79,16 +79,20 @@ SELECT strftime(dt, '%Y-%m') AS release_month, count(*) AS records, count(DISTIN
 FROM p GROUP BY 1
 """
 
-_PRICE_LABEL = """CASE WHEN p = 0 THEN 'Free' WHEN p < 10 THEN 'Budget' WHEN p < 30 THEN 'Standard'
-                       WHEN p < 60 THEN 'Premium' ELSE 'Deluxe' END"""
-_POP_LABEL = """CASE WHEN r = 0 THEN 'New' WHEN r < 100 THEN 'Low' WHEN r < 1000 THEN 'Medium'
-                     WHEN r < 10000 THEN 'High' ELSE 'Very High' END"""
+def _price_label(x: str) -> str:
+    return (f"CASE WHEN {x} = 0 THEN 'Free' WHEN {x} < 10 THEN 'Budget' WHEN {x} < 30 THEN 'Standard' "
+            f"WHEN {x} < 60 THEN 'Premium' ELSE 'Deluxe' END")
+
+
+def _popularity_label(x: str) -> str:
+    return (f"CASE WHEN {x} = 0 THEN 'New' WHEN {x} < 100 THEN 'Low' WHEN {x} < 1000 THEN 'Medium' "
+            f"WHEN {x} < 10000 THEN 'High' ELSE 'Very High' END")
 
 # Landed games whose stored labels disagree with the labelling rules.
 LABEL_AUDIT_SQL = f"""
 SELECT appid, processing_timestamp, price, recommendations, price_category, popularity,
        expected_price_category, expected_popularity
-FROM (SELECT *, {_PRICE_LABEL} AS expected_price_category, {_POP_LABEL} AS expected_popularity
+FROM (SELECT *, {_price_label("p")} AS expected_price_category, {_popularity_label("r")} AS expected_popularity
       FROM (SELECT *, coalesce(price, 0.0) AS p, coalesce(recommendations, 0) AS r FROM raw_games))
 WHERE price_category <> expected_price_category OR popularity <> expected_popularity
 """
@@ -165,3 +169,21 @@ SELECT release_year, count(*) AS total_games, avg(price) AS avg_price,
        CAST(sum(recommendations) AS BIGINT) AS total_recommendations, avg(recommendations) AS avg_recommendations
 FROM ({CSV_TYPED_SNAPSHOT_SQL}) GROUP BY 1
 """
+
+# Moves between price categories at each game's price changes.
+PRICE_CATEGORY_TRANSITIONS_SQL = f"""
+WITH o AS (
+  SELECT appid, processing_timestamp, price,
+         row_number() OVER (PARTITION BY appid ORDER BY processing_timestamp) AS rn,
+         lag(price) OVER (PARTITION BY appid ORDER BY processing_timestamp) AS prev
+  FROM raw_games WHERE appid IS NOT NULL
+), v AS (
+  SELECT appid, price, lag(price) OVER (PARTITION BY appid ORDER BY processing_timestamp) AS prev_version,
+         row_number() OVER (PARTITION BY appid ORDER BY processing_timestamp) AS vn
+  FROM o WHERE rn = 1 OR price IS DISTINCT FROM prev
+)
+SELECT {_price_label("coalesce(prev_version, 0.0)")} AS from_category,
+       {_price_label("coalesce(price, 0.0)")} AS to_category,
+       count(*) AS changes
+FROM v WHERE vn > 1 GROUP BY 1, 2
+"""
