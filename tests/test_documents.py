@@ -93,3 +93,10 @@ def test_latest_merge_is_order_free_and_idempotent(spark, tables):
     two.merge_latest(readings.where(F.col("doc_id") % 2 == 1), order, "3")
     cols = ["area_id", "tipo", "timestamp_origen", "doc_id"]
     assert sorted(map(tuple, one.read().select(*cols).collect())) == sorted(map(tuple, two.read().select(*cols).collect()))
+
+
+def test_document_checks_match_sql(spark, folder):
+    from tests.helpers import assert_same_rows, duck_rows
+
+    got = documents.energy_document_validation(spark, folder).collect()
+    assert_same_rows(got, duck_rows(folder, documents.DOCUMENT_VALIDATION_SQL))

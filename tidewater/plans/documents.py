@@ -15,6 +15,33 @@ from tidewater.sources.files import load_table
 
 log = logging.getLogger(__name__)
 
+# Per-document checks of the source documents, with list functions over the nested series.
+DOCUMENT_VALIDATION_SQL = """
+WITH d AS (
+  SELECT doc_id, included,
+         coalesce(included, []) AS inc,
+         list_filter(list_transform(coalesce(included, []), lambda s: s.attributes.title), lambda t: t IS NOT NULL) AS titles
+  FROM demand_docs
+), c AS (
+  SELECT doc_id, included,
+         CAST(len(inc) AS INTEGER) AS series,
+         CAST(coalesce(list_sum(list_transform(inc, lambda s: coalesce(len(s.attributes."values"), 0))), 0) AS BIGINT)
+           AS readings,
+         CAST(len(list_filter(inc, lambda s: coalesce(len(s.attributes."values"), 0) = 0)) AS INTEGER) AS empty_series,
+         CAST(len(list_filter(inc, lambda s: s.attributes.title IS NULL)) AS INTEGER) AS untitled_series,
+         CAST(len(titles) - len(list_distinct(titles)) AS INTEGER) AS repeated_titles,
+         CAST(coalesce(list_sum(list_transform(inc, lambda s: len(list_filter(coalesce(s.attributes."values", []),
+           lambda v: v.value IS NULL)))), 0) AS BIGINT) AS null_values,
+         CAST(coalesce(list_sum(list_transform(inc, lambda s: len(list_filter(coalesce(s.attributes."values", []),
+           lambda v: v.percentage IS NULL)))), 0) AS BIGINT) AS null_percentages
+  FROM d
+)
+SELECT doc_id, series, readings, empty_series, untitled_series, repeated_titles, null_values, null_percentages,
+       included IS NOT NULL AND series > 0 AND empty_series = 0 AND untitled_series = 0 AND repeated_titles = 0
+         AS valid
+FROM c
+"""
+
 
 def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents read with the explicit nested schema, never inferred."""
