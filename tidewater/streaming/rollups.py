@@ -26,10 +26,18 @@ def start_live_rollup(
     checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Upsert each micro-batch's changed groups into ``table``."""
+    """Upsert each micro-batch's changed groups into ``table``.
+
+    The changed groups are used by several actions (touched buckets, merge), so
+    the batch is kept in memory for the duration of its upsert.
+    """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.replace_rows(batch, f"{batch_id:08d}")
+        batch.persist()
+        try:
+            table.replace_rows(batch, f"{batch_id:08d}")
+        finally:
+            batch.unpersist()
 
     return (
         aggregated.writeStream.outputMode("update")
