@@ -67,7 +67,13 @@ class CurrentTable:
         )
 
     def _merge(self, updates: DataFrame, version: str, combine) -> None:
-        incoming = self._with_bucket(updates)
+        incoming = self._with_bucket(updates).persist()
+        try:
+            self._merge_persisted(incoming, version, combine)
+        finally:
+            incoming.unpersist()
+
+    def _merge_persisted(self, incoming: DataFrame, version: str, combine) -> None:
         touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
         if not touched:
             return
