@@ -92,3 +92,49 @@ def test_price_category_transitions_match_sql(spark, tables):
 
     got = games.games_price_category_transitions(spark, tables).collect()
     assert_same_rows(got, duck_rows(tables, games_sql.PRICE_CATEGORY_TRANSITIONS_SQL))
+
+
+def test_developer_release_cadence(spark, tables):
+    latest = {}
+    for r in pq.read_table(f"{tables}/raw_games.parquet").to_pylist():
+        if r["appid"] is None:
+            continue
+        t = dt.datetime.fromisoformat(r["processing_timestamp"])
+        if r["appid"] not in latest or t > latest[r["appid"]][0]:
+            latest[r["appid"]] = (t, r)
+    months = {m: i + 1 for i, m in enumerate(["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct",
+                                              "Nov", "Dec"])}
+
+    def parse(text):
+        import re
+
+        if text is None:
+            return None
+        text = text.strip()
+        m = re.fullmatch(r"([A-Z][a-z]{2}) (\d{1,2}), (\d{4})", text) or None
+        if m:
+            mon, day, year = m.group(1), m.group(2), m.group(3)
+        else:
+            m = re.fullmatch(r"(\d{1,2}) ([A-Z][a-z]{2}), (\d{4})", text)
+            if not m:
+                return None
+            day, mon, year = m.group(1), m.group(2), m.group(3)
+        if mon not in months:
+            return None
+        try:
+            return dt.date(int(year), months[mon], int(day))
+        except ValueError:
+            return None
+
+    by_dev = defaultdict(list)
+    for _, r in latest.values():
+        d = parse(r["release_date"])
+        if r["developer"] is not None and d is not None:
+            by_dev[r["developer"]].append(d)
+    want = []
+    for dev, days in by_dev.items():
+        days.sort()
+        gaps = [(b - a).days for a, b in zip(days, days[1:])]
+        want.append((dev, len(days), days[0].isoformat(), days[-1].isoformat(),
+                     sum(gaps) / len(gaps) if gaps else None, max(gaps) if gaps else None))
+    assert_same_rows(games.games_developer_release_cadence(spark, tables).collect(), want)

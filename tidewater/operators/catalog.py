@@ -122,8 +122,8 @@ def duplicate_listings(rows: DataFrame) -> DataFrame:
     )
 
 
-def release_month(c: str = "release_date") -> F.Column:
-    """``yyyy-MM`` of a ``Mon D, YYYY`` or ``D Mon, YYYY`` date with a real day; null otherwise."""
+def release_day(c: str = "release_date") -> F.Column:
+    """The date of a ``Mon D, YYYY`` or ``D Mon, YYYY`` text with a real day; null otherwise."""
     text = trim_space(c)
     md = r"^([A-Z][a-z]{2}) (\d{1,2}), (\d{4})$"
     dm = r"^(\d{1,2}) ([A-Z][a-z]{2}), (\d{4})$"
@@ -132,8 +132,12 @@ def release_month(c: str = "release_date") -> F.Column:
     year = F.when(text.rlike(md), F.regexp_extract(text, md, 3)).when(text.rlike(dm), F.regexp_extract(text, dm, 3))
     month_no = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), mon)
     iso = F.concat_ws("-", year, F.lpad(month_no.cast("string"), 2, "0"), F.lpad(day, 2, "0"))
-    parsed = F.when(month_no > 0, F.try_to_date(iso, "yyyy-MM-dd"))
-    return F.date_format(parsed, "yyyy-MM")
+    return F.when(month_no > 0, F.try_to_date(iso, "yyyy-MM-dd"))
+
+
+def release_month(c: str = "release_date") -> F.Column:
+    """``yyyy-MM`` of a parseable release date; null otherwise."""
+    return F.date_format(release_day(c), "yyyy-MM")
 
 
 def release_calendar(rows: DataFrame) -> DataFrame:
@@ -346,3 +350,26 @@ def price_category_transitions(raw: DataFrame) -> DataFrame:
         price_category(F.coalesce(F.col("price"), F.lit(0.0))).alias("to_category"),
     )
     return moves.groupBy("from_category", "to_category").agg(F.count(F.lit(1)).alias("changes"))
+
+
+def developer_release_cadence(raw: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Per developer: releases with a parseable date (each game at its latest landing), first and last
+    release date, and the mean and longest gap in days between consecutive releases.
+
+    Consecutive releases are found over range partitions of (developer, date),
+    so a developer with a large share of the games is spread over many tasks.
+    """
+    partitions = partitions or raw.sparkSession.sparkContext.defaultParallelism
+    games = latest_games(raw).where(F.col("developer").isNotNull()).select(
+        "developer", "appid", release_day("release_date").alias("day")
+    ).where(F.col("day").isNotNull())
+    days = games.withColumn("day_no", F.unix_date("day"))
+    linked = with_neighbours(days, "developer", ["day_no", "appid"], ["day_no"], partitions)
+    gap = F.when(F.col("has_prev"), F.col("day_no") - F.col("prev_day_no"))
+    return linked.groupBy("developer").agg(
+        F.count(F.lit(1)).alias("releases"),
+        F.date_format(F.min("day"), "yyyy-MM-dd").alias("first_release"),
+        F.date_format(F.max("day"), "yyyy-MM-dd").alias("last_release"),
+        F.avg(gap).alias("mean_gap_days"),
+        F.max(gap).cast("int").alias("max_gap_days"),
+    )

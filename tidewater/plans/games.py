@@ -192,3 +192,8 @@ def games_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def games_price_category_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Moves between price categories at each game's price changes, counted per (from, to) pair."""
     return catalog.price_category_transitions(_raw(spark, tables_dir))
+
+
+def games_developer_release_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each developer releases: count, first and last release, mean and longest gap in days."""
+    return catalog.developer_release_cadence(_raw(spark, tables_dir))
