@@ -18,6 +18,7 @@ CASES = [
     (energy.energy_series_inventory, sql.SERIES_INVENTORY_SQL),
     (energy.energy_anomaly_readings, sql.ANOMALY_READINGS_SQL),
     (energy.energy_reading_validation, sql.READING_VALIDATION_SQL),
+    (energy.energy_area_day_completeness_alerts, sql.COMPLETENESS_ALERTS_SQL),
 ]
 
 

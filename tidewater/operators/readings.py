@@ -86,6 +86,23 @@ def series_gaps(readings: DataFrame) -> DataFrame:
     )
 
 
+def completeness_alerts(readings: DataFrame, series: str = "Real", max_missing_share: float = 0.1) -> DataFrame:
+    """Area-days (UTC) of one series missing more than ``max_missing_share`` of their five-minute slots.
+
+    These are the days to fetch again from the source. A slot is filled by any
+    well-formed reading, null value included; days with no reading at all have no
+    row to report and show up as gaps between reported days.
+    """
+    gaps = series_gaps(readings.where(F.col("tipo") == series))
+    return gaps.select(
+        "area_id",
+        "utc_date",
+        "present_slots",
+        "missing_slots",
+        (F.col("missing_slots") / F.lit(float(SLOTS_PER_DAY))).alias("missing_share"),
+    ).where(F.col("missing_share") > max_missing_share)
+
+
 def late_readings(readings: DataFrame, k: int = 1) -> DataFrame:
     """Per local event day: readings, those landed more than ``k`` days later, max delay, arrival dates."""
     day = valid_date_prefix("timestamp_origen")

@@ -93,6 +93,12 @@ def energy_series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return readings_ops.series_gaps(_readings(spark, tables_dir))
 
 
+def energy_area_day_completeness_alerts(spark: SparkSession, tables_dir: str, series: str = "Real",
+                                        max_missing_share: float = 0.1) -> DataFrame:
+    """Area-days whose actual-demand series misses more than a tenth of its slots, to fetch again."""
+    return readings_ops.completeness_alerts(_readings(spark, tables_dir), series, max_missing_share)
+
+
 def late_readings_report(spark: SparkSession, tables_dir: str, k: int = 1) -> DataFrame:
     """How late each event day's readings arrived, to judge when its rollup is final."""
     return readings_ops.late_readings(_readings(spark, tables_dir), k)

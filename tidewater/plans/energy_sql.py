@@ -174,3 +174,13 @@ SELECT reason, count(*) AS readings FROM (
   FROM demand_readings
 ) GROUP BY 1
 """
+
+# Actual-demand area-days (UTC) missing more than a tenth of their 288 five-minute slots.
+COMPLETENESS_ALERTS_SQL = f"""
+SELECT area_id, strftime(utc_day, '%Y-%m-%d') AS utc_date, count(DISTINCT utc) AS present_slots,
+       288 - count(DISTINCT utc) AS missing_slots, (288 - count(DISTINCT utc)) / 288.0 AS missing_share
+FROM ({WELL_FORMED_READINGS})
+WHERE tipo = 'Real'
+GROUP BY 1, 2
+HAVING (288 - count(DISTINCT utc)) / 288.0 > 0.1
+"""
