@@ -91,3 +91,17 @@ def test_monthly_totals_equal_summed_daily_totals(spark, tables):
             assert key not in seen
         else:
             assert math.isclose(r.valor_total, summed[key], rel_tol=1e-9, abs_tol=1e-6)
+
+
+def test_rerun_overwrites_the_processed_table(spark, tables):
+    from tidewater.plans.lake import Lake
+    from tidewater.sinks.writers import write_processed
+
+    lake = Lake.open(spark, tables, "overwrite_test")
+    out = lake.path("processed", "daily")
+    first = daily_rollup(_readings(spark))
+    write_processed(first, out, ["fecha"], small=True)
+    rerun = first.where("fecha = '2024-01-31'")
+    write_processed(rerun, out, ["fecha"], small=True)
+    back = spark.read.schema("fecha string, tipo string, valor_total double, porcentaje_promedio double").parquet(out)
+    assert sorted(r.fecha for r in back.collect()) == ["2024-01-31", "2024-01-31"]
