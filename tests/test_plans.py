@@ -56,3 +56,24 @@ def test_no_python_evaluation(spark, tables, build):
 def test_top_k_limits_before_each_shuffle(spark, tables):
     plan = _initial_plan(catalog.top_in_genre(load_table(spark, tables, "raw_games")))
     assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_parameterised_query_prunes_partitions(spark, tables):
+    from tidewater.plans import adhoc
+    from tidewater.plans.lake import Lake
+    from tidewater.sources.catalog import register_table
+
+    lake = Lake.open(spark, tables, "prune_test")
+    # Readings made up for the test, landed under two arrival dates.
+    df = spark.createDataFrame(
+        [("Real", 1.0, "2024-03-30T00:00:00.000+01:00", None, 1, "2024-03-30"),
+         ("Real", 2.0, "2024-03-31T00:00:00.000+01:00", 1.0, 1, "2024-03-31")],
+        "tipo string, valor double, timestamp_origen string, porcentaje double, area_id bigint, processing_date string",
+    )
+    path = lake.path("raw")
+    df.write.partitionBy("processing_date").parquet(path)
+    table = register_table(spark, lake.database, "raw", path, "parquet", df.drop("processing_date").schema,
+                           ["processing_date"])
+    result = adhoc.readings_for_arrival_date(spark, table, "2024-03-31")
+    assert "PartitionFilters: [isnotnull(processing_date" in _initial_plan(result)
+    assert [(r.valor, r.processing_date) for r in result.collect()] == [(2.0, "2024-03-31")]
