@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import archives, hash_tree, mixing, pair_bpe, perplexity, secrets, simhash, top_scores, vector_duplicates
+from tidewater.llm import archives, hash_tree, mixing, pair_bpe, perplexity, repeats, secret_scan, simhash, top_scores, vector_duplicates
 from tidewater.session import workspace
 
 SHINGLE_WORDS, MAX_BITS = 4, 4
@@ -63,6 +63,11 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return placed.withColumn("law", F.lit("key"))
 
 
+def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that also stand elsewhere."""
+    return repeats.removal_report(table(spark, tables_dir, "documents"))
+
+
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cell weight, draw probability and draw of every document in a mix that lifts small sources, languages and topics."""
     docs = table(spark, tables_dir, "documents")
@@ -87,8 +92,8 @@ def token_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets of every document: counts per pattern, a digest of the patterns' spans, and all spans."""
-    found = secrets.find_secrets(table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")
-    of = lambda kind: F.filter("secrets", lambda s: s["kind"] == secrets.KINDS.index(kind))
+    found = secret_scan.find_secrets(table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")
+    of = lambda kind: F.filter("secrets", lambda s: s["kind"] == secret_scan.KINDS.index(kind))
     counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
-    base = F.filter("secrets", lambda s: s["kind"] != secrets.KINDS.index("random"))
-    return found.select("doc_id", *counts, F.sha2(secrets.listed(base), 256).alias("base_sha256"), secrets.listed(F.col("secrets")).alias("spans"))
+    base = F.filter("secrets", lambda s: s["kind"] != secret_scan.KINDS.index("random"))
+    return found.select("doc_id", *counts, F.sha2(secret_scan.listed(base), 256).alias("base_sha256"), secret_scan.listed(F.col("secrets")).alias("spans"))
