@@ -190,9 +190,10 @@ def _shard(held: list[pa.Table], length: int) -> pa.RecordBatch:
     lone = kept[head] if len(kept) else kept
     lone = lone[split[part[lone]] > 1]
     prints = Digests(data)(lone, lone + length).view(np.int64) if len(lone) else np.empty(0, np.int64)
+    done = np.concatenate([np.ones(len(begin), bool), repeated[lone]])
     columns = [np.concatenate(c) for c in zip(spans, (uid[part[lone]], start[part[lone]] + offset[lone], start[part[lone]] + offset[lone] + length))]
     digest = pa.array(np.concatenate([np.zeros(len(begin), np.int64), prints]), mask=np.arange(len(columns[0])) < len(begin))
-    return pa.RecordBatch.from_arrays([*map(pa.array, columns), digest], ["uid", "start", "stop", "digest"])
+    return pa.RecordBatch.from_arrays([*map(pa.array, columns), digest, pa.array(done)], ["uid", "start", "stop", "digest", "done"])
 
 
 def _shards(length: int):
@@ -212,14 +213,14 @@ def _shards(length: int):
 
 
 def _merge(table: pa.Table) -> pa.Table:
-    """Windows whose digest another place has as well."""
+    """Windows their own shard has not settled whose digest another place has as well."""
     digest = table["digest"].to_numpy()
     order = np.argsort(digest)
     listed = digest[order]
     low, high = np.searchsorted(listed, listed, "left"), np.searchsorted(listed, listed, "right") - 1
     uid, start = table["uid"].to_numpy()[order], table["start"].to_numpy()[order]
     other = (uid != uid[low]) | (start != start[low]) | (uid != uid[high]) | (start != start[high])
-    other |= high - low > 1
+    other = (other | (high - low > 1)) & ~table["done"].to_numpy(zero_copy_only=False)[order]
     return table.take(pa.array(order[other])).select(["uid", "start", "stop"])
 
 
@@ -235,11 +236,11 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, gram: int = GRAM, spl
     cuts = wanted.groupBy("uid").agg(F.collect_list(F.struct("anchor", "start", "size", "blocks", "block")).alias("cuts"))
     parts = texts.join(cuts, "uid").select("uid", "data", F.explode("cuts").alias("c")).select("uid", "c.anchor", "c.start", "c.blocks", "c.block", F.substring("data", F.col("c.start").cast("int") + 1, F.col("c.size").cast("int")).alias("part"))
     dealt = parts.repartition("anchor", "block").sortWithinPartitions("anchor", "block")
-    sorted_ = settle(dealt.mapInArrow(_shards(length), "uid long, start long, stop long, digest long"), "shards")
+    sorted_ = settle(dealt.mapInArrow(_shards(length), "uid long, start long, stop long, digest long, done boolean"), "shards")
     open_ = sorted_.filter("digest is not null")
     buckets = open_.count() // MERGE_ROWS + 1
     merged = open_.groupBy(F.pmod("digest", F.lit(buckets))).applyInArrow(_merge, "uid long, start long, stop long")
-    return spans.unionByName(sorted_.filter("digest is null").drop("digest")).unionByName(merged)
+    return spans.unionByName(sorted_.filter("digest is null").drop("digest", "done")).unionByName(merged)
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
