@@ -8,8 +8,10 @@ down first, without losing a match:
    pick the same one, so both ends of a match share an anchor and meet by its hash.
 2. Anchors whose surroundings (all windows that can hold the anchor) are equal elsewhere are
    settled by that alone. This covers the inside of copied passages.
-3. Where an anchor has different surroundings, one of each is cut from the texts and dealt to a
-   shard by anchor. Each shard builds a suffix array by Larsson-Sadakane refinement and takes
+3. Where an anchor has different surroundings, one of each is kept if it shares a core with another:
+   the windows that hold the anchor fall into ``CORES`` ranges, and those of a range have most of
+   their bytes in common. The stretch of the shared ranges is cut from the text and dealt to a shard
+   by anchor. Each shard builds a suffix array by Larsson-Sadakane refinement and takes
    common prefixes in Kasai's order; windows with a common prefix of ``length`` bytes are repeats.
 4. An anchor with very many surroundings is split over shards. These publish the digests of their
    windows, and binary search finds those that two shards have in common.
@@ -29,6 +31,7 @@ from tidewater.llm.links import settle, whole_cells
 
 LENGTH = 400
 GRAM = 100
+CORES = 4
 PIECE = 1 << 20
 SHARD_BYTES = 2_000_000
 SPLIT_AT = 2000
@@ -68,8 +71,12 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def find_anchors(data: np.ndarray, length: int, gram: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """(anchor digest, surroundings digest, start, size) of all surroundings in a text, piece by piece."""
+    """(anchor digest, surroundings digest, start, size, anchor's distance from the start, digest of each core) piece by piece.
+
+    A core that the text does not hold in full has the digest 0.
+    """
     width = length - gram + 1
+    step = core_step(length, gram)
     for at in range(0, len(data) - length + 1, PIECE):
         low = max(0, at - width + 1)
         part = data[low : at + PIECE + 2 * length]
@@ -82,10 +89,21 @@ def find_anchors(data: np.ndarray, length: int, gram: int) -> Iterator[tuple[np.
         where = grams[chosen]
         start, stop = np.maximum(where - width + 1, 0), np.minimum(where + length, len(part))
         around = digest(start, stop) * np.uint64(31) + (where - start).astype(np.uint64) * np.uint64(1009) + (stop - start).astype(np.uint64)
-        yield keys[chosen].view(np.int64), around.view(np.int64), start + low, stop - start
+        cores = []
+        for first_lead in range(0, width, step):
+            head = where - first_lead
+            tail = where - min(first_lead + step, width) + 1 + length
+            whole = (head >= 0) & (tail <= len(part))
+            cores.append(np.where(whole, digest(np.where(whole, head, 0), np.where(whole, tail, 0)), np.uint64(0)).view(np.int64))
+        yield keys[chosen].view(np.int64), around.view(np.int64), start + low, stop - start, where - start, *cores
+
+
+def core_step(length: int, gram: int) -> int:
+    """How many distances of an anchor from the start of a window share a core."""
+    return -(-(length - gram + 1) // CORES)
 
 
-def _anchors(length: int, gram: int):
+def _anchors(length: int, gram: int, n_cores: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held, size = [], 0
@@ -100,8 +118,9 @@ def _anchors(length: int, gram: int):
                 yield _batch(held)
 
     def _batch(held):
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held)], ["anchor", "around", "start", "size", "uid"])
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held)], [*fields, "uid"])
 
+    fields = ["anchor", "around", "start", "size", "lead", *[f"core{n}" for n in range(n_cores)]]
     return run
 
 
@@ -226,13 +245,23 @@ def _merge(table: pa.Table) -> pa.Table:
 
 def repeated_spans(texts: DataFrame, length: int = LENGTH, gram: int = GRAM, split_at: int = SPLIT_AT) -> DataFrame:
     """(uid, start, stop) byte spans that cover every repeat in ``texts`` (uid, data); spans may overlap."""
-    found = settle(texts.mapInArrow(_anchors(length, gram), "anchor long, around long, start long, size long, uid long"), "anchors")
-    kinds = found.groupBy("anchor", "around").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("uid", "start", "size")).alias("at"))
+    step = core_step(length, gram)
+    cores = [f"core{n}" for n in range(-(-(length - gram + 1) // step))]
+    schema = ", ".join(f"{name} long" for name in ("anchor", "around", "start", "size", "lead", *cores, "uid"))
+    found = settle(texts.mapInArrow(_anchors(length, gram, len(cores)), schema), "anchors")
+    kinds = found.groupBy("anchor", "around").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("uid", "start", "size", "lead", *cores)).alias("at"))
     known = found.join(kinds.filter("n > 1").select("anchor", "around"), ["anchor", "around"], "left_semi").filter(F.col("size") >= length)
     spans = known.select("uid", "start", (F.col("start") + F.col("size")).alias("stop"))
-    varied = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1")
+    each = kinds.select("anchor", "around", "at", F.posexplode(F.array(*[F.col(f"at.{c}") for c in cores])).alias("range", "core")).filter("core != 0")
+    common = each.groupBy("range", "core").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1")
+    varied = each.join(common, ["range", "core"]).groupBy("anchor", "around").agg(F.first("at").alias("at"), F.min("range").alias("low"), F.max("range").alias("high"))
+    # From the earliest window of the last shared range to the latest of the first one.
+    place = F.col("at.start") + F.col("at.lead")
+    begin = F.greatest(F.col("at.start"), place - F.least((F.col("high") + 1) * step, F.lit(length - gram + 1)) + 1)
+    end = F.least(F.col("at.start") + F.col("at.size"), place - F.col("low") * step + length)
     blocks = F.ceil(F.col("kinds") / split_at).cast("int")
-    wanted = kinds.join(varied, "anchor").select("anchor", "at.*", blocks.alias("blocks"), F.pmod("around", blocks).cast("int").alias("block"))
+    crowds = varied.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"))
+    wanted = varied.join(crowds, "anchor").select("anchor", "around", "at.uid", begin.alias("start"), (end - begin).alias("size"), blocks.alias("blocks")).withColumn("block", F.pmod("around", "blocks").cast("int"))
     cuts = wanted.groupBy("uid").agg(F.collect_list(F.struct("anchor", "start", "size", "blocks", "block")).alias("cuts"))
     parts = texts.join(cuts, "uid").select("uid", "data", F.explode("cuts").alias("c")).select("uid", "c.anchor", "c.start", "c.blocks", "c.block", F.substring("data", F.col("c.start").cast("int") + 1, F.col("c.size").cast("int")).alias("part"))
     dealt = parts.repartition("anchor", "block").sortWithinPartitions("anchor", "block")
