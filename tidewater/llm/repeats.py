@@ -249,19 +249,22 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, gram: int = GRAM, spl
     cores = [f"core{n}" for n in range(-(-(length - gram + 1) // step))]
     schema = ", ".join(f"{name} long" for name in ("anchor", "around", "start", "size", "lead", *cores, "uid"))
     found = settle(texts.mapInArrow(_anchors(length, gram, len(cores)), schema), "anchors")
-    kinds = found.groupBy("anchor", "around").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("uid", "start", "size", "lead", *cores)).alias("at"))
-    known = found.join(kinds.filter("n > 1").select("anchor", "around"), ["anchor", "around"], "left_semi").filter(F.col("size") >= length)
+    kinds = found.groupBy("anchor", "around").count()
+    known = found.join(kinds.filter("count > 1").select("anchor", "around"), ["anchor", "around"], "left_semi").filter(F.col("size") >= length)
     spans = known.select("uid", "start", (F.col("start") + F.col("size")).alias("stop"))
-    each = kinds.select("anchor", "around", "at", F.posexplode(F.array(*[F.col(f"at.{c}") for c in cores])).alias("range", "core")).filter("core != 0")
-    common = each.groupBy("range", "core").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1")
-    varied = each.join(common, ["range", "core"]).groupBy("anchor", "around").agg(F.first("at").alias("at"), F.min("range").alias("low"), F.max("range").alias("high"))
+    mixed = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1").select("anchor")
+    one_each = settle(found.join(mixed, "anchor", "left_semi").dropDuplicates(["anchor", "around"]), "surroundings")
+    each = one_each.select("anchor", "around", F.posexplode(F.array(*cores)).alias("range", "core")).filter("core != 0")
+    common = each.groupBy("range", "core").count().filter("count > 1").select("range", "core")
+    ranges = each.join(common, ["range", "core"], "left_semi").groupBy("anchor", "around").agg(F.min("range").alias("low"), F.max("range").alias("high"))
+    varied = one_each.join(ranges, ["anchor", "around"])
     # From the earliest window of the last shared range to the latest of the first one.
-    place = F.col("at.start") + F.col("at.lead")
-    begin = F.greatest(F.col("at.start"), place - F.least((F.col("high") + 1) * step, F.lit(length - gram + 1)) + 1)
-    end = F.least(F.col("at.start") + F.col("at.size"), place - F.col("low") * step + length)
+    place = F.col("start") + F.col("lead")
+    begin = F.greatest(F.col("start"), place - F.least((F.col("high") + 1) * step, F.lit(length - gram + 1)) + 1)
+    end = F.least(F.col("start") + F.col("size"), place - F.col("low") * step + length)
     blocks = F.ceil(F.col("kinds") / split_at).cast("int")
     crowds = varied.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"))
-    wanted = varied.join(crowds, "anchor").select("anchor", "around", "at.uid", begin.alias("start"), (end - begin).alias("size"), blocks.alias("blocks")).withColumn("block", F.pmod("around", "blocks").cast("int"))
+    wanted = varied.join(crowds, "anchor").select("anchor", "around", "uid", begin.alias("start"), (end - begin).alias("size"), blocks.alias("blocks")).withColumn("block", F.pmod("around", "blocks").cast("int"))
     cuts = wanted.groupBy("uid").agg(F.collect_list(F.struct("anchor", "start", "size", "blocks", "block")).alias("cuts"))
     parts = texts.join(cuts, "uid").select("uid", "data", F.explode("cuts").alias("c")).select("uid", "c.anchor", "c.start", "c.blocks", "c.block", F.substring("data", F.col("c.start").cast("int") + 1, F.col("c.size").cast("int")).alias("part"))
     dealt = parts.repartition("anchor", "block").sortWithinPartitions("anchor", "block")
