@@ -17,7 +17,7 @@ BAD_JSON = "bad_json"
 BAD_FIELD = "bad_field"
 
 # Standard base64 alphabet, length a multiple of four, at most two padding characters.
-BASE64_SHAPE = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+BASE64_SHAPE = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -55,13 +55,17 @@ def encode_body(json_text: Column | str) -> Column:
     return F.regexp_replace(raw, r"[\r\n]", "")
 
 
+def _utc_wall(ts: Column | str) -> Column:
+    """UTC wall time of an instant, taken from the epoch so that no session clock change can blur it."""
+    seconds = (F.unix_micros(_col(ts)).cast("decimal(18,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+
+
 def utc_iso_text(ts: Column | str) -> Column:
     """ISO-8601 text of an instant in UTC with microseconds: ``yyyy-MM-ddTHH:mm:ss.ffffff+00:00``."""
-    wall = F.convert_timezone(None, F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
-    return F.concat(F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("+00:00"))
+    return F.concat(F.date_format(_utc_wall(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("+00:00"))
 
 
 def utc_day_text(ts: Column | str) -> Column:
     """``yyyy-MM-dd`` of an instant in UTC."""
-    wall = F.convert_timezone(None, F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
-    return F.date_format(wall, "yyyy-MM-dd")
+    return F.date_format(_utc_wall(ts), "yyyy-MM-dd")

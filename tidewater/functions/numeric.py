@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 _DIGITS = r"\d(?:_?\d)*"
 DECIMAL_TEXT = (
     rf"^[+-]?(?:(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?"
-    r"|(?i:nan|inf|infinity))$"
+    r"|(?i:nan|inf|infinity))\z"
 )
-INTEGER_TEXT = rf"^[+-]?{_DIGITS}$"
+INTEGER_TEXT = rf"^[+-]?{_DIGITS}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The one accepted shape of a source time: local time with milliseconds and a +hh:mm / -hh:mm offset.
-WELL_FORMED_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}[+-]\d{2}:\d{2}$"
+WELL_FORMED_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}[+-]\d{2}:\d{2}\z"
 SOURCE_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 
 
@@ -21,9 +21,10 @@ def _col(c: Column | str) -> Column:
 
 
 def well_formed_time(c: Column | str) -> Column:
-    """True when the text is exactly ``yyyy-MM-ddTHH:mm:ss.SSS`` plus an offset; false for null."""
+    """True when the text is exactly ``yyyy-MM-ddTHH:mm:ss.SSS`` plus an offset and denotes an instant; false for null."""
     c = _col(c)
-    return F.coalesce(c.rlike(WELL_FORMED_TIME), F.lit(False))
+    real = F.try_to_timestamp(c, F.lit(SOURCE_TIME_PATTERN)).isNotNull()
+    return F.coalesce(c.rlike(WELL_FORMED_TIME) & real, F.lit(False))
 
 
 def event_instant(c: Column | str) -> Column:
@@ -43,12 +44,6 @@ def utc_date(c: Column | str) -> Column:
     return F.date_format(F.date_from_unix_date(F.floor(secs / 86400).cast("int")), "yyyy-MM-dd")
 
 
-def utc_date_of_instant(ts: Column | str) -> Column:
-    """UTC calendar date of a timestamp column, independent of the session zone."""
-    secs = F.unix_seconds(_col(ts))
-    return F.date_format(F.date_from_unix_date(F.floor(secs / 86400).cast("int")), "yyyy-MM-dd")
-
-
 def utc_hour_start(c: Column | str) -> Column:
     """The instant truncated to its UTC hour."""
     secs = epoch_seconds(c)
@@ -65,4 +60,4 @@ def valid_date_prefix(c: Column | str) -> Column:
     """The leading ``yyyy-MM-dd`` as a date when it is a real calendar date, else null."""
     c = _col(c)
     head = F.substring(c, 1, 10)
-    return F.when(head.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(head, "yyyy-MM-dd"))
+    return F.when(head.rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_date(head, "yyyy-MM-dd"))

@@ -77,11 +77,6 @@ def kmeans(points: DataFrame, vec_col: str, k: int, max_iter: int = 100) -> Data
             break
         previous = signature
         centres = new_centres
+    else:
+        raise RuntimeError(f"k-means did not settle within {max_iter} iterations; allow more")
     return assign(points, vec_col, centres)
-
-
-def mean_vector_check(assigned: DataFrame, vec_col: str) -> DataFrame:
-    """Per cluster: member count and mean vector, for checking the fixed point."""
-    return assigned.select("cluster", F.posexplode(vec_col).alias("i", "x")).groupBy("cluster", "i").agg(
-        F.avg("x").alias("m"), F.count(F.lit(1)).alias("n")
-    )

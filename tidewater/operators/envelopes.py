@@ -22,7 +22,8 @@ from tidewater.functions.codec import (
     utc_iso_text,
 )
 from tidewater.functions.labels import popularity, price_category
-from tidewater.functions.time import epoch_seconds, well_formed_time
+from tidewater.functions.numeric import parse_decimal_text
+from tidewater.functions.time import event_instant, well_formed_time
 
 OK = "Ok"
 FAILED = "ProcessingFailed"
@@ -48,6 +49,13 @@ def payload_field(obj: Column, name: str, type_: str) -> Column:
     return F.try_variant_get(obj[name], "$", type_)
 
 
+def price_field(obj: Column) -> Column:
+    """The price of a game payload: a number, or text that reads as a decimal; null for anything else."""
+    text = F.try_variant_get(obj["price"], "$", "string")
+    kind = F.schema_of_variant(obj["price"])
+    return F.when(kind == "STRING", F.when(F.trim(text) != "", parse_decimal_text(text))).when(kind != "BOOLEAN", payload_field(obj, "price", "double"))
+
+
 def stamp_processing_time(clock: Column) -> Column:
     """The ingest stamp: ISO-8601 UTC text of the clock with microseconds."""
     return utc_iso_text(clock)
@@ -109,7 +117,7 @@ def enrich_games(decoded: DataFrame, clock: Column, carry: tuple[str, ...] = ())
     truncated toward zero), is ``bad_field``. Missing figures count as zero.
     """
     obj = payload_object()
-    price = payload_field(obj, "price", "double")
+    price = price_field(obj)
     recs = payload_field(obj, "recommendations", "bigint")
     error = games_errors()
     p = F.coalesce(price, F.lit(0.0))
@@ -152,7 +160,7 @@ def games_errors() -> Column:
     (recommendations must be integral text or a number, truncated toward zero)."""
     obj = payload_object()
     price_raw, recs_raw = obj["price"], obj["recommendations"]
-    bad_price = price_raw.isNotNull() & (F.is_variant_null(price_raw) | payload_field(obj, "price", "double").isNull())
+    bad_price = price_raw.isNotNull() & (F.is_variant_null(price_raw) | price_field(obj).isNull())
     bad_recs = recs_raw.isNotNull() & (
         F.is_variant_null(recs_raw) | payload_field(obj, "recommendations", "bigint").isNull()
     )
@@ -210,7 +218,7 @@ def arrival_lag(envelopes: DataFrame, late_after_s: float = 3600.0) -> DataFrame
     lagged = decoded.select(
         "arrival_ts", ts.alias("ts")
     ).where(well_formed_time("ts"))
-    lag = F.unix_micros("arrival_ts") / F.lit(1e6) - epoch_seconds("ts")
+    lag = (F.unix_micros("arrival_ts") - F.unix_micros(event_instant("ts"))) / F.lit(1e6)
     return (
         lagged.select(utc_day_text("arrival_ts").alias("arrival_date"), lag.alias("lag"))
         .groupBy("arrival_date")

@@ -30,7 +30,7 @@ def hourly_actuals(readings: DataFrame, series: str = "Real") -> DataFrame:
 
 
 def _calendar(df: DataFrame) -> DataFrame:
-    day = F.to_date("fecha")
+    day = F.try_to_date("fecha")
     return df.withColumn("dow", F.dayofweek(day)).withColumn("month", F.month(day))
 
 

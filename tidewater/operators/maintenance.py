@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import period_key
+from tidewater.operators.rollups import daily_rollup
 from tidewater.session import cut_lineage
 
 
@@ -71,98 +71,56 @@ def _encode_day(fecha):
 
 
 class IncrementalDailyRollup:
-    """Daily per-series rollup kept current by merging newly arrived raw partitions.
+    """Daily per-series rollup kept current as readings land, in any order and on any arrival date.
 
-    The table stores mergeable partials (sums and counts) per (fecha, tipo),
-    partitioned by day, plus a ledger of the arrival dates already merged. A
-    merge reads only arrival partitions missing from the ledger, adds their
-    partials to the touched days and rewrites only those day partitions; a
-    repeated merge finds nothing new and changes nothing.
+    A ledger holds how many rows of each arrival date are merged. A merge looks for dates whose
+    count has changed, finds the local days their rows fall on and recomputes exactly those days
+    from the whole raw zone. Days are replaced, never added to, and the ledger is written last: a
+    merge that is repeated, or that broke off half way, ends with the same table.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.table = f"{self.root}/partials"
+        self.table = f"{self.root}/days"
         self.ledger = f"{self.root}/merged_arrivals"
 
-    @staticmethod
-    def partials(readings: DataFrame) -> DataFrame:
-        return (
-            readings.select(period_key("timestamp_origen").alias("fecha"), "tipo", "valor", "porcentaje")
-            .groupBy("fecha", "tipo")
-            .agg(
-                F.sum("valor").alias("valor_sum"),
-                F.count("valor").alias("valor_n"),
-                F.sum("porcentaje").alias("pct_sum"),
-                F.count("porcentaje").alias("pct_n"),
-            )
-            .withColumn("day", _encode_day(F.col("fecha")))
-        )
-
-    def _merged_dates(self) -> DataFrame | None:
-        """Arrival dates merged so far, or None before the first merge."""
+    def _merged(self) -> DataFrame:
+        """Rows merged per arrival date; empty before the first merge."""
+        schema = "processing_date string, rows long"
         try:
-            return self.spark.read.schema("processing_date string").parquet(self.ledger)
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
-            raise
+            return self.spark.read.schema(schema).parquet(self.ledger).groupBy("processing_date").agg(F.max("rows").alias("rows"))
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
 
     def merge(self, raw: DataFrame) -> int:
-        """Merge arrival partitions of ``raw`` not merged yet; returns how many arrival dates were new."""
-        done = self._merged_dates()
-        new = raw if done is None else raw.join(F.broadcast(done), "processing_date", "left_anti")
-        new = cut_lineage(new)
-        dates = new.select("processing_date").distinct()
-        fresh = self.partials(new)
-        if fresh.isEmpty():
+        """Bring the table up to date with ``raw``, the whole raw zone; returns how many arrival dates had new rows."""
+        landed = raw.groupBy("processing_date").agg(F.count(F.lit(1)).alias("rows"))
+        seen = self._merged().select(F.col("processing_date").alias("date"), F.col("rows").alias("before"))
+        grown = cut_lineage(
+            landed.join(seen, F.col("processing_date").eqNullSafe(F.col("date")), "left")
+            .where(F.col("before").isNull() | (F.col("rows") != F.col("before")))
+            .select("processing_date", "rows")
+        )
+        dates = grown.count()
+        if not dates:
             return 0
-        try:
-            old = self.spark.read.parquet(self.table)
-            touched_old = old.join(fresh.select("day").distinct(), "day", "left_semi")
-            key = F.col("o.fecha").eqNullSafe(F.col("n.fecha")) & F.col("o.tipo").eqNullSafe(F.col("n.tipo"))
-            both = touched_old.alias("o").join(fresh.alias("n"), key, "full_outer")
-
-            def add(c: str) -> F.Column:
-                return F.when(F.col(f"o.{c}").isNull(), F.col(f"n.{c}")).when(F.col(f"n.{c}").isNull(), F.col(f"o.{c}")).otherwise(
-                    F.col(f"o.{c}") + F.col(f"n.{c}")
-                )
-
-            merged = cut_lineage(both.select(
-                F.coalesce(F.col("o.fecha"), F.col("n.fecha")).alias("fecha"),
-                F.when(F.col("o.day").isNotNull(), F.col("o.tipo")).otherwise(F.col("n.tipo")).alias("tipo"),
-                add("valor_sum").alias("valor_sum"),
-                (F.coalesce(F.col("o.valor_n"), F.lit(0)) + F.coalesce(F.col("n.valor_n"), F.lit(0))).alias("valor_n"),
-                add("pct_sum").alias("pct_sum"),
-                (F.coalesce(F.col("o.pct_n"), F.lit(0)) + F.coalesce(F.col("n.pct_n"), F.lit(0))).alias("pct_n"),
-                F.coalesce(F.col("o.day"), F.col("n.day")).alias("day"),
-            ))
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
-            merged = fresh
+        keyed = raw.withColumn("day", _encode_day(period_key("timestamp_origen")))
+        new_dates = grown.select(F.col("processing_date").alias("date"))
+        touched = keyed.join(new_dates, F.col("processing_date").eqNullSafe(F.col("date")), "left_semi").select("day").distinct()
+        days = daily_rollup(keyed.join(touched, "day", "left_semi")).withColumn("day", _encode_day(F.col("fecha")))
         (
-            merged.repartition("day")
+            days.repartition("day")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day")
             .parquet(self.table)
         )
-        dates.write.mode("append").parquet(self.ledger)
-        return dates.count()
+        grown.write.mode("append").parquet(self.ledger)
+        return dates
 
     def read(self) -> DataFrame:
         """The daily rollup: totals and mean share per (fecha, tipo)."""
-        t = self.spark.read.parquet(self.table)
-        return t.select(
-            "fecha",
-            "tipo",
-            F.when(F.col("valor_n") > 0, F.col("valor_sum")).alias("valor_total"),
-            F.when(F.col("pct_n") > 0, F.col("pct_sum") / F.col("pct_n")).alias("porcentaje_promedio"),
-        )
-
-
-def new_version_path(root: str) -> str:
-    return f"{root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
-
+        return self.spark.read.parquet(self.table).select("fecha", "tipo", "valor_total", "porcentaje_promedio")

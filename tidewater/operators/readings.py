@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.text import period_key
 from tidewater.functions.time import (
-    epoch_seconds,
     event_instant,
     local_hour,
     utc_date,
@@ -71,7 +70,7 @@ def series_gaps(readings: DataFrame) -> DataFrame:
             "area_id",
             "tipo",
             utc_date("timestamp_origen").alias("utc_date"),
-            epoch_seconds("timestamp_origen").alias("instant"),
+            F.unix_micros(event_instant("timestamp_origen")).alias("instant"),
         )
         .groupBy("area_id", "tipo", "utc_date")
         .agg(F.count_distinct("instant").alias("present_slots"), F.count(F.lit(1)).alias("rows"))

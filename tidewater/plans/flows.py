@@ -93,8 +93,8 @@ def energy_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_by_keys(daily, ["fecha", "tipo"])
 
 
-def games_publish_records(spark: SparkSession, tables_dir: str, n: int | None = 2000) -> DataFrame:
-    """The first ``n`` CSV records in file order, typed, routed and published as keyed JSON messages.
+def games_publish_records(spark: SparkSession, tables_dir: str, n: int | None = None) -> DataFrame:
+    """The CSV records in file order (the first ``n`` if given), typed, routed and published as keyed JSON messages.
 
     Records whose numeric text does not parse are kept in the result with
     ``error_type = bad_field`` and are not published.

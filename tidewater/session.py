@@ -7,6 +7,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Keeps streaming state on disk, so it may outgrow an executor's memory.
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(
     master: str = "local[*]",
     shuffle_partitions: int = 8,
@@ -31,6 +35,7 @@ def build_session(
         .config("spark.sql.files.maxPartitionBytes", max_partition_bytes)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
         .getOrCreate()
     )
 

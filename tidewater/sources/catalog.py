@@ -79,6 +79,32 @@ def add_new_columns(spark: SparkSession, full_name: str, inferred: T.StructType)
     return [f.name for f in new]
 
 
+def widened(known: T.DataType, seen: T.DataType) -> T.DataType:
+    """The narrowest type that reads values of both: integers widen to doubles, anything else that differs to text."""
+    if known == seen or isinstance(seen, T.NullType):
+        return known
+    if isinstance(known, T.NumericType) and isinstance(seen, T.NumericType):
+        return T.DoubleType() if {type(known), type(seen)} - {T.ByteType, T.ShortType, T.IntegerType, T.LongType} else T.LongType()
+    return T.StringType()
+
+
+def widen_columns(spark: SparkSession, database: str, table: str, inferred: T.StructType, partition_cols: Iterable[str]) -> bool:
+    """Give columns whose new values no longer fit a wider type; returns whether any changed.
+
+    The catalog cannot retype a column, so the table entry is replaced; its files stay.
+    """
+    full = f"{_quote(database)}.{_quote(table)}"
+    fields = {f.name.lower(): f.dataType for f in inferred.fields}
+    current = spark.table(full).schema
+    wanted = T.StructType([T.StructField(f.name, widened(f.dataType, fields.get(f.name.lower(), f.dataType))) for f in current.fields])
+    if all(a.dataType == b.dataType for a, b in zip(current.fields, wanted.fields)):
+        return False
+    details = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {full}").collect()}
+    spark.sql(f"DROP TABLE {full}")
+    register_table(spark, database, table, details["Location"], details["Provider"], wanted, partition_cols)
+    return True
+
+
 def infer_record_schema(spark: SparkSession, path: str, fmt: str, partition_cols: Iterable[str]) -> T.StructType:
     """Schema of the records under ``path``, without the folder-derived partition columns."""
     partition_cols = set(partition_cols)
@@ -98,7 +124,8 @@ def discover_table(
     """Infer the record schema under ``path`` and register or refresh the table.
 
     On the first call the table is created with string partition columns. Later
-    calls add newly seen record fields as columns and discover new partitions.
+    calls add newly seen record fields as columns, widen columns whose values outgrew
+    their type, and discover new partitions.
     ``known_schema`` lets a caller register before any file has landed.
     """
     partition_cols = list(partition_cols)
@@ -107,10 +134,11 @@ def discover_table(
     if not spark.catalog.tableExists(table, database):
         register_table(spark, database, table, path, fmt, inferred, partition_cols)
     else:
+        if known_schema is not None:
+            inferred = infer_record_schema(spark, path, fmt, partition_cols)
+        add_new_columns(spark, full, inferred)
         if known_schema is None:
-            add_new_columns(spark, full, inferred)
-        else:
-            add_new_columns(spark, full, infer_record_schema(spark, path, fmt, partition_cols))
+            widen_columns(spark, database, table, inferred, partition_cols)
         refresh_partitions(spark, full, partition_cols)
     return full
 

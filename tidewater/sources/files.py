@@ -15,9 +15,14 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def read_json_document(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Whole-file JSON documents (one object per file) read with an explicit nested schema.
 
+    A file that does not parse keeps its text in ``malformed``, null for all others, so
+    callers can set it aside instead of losing it.
+
     Each file is one task; scale comes from many files, not from splitting one.
     """
-    return spark.read.schema(schema).option("multiLine", "true").option("mode", "PERMISSIVE").json(path)
+    kept = T.StructType([*schema.fields, T.StructField("malformed", T.StringType())])
+    reader = spark.read.schema(kept).option("multiLine", "true").option("mode", "PERMISSIVE")
+    return reader.option("columnNameOfCorruptRecord", "malformed").json(path)
 
 
 def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:

@@ -35,20 +35,17 @@ def start_dedup(
     path: str,
     checkpoint: str,
     key: str = "record_id",
-    event_time: str = "arrival_ts",
-    horizon: str = "1 day",
     columns: tuple[str, ...] = ("record_id", "partition_key", "data", "arrival_ts"),
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Land each record id once, dropping redeliveries that arrive within ``horizon`` of the first copy.
+    """Land each record id once, however late or out of order its copies arrive.
 
-    Seen ids live in the checkpointed state store and expire with the event-time
-    watermark, so state stays bounded by the redelivery horizon instead of
-    growing with the stream.
+    Seen ids stay in the checkpointed state store for good: with a time limit on them a
+    first copy that arrives late would be dropped as well. The session's RocksDB store keeps
+    them on disk, one small key per record.
     """
     return (
-        stream.withWatermark(event_time, horizon)
-        .dropDuplicatesWithinWatermark([key])
+        stream.dropDuplicates([key])
         .select(*columns)
         .writeStream.format("parquet")
         .option("path", path)

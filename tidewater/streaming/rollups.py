@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.text import period_key, split_tokens
-from tidewater.functions.time import utc_hour_start, well_formed_time
+from tidewater.functions.time import event_instant, utc_hour_start, well_formed_time
 from tidewater.operators.rollups import game_stats
 from tidewater.sinks.current import CurrentTable
 
@@ -62,15 +62,21 @@ def daily_rollup_stream(readings: DataFrame) -> DataFrame:
 
 
 def hourly_windows_stream(readings: DataFrame, lateness: str = "100 days") -> DataFrame:
-    """Event-time hourly totals per series; readings later than ``lateness`` behind the watermark are dropped."""
+    """Event-time hourly totals per series, with rows behind the ``lateness`` watermark counted as well.
+
+    Groups are keyed by the hour as a plain value, which the watermark does not expire: a very late
+    reading still updates its hour. State is one row per hour and series.
+    """
     timed = readings.where(well_formed_time("timestamp_origen")).select(
-        utc_hour_start("timestamp_origen").alias("event_time"), "tipo", "valor"
+        event_instant("timestamp_origen").alias("event_time"),
+        utc_hour_start("timestamp_origen").alias("window_start"),
+        "tipo",
+        "valor",
     )
     return (
         timed.withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", "1 hour"), "tipo")
+        .groupBy("window_start", "tipo")
         .agg(F.sum("valor").alias("valor_total"), F.count(F.lit(1)).alias("readings"))
-        .select(F.col("window.start").alias("window_start"), "tipo", "valor_total", "readings")
     )
 
 
