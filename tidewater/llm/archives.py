@@ -6,8 +6,8 @@ segments (the format's own continuation records), so archives are a table of
 Digests of segmented payloads are carried from segment to segment.
 
 Records end with two line breaks and the next one begins with the version line; that
-sequence separates the rows when reading. A payload that contains it is cut inside it,
-so it never occurs within a record.
+sequence separates the rows when reading. A payload that holds a version line is cut inside
+it, so the sequence never occurs within a record.
 """
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ def plan_records(pages: DataFrame, revisit_bytes: int = REVISIT_BYTES) -> DataFr
 def write_archives(records: DataFrame, path: str, date: str, segment_chars: int = SEGMENT_CHARS) -> None:
     """Write planned records as gzip-compressed WARC files of a bounded number of records."""
     text = F.when(F.col("refers_to").isNull(), F.col("payload")).otherwise(F.lit(""))
-    pieces = F.split(text, r"(?<=\r\n\r\n)(?=WARC/1\.1\r\n)", -1)
+    pieces = F.split(text, r"(?<=W)(?=ARC/1\.1\r\n)", -1)
     cut = lambda p: F.transform(
         F.sequence(F.lit(0), F.greatest(F.ceil(F.char_length(p) / segment_chars) - 1, F.lit(0)).cast("int")),
         lambda i: F.substring(p, i * segment_chars + 1, F.lit(segment_chars)),

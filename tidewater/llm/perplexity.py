@@ -28,7 +28,9 @@ SPACE, LINE, STOP, COMMA, DIGIT, CAPITAL, QUOTE, MARK, OTHER_SPACE, OTHER, REPEA
 ALPHABET = LETTERS + 8
 PIECE = 1 << 20
 LENGTHS = (0, 100, 400, 1500)
-QUANTILE, SLACK = 0.995, 0.1
+QUANTILE, SLACK = 0.995, 0.25
+HELD_OUT = 5
+ENOUGH = 50
 
 
 def class_table() -> np.ndarray:
@@ -156,23 +158,25 @@ def _length_class() -> Column:
 class QualityFilter:
     """A model of trusted text and the perplexity each language allows at each length.
 
-    ``trusted`` has the doc_id of every document to learn from. Bars are the QUANTILE of
-    the trusted documents of the same language and length class, plus SLACK in log
-    perplexity; a language without trusted documents gets the highest bar of its length class.
+    ``trusted`` has the doc_id of every document to learn from. One in HELD_OUT of them is kept
+    from the model and sets the bars: the QUANTILE of their language and length class, plus
+    SLACK in log perplexity. A language with fewer than ENOUGH of them in a length class takes the
+    highest bar that any language has there; without any bar, every document with text passes.
     """
 
     def __init__(self, docs: DataFrame, trusted: DataFrame) -> None:
         known = trusted.select("doc_id").filter("doc_id is not null").distinct()
-        self.model = fit(count_grams(docs.select("doc_id", "text").join(known, "doc_id", "left_semi")))
+        held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
+        self.model = fit(count_grams(docs.select("doc_id", "text").join(known.filter(~held_out), "doc_id", "left_semi")))
         self.scores = settle(self._scored(docs.select("doc_id", "lang", "text")).drop("text"), "perplexity")
-        usual = self.scores.join(known, "doc_id", "left_semi").filter("score is not null")
-        self.bars = settle(usual.groupBy("lang", "length").agg((F.percentile_approx("score", QUANTILE, 10_000) + SLACK).alias("bar")), "bars")
+        usual = self.scores.join(known.filter(held_out), "doc_id", "left_semi").filter("score is not null")
+        self.bars = settle(usual.groupBy("lang", "length").agg((F.percentile_approx("score", QUANTILE, 10_000) + SLACK).alias("bar"), F.count(F.lit(1)).alias("n")), "bars")
 
     def _scored(self, docs: DataFrame) -> DataFrame:
         return docs.withColumn("length", _length_class()).withColumn("score", log_perplexity(F.col("text"), self.model))
 
     def _judged(self, scored: DataFrame) -> DataFrame:
-        own = self.bars.select(F.col("lang").alias("__lang"), F.col("length").alias("__length"), "bar")
+        own = self.bars.select(F.col("lang").alias("__lang"), F.col("length").alias("__length"), F.when(F.col("n") >= ENOUGH, F.col("bar")).alias("bar"))
         general = self.bars.groupBy(F.col("length").alias("__any")).agg(F.max("bar").alias("most"))
         judged = scored.join(own, F.col("lang").eqNullSafe(F.col("__lang")) & (F.col("length") == F.col("__length")), "left").join(general, F.col("length") == F.col("__any"), "left")
         bar = F.coalesce("bar", "most", F.lit(math.inf))
