@@ -102,7 +102,7 @@ def fit(counts: DataFrame) -> np.ndarray:
     Lower orders count the different classes seen before a gram. Each order has discounts
     of its own for counts of one, two and more, from its counts of counts.
     """
-    levels = {ORDER: counts}
+    levels = {ORDER: settle(counts, "counts")}
     for order in range(ORDER - 1, 0, -1):
         levels[order] = levels[order + 1].groupBy((F.col("gram") % ALPHABET**order).alias("gram")).agg(F.count(F.lit(1)).alias("n"))
     every = None
