@@ -142,13 +142,13 @@ def vectors(spark):
     rng = np.random.default_rng(5)
     centre = rng.standard_normal((12, 24))
     rows = [(n, (centre[n % 12] + 0.15 * rng.standard_normal(24)).tolist(), None if n == 9 else n % 12 % 3) for n in range(240)]
-    rows += [(300, None, 1), (301, [0.0] * 24, 1), (302, [float("nan")] * 24, 1), (303, [None] * 24, 1), (304, [], 1), (305, rows[0][1], rows[0][2])]
+    rows += [(300, None, 1), (301, [0.0] * 24, 1), (302, [float("nan")] * 24, 1), (303, [None] * 24, 1), (304, [], 1), *((n, rows[0][1], rows[0][2]) for n in range(305, 340))]
     return rows, spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
 
 
 def test_vector_duplicates(spark):
     rows, table = vectors(spark)
-    usable = {i: np.array(v) / np.linalg.norm(v) for i, v, label in rows if label is not None and i < 300 or i == 305}
+    usable = {i: np.array(v) / np.linalg.norm(v) for i, v, label in rows if label is not None and i < 300 or i >= 305}
     label = {i: x for i, _, x in rows}
     links = {i: {j for j in usable if j != i and label[i] == label[j] and usable[i] @ usable[j] >= 0.93} for i in usable}
     got = {r.vec_id: r for r in vector_duplicates.near_duplicate_vectors(table, block=20).collect()}
