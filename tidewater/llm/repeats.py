@@ -11,7 +11,8 @@ down first, without losing a match:
 3. Where an anchor has different surroundings, one of each is kept if it shares a core with another:
    the windows that hold the anchor fall into ``CORES`` ranges, and those of a range have most of
    their bytes in common. The stretch of the shared ranges is cut from the text and dealt to a shard
-   by anchor. Each shard builds a suffix array by Larsson-Sadakane refinement and takes
+   by anchor. Each shard sets aside stretches that are whole copies of each other but for one of each,
+   builds a suffix array of the rest by Larsson-Sadakane refinement and takes
    common prefixes in Kasai's order; windows with a common prefix of ``length`` bytes are repeats.
 4. An anchor with very many surroundings is split over shards. These publish the digests of their
    windows, and binary search finds those that two shards have in common.
@@ -44,13 +45,18 @@ BREAK = b"\xff"  # never part of UTF-8 text
 class Digests:
     """Digest of any slice of a byte string from one pass over it."""
 
+    values = np.random.default_rng(3).integers(1, 1 << 63, 256, dtype=np.uint64)
+    #: Powers of BASE and UNBASE, shared by all texts of a task and as long as the longest so far.
+    power = back = np.ones(1, np.uint64)
+
     def __init__(self, data: np.ndarray) -> None:
-        values = np.random.default_rng(3).integers(1, 1 << 63, 256, dtype=np.uint64)[data]
-        power = np.full(len(data) + 1, BASE)
-        back = np.full(len(data) + 1, UNBASE)
-        power[0] = back[0] = 1
-        self.back = np.multiply.accumulate(back)
-        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * np.multiply.accumulate(power)[:-1])])
+        if len(self.power) <= len(data):
+            for name, base in (("power", BASE), ("back", UNBASE)):
+                factors = np.full(2 * len(data) + 1, base)
+                factors[0] = 1
+                setattr(type(self), name, np.multiply.accumulate(factors))
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(self.values[data] * self.power[: len(data)], out=self.sums[1:])
 
     def __call__(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
         x = (self.sums[stop] - self.sums[start]) * self.back[start]
@@ -85,7 +91,8 @@ def find_anchors(data: np.ndarray, length: int, gram: int) -> Iterator[tuple[np.
         grams = np.arange(first, min(first + PIECE + width - 1, len(part) - gram + 1))
         keys = digest(grams, grams + gram)
         places = np.arange(len(grams), dtype=np.uint64)
-        chosen = np.unique(_smallest((keys & ~np.uint64(0x1FFFFF)) | places, width) & np.uint64(0x1FFFFF)).astype(np.int64)
+        chosen = (_smallest((keys & ~np.uint64(0x1FFFFF)) | places, width) & np.uint64(0x1FFFFF)).astype(np.int64)
+        chosen = chosen[np.diff(chosen, prepend=-1) > 0]
         where = grams[chosen]
         start, stop = np.maximum(where - width + 1, 0), np.minimum(where + length, len(part))
         around = digest(start, stop) * np.uint64(31) + (where - start).astype(np.uint64) * np.uint64(1009) + (stop - start).astype(np.uint64)
@@ -182,10 +189,65 @@ def shares_prefix(data: np.ndarray, order: np.ndarray, starts: np.ndarray, sizes
     return shared
 
 
+def _in_several_places(digest: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which items have a digest that another place has too, and the first item of each digest."""
+    order = np.argsort(digest)
+    ranked = digest[order]
+    head = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
+    several = np.minimum.reduceat(place[order], head) != np.maximum.reduceat(place[order], head)
+    out = np.zeros(len(digest), bool)
+    out[order] = np.repeat(several, np.diff(np.append(head, len(order))))
+    return out, order[head]
+
+
+def whole_copies(uid: np.ndarray, start: np.ndarray, parts: list[bytes], length: int) -> tuple[list[np.ndarray], tuple]:
+    """Spans (uid, start, stop) of stretches with a copy elsewhere, and one (uid, start, part) of each stretch.
+
+    Each part is first cut to the stretch from its first to its last window whose digest another place
+    has as well; parts without one are done. What several copies of a passage share is then mostly
+    the same stretch, and one of them is enough to find other matches.
+    """
+    sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+    at = np.cumsum(sizes) - sizes
+    digest = Digests(np.frombuffer(b"".join(parts), np.uint8))
+    windows = np.maximum(sizes - length + 1, 0)
+    part = np.repeat(np.arange(len(parts)), windows)
+    offset = np.arange(len(part)) - np.repeat(np.cumsum(windows) - windows, windows)
+    none = np.empty(0, np.int64)
+    if not len(part):
+        return [none] * 3, (none, none, [])
+    text = np.unique(uid, return_inverse=True)[1] << 40
+    twice, _ = _in_several_places(digest(at[part] + offset, at[part] + offset + length), text[part] + start[part] + offset)
+    part, offset = part[twice], offset[twice]
+    if not len(part):
+        return [none] * 3, (none, none, [])
+    edge = np.flatnonzero(np.diff(part)) + 1
+    first, last = np.append(0, edge), np.append(edge, len(part)) - 1
+    part, low, high = part[first], offset[first], offset[last] + length
+    stretch = digest(at[part] + low, at[part] + high) * np.uint64(31) + (high - low).astype(np.uint64)
+    copied, one = _in_several_places(stretch, text[part] + start[part] + low)
+    spans = [uid[part[copied]], (start[part] + low)[copied], (start[part] + high)[copied]]
+    return spans, (uid[part[one]], (start[part] + low)[one], [parts[p][a:b] for p, a, b in zip(part[one], low[one], high[one])])
+
+
+def _found(spans, windows, prints: np.ndarray, done: np.ndarray) -> pa.RecordBatch:
+    """Settled spans without a digest, then single windows with theirs for the other shards."""
+    n = len(spans[0])
+    columns = [pa.array(np.concatenate(c)) for c in zip(spans, windows)]
+    digest = pa.array(np.concatenate([np.zeros(n, np.int64), prints]), mask=np.arange(n + len(prints)) < n)
+    return pa.RecordBatch.from_arrays([*columns, digest, pa.array(np.concatenate([np.ones(n, bool), done]))], ["uid", "start", "stop", "digest", "done"])
+
+
 def _shard(held: list[pa.Table], length: int) -> pa.RecordBatch:
     table = pa.concat_tables(held)
     uid, start, split = (table[c].to_numpy() for c in ("uid", "start", "blocks"))
     parts = [p.as_py() for p in table["part"]]
+    copies = [np.empty(0, np.int64)] * 3
+    if split.max() == 1:  # the windows of split anchors are published, so their parts stay whole
+        copies, (uid, start, parts) = whole_copies(uid, start, parts, length)
+        split = np.ones(len(parts), np.int64)
+        if not parts:
+            return _found(copies, copies, np.empty(0, np.int64), np.empty(0, bool))
     sizes = np.fromiter(map(len, parts), np.int64, len(parts))
     at = np.cumsum(sizes + 1) - sizes - 1
     data = np.frombuffer(BREAK.join(parts) + BREAK, np.uint8)
@@ -209,10 +271,8 @@ def _shard(held: list[pa.Table], length: int) -> pa.RecordBatch:
     lone = kept[head] if len(kept) else kept
     lone = lone[split[part[lone]] > 1]
     prints = Digests(data)(lone, lone + length).view(np.int64) if len(lone) else np.empty(0, np.int64)
-    done = np.concatenate([np.ones(len(begin), bool), repeated[lone]])
-    columns = [np.concatenate(c) for c in zip(spans, (uid[part[lone]], start[part[lone]] + offset[lone], start[part[lone]] + offset[lone] + length))]
-    digest = pa.array(np.concatenate([np.zeros(len(begin), np.int64), prints]), mask=np.arange(len(columns[0])) < len(begin))
-    return pa.RecordBatch.from_arrays([*map(pa.array, columns), digest, pa.array(done)], ["uid", "start", "stop", "digest", "done"])
+    open_ = (uid[part[lone]], start[part[lone]] + offset[lone], start[part[lone]] + offset[lone] + length)
+    return _found([np.concatenate(c) for c in zip(copies, spans)], open_, prints, repeated[lone])
 
 
 def _shards(length: int):
