@@ -8,7 +8,7 @@ from collections import defaultdict
 
 import duckdb
 
-INPUT_TABLES = ["demand_docs", "demand_readings", "energy_envelopes", "game_rows", "game_envelopes", "raw_games"]
+INPUT_TABLES = ["demand_docs", "demand_readings", "energy_envelopes", "game_rows", "game_envelopes", "raw_games", "fetched_readings"]
 
 
 def duck_rows(tables_dir: str, sql: str) -> list[tuple]:

@@ -1,6 +1,6 @@
-"""Unicode normalisation run inside tasks: Spark has no built-in NFKC.
+"""Unicode normalisation run inside tasks: Spark has no built-in normal forms.
 
-Both helpers are Arrow-batched pandas UDFs over one column. This module is
+The helpers are Arrow-batched pandas UDFs over one column. This module is
 shipped by value with the plans that use it, so executors need not have the
 package installed.
 """
@@ -39,4 +39,10 @@ def nfkc(values: pd.Series) -> pd.Series:
     return values.map(lambda v: None if v is None else unicodedata.normalize("NFKC", v))
 
 
+@F.pandas_udf(T.StringType())
+def series_name(values: pd.Series) -> pd.Series:
+    """NFC form of each title, trimmed and lower-cased."""
+    return values.map(lambda v: None if v is None else unicodedata.normalize("NFC", v).strip().lower())
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -166,8 +166,7 @@ def latest_games(raw: DataFrame) -> DataFrame:
 
 def label_audit(raw: DataFrame) -> DataFrame:
     """Landed games whose stored labels disagree with the labelling rules applied to their stored figures."""
-    expected_price = price_category(F.coalesce(F.col("price"), F.lit(0.0)))
-    expected_pop = popularity(F.coalesce(F.col("recommendations"), F.lit(0)))
+    expected_price, expected_pop = current_labels().values()
     return (
         raw.select(
             "appid",
@@ -373,3 +372,29 @@ def developer_release_cadence(raw: DataFrame, partitions: int | None = None) ->
         F.avg(gap).alias("mean_gap_days"),
         F.max(gap).cast("int").alias("max_gap_days"),
     )
+
+
+def reconcile_sources(rows: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per appid: its CSV records, its landed rows, and how many landed rows no CSV record accounts for.
+
+    A landed row is accounted for by a record of the same game with the same price and recommendations.
+    Both sides are counted per distinct figures before they meet, so a game landed very often costs one row.
+    """
+    figures = ["appid", "price", "recommendations"]
+    listed = rows.select("appid", parse_decimal_text("price").alias("price"), parse_integer_text("recommendations").alias("recommendations"))
+    listed = listed.groupBy(*figures).agg(F.count(F.lit(1)).alias("csv_records"))
+    landed = raw.where(F.col("appid").isNotNull()).groupBy(*figures).agg(F.count(F.lit(1)).alias("landed_rows"))
+    traced = landed.join(listed.select(*figures, F.lit(True).alias("traced")), figures, "left")
+    none = F.lit(0).cast("bigint")
+    counts = listed.select("appid", "csv_records", none.alias("landed_rows"), none.alias("untraced_rows")).unionByName(
+        traced.select("appid", none.alias("csv_records"), "landed_rows", F.when(F.col("traced"), none).otherwise(F.col("landed_rows")).alias("untraced_rows"))
+    )
+    return counts.groupBy("appid").agg(*[F.sum(c).alias(c) for c in ("csv_records", "landed_rows", "untraced_rows")])
+
+
+def current_labels() -> dict[str, F.Column]:
+    """Both labels as the rules give them for the stored figures; a null figure counts as zero."""
+    return {
+        "price_category": price_category(F.coalesce(F.col("price"), F.lit(0.0))),
+        "popularity": popularity(F.coalesce(F.col("recommendations"), F.lit(0))),
+    }

@@ -111,3 +111,21 @@ def keyed_readings(docs: DataFrame) -> DataFrame:
     return flat.where(F.col("tipo").isNotNull() & F.col("timestamp_origen").isNotNull()).select(
         "area_id", "tipo", "timestamp_origen", "valor", "porcentaje", "doc_id", "fetched_at"
     )
+
+
+def merge_fetches(landed: DataFrame, fetched: DataFrame) -> DataFrame:
+    """The latest fetched reading per (area, series, time) of both tables, with what the merge did to it.
+
+    At equal fetch times the larger document id, then value, then share wins. ``change`` is ``inserted``
+    for a reading that had not landed, ``kept`` for one that landed just so, else ``replaced``. One
+    aggregate decides it all, so the order and the batches in which documents come make no difference.
+    """
+    keys = ["area_id", "tipo", "timestamp_origen"]
+    version = F.struct("fetched_at", "doc_id", "valor", "porcentaje")
+    both = landed.select(*keys, version.alias("version"), F.lit(True).alias("landed")).union(
+        fetched.select(*keys, version.alias("version"), F.lit(False))
+    )
+    held = F.max(F.when(F.col("landed"), F.col("version")))
+    merged = both.groupBy(*keys).agg(F.max("version").alias("now"), held.alias("before"))
+    change = F.when(F.col("before").isNull(), "inserted").when(F.col("before").eqNullSafe(F.col("now")), "kept").otherwise("replaced")
+    return merged.select(*keys, "now.valor", "now.porcentaje", "now.doc_id", "now.fetched_at", change.alias("change"))

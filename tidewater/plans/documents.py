@@ -6,12 +6,14 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.operators import documents as docs_ops
 from tidewater.plans.lake import Lake
 from tidewater.sinks.current import CurrentTable
 from tidewater.sinks.writers import publish_records
-from tidewater.sources.files import load_table
+from tidewater.session import cut_lineage
+from tidewater.sources.files import load_table, read_json_document
 
 log = logging.getLogger(__name__)
 
@@ -87,3 +89,34 @@ def energy_latest_readings_upsert(spark: SparkSession, tables_dir: str) -> DataF
     order = F.struct(F.unix_micros("fetched_at"), F.col("doc_id"))
     table.merge_latest(docs_ops.keyed_readings(_docs(spark, tables_dir)), order, "00000001")
     return table.read()
+
+
+def load_document_files(spark: SparkSession, path: str, quarantine: str) -> DataFrame:
+    """Readings of all JSON document files under ``path/doc_id=<id>/``, plus one row per malformed file.
+
+    A malformed file gives no reading, even if part of it parses: it is listed as ``bad_json`` and its
+    text goes to ``quarantine``. Files are parsed once.
+    """
+    file_schema = T.StructType([f for f in docs_ops.DOCUMENT_SCHEMA.fields if f.name in ("doc_id", "area_id", "included")])
+    docs = cut_lineage(read_json_document(spark, path, file_schema))
+    bad = docs.where(F.col("malformed").isNotNull()).select("doc_id", F.lit("bad_json").alias("error_type"), "malformed")
+    bad.write.mode("overwrite").partitionBy("error_type").json(quarantine)
+    good = docs_ops.flatten_series(docs.where(F.col("malformed").isNull()), ("doc_id", "area_id"))
+    both = good.withColumn("error_type", F.lit(None).cast("string")).unionByName(bad.drop("malformed"), allowMissingColumns=True)
+    return both.select("doc_id", "error_type", "area_id", "tipo", "valor", "timestamp_origen", "porcentaje")
+
+
+def energy_refetch_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay fetched documents into the landed readings, so that each reading holds its latest fetched value.
+
+    Writes the merged readings table and sets readings without a series or time aside.
+    """
+    lake = Lake.open(spark, tables_dir, "energy_refetch_replay")
+    columns = ["area_id", "tipo", "timestamp_origen", "valor", "porcentaje", "doc_id", "fetched_at"]
+    landed = lake.source("fetched_readings").select(*columns)
+    fetched = docs_ops.flatten_series(_docs(spark, tables_dir), ("doc_id", "area_id", "fetched_at")).select(*columns)
+    keyed = F.col("tipo").isNotNull() & F.col("timestamp_origen").isNotNull()
+    landed.union(fetched).where(~keyed).write.mode("overwrite").parquet(lake.path("quarantine", "readings"))
+    out = lake.path("readings")
+    docs_ops.merge_fetches(landed.where(keyed), fetched.where(keyed)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.operators import curation
 from tidewater.operators import readings as readings_ops
 
 from tidewater.operators.rollups import daily_rollup, monthly_rollup, order_by_keys
@@ -168,3 +169,19 @@ def energy_reading_validation(spark: SparkSession, tables_dir: str) -> DataFrame
     )
     found = [(r, int(n)) for r, n in seen.get.items() if int(n) > 0]
     return spark.createDataFrame(found, "reason string, readings bigint")
+
+
+def energy_curated_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean readings table, partitioned by UTC day; unusable rows are quarantined with a reason."""
+    lake = Lake.open(spark, tables_dir, "energy_curated_readings")
+    checked = _readings(spark, tables_dir).withColumn("reason", curation.curation_reason())
+    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").partitionBy("reason").parquet(lake.path("quarantine"))
+    curated = curation.curated_readings(checked.where(F.col("reason").isNull()))
+    out = lake.path("curated_readings")
+    write_processed(curated, out, ["utc_date"])
+    return lake.read_processed(out, curated.schema).select(*curated.columns)
+
+
+def energy_series_gap_fill(spark: SparkSession, tables_dir: str, max_minutes: int = 60) -> DataFrame:
+    """Every area's series on a five-minute grid, gaps of up to an hour filled and marked."""
+    return curation.fill_gaps(_readings(spark, tables_dir), max_minutes)

@@ -11,7 +11,7 @@ from tidewater.operators import catalog
 from tidewater.operators.rollups import order_by_keys, order_by_measure, stats_by_genre, stats_by_year
 from tidewater.plans.lake import Lake
 from tidewater.sinks.writers import write_processed
-from tidewater.sources.files import load_table
+from tidewater.sources.files import load_table, read_csv_records
 from tidewater.session import cut_lineage
 
 
@@ -197,3 +197,35 @@ def games_price_category_transitions(spark: SparkSession, tables_dir: str) -> Da
 def games_developer_release_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each developer releases: count, first and last release, mean and longest gap in days."""
     return catalog.developer_release_cadence(_raw(spark, tables_dir))
+
+
+def games_source_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CSV records and landed rows per game, with landed figures that no CSV record has."""
+    return catalog.reconcile_sources(_rows(spark, tables_dir), _raw(spark, tables_dir))
+
+
+def load_game_files(spark: SparkSession, path: str, table_path: str) -> None:
+    """Load the CSV files under ``path/source_file=<name>/`` into a Parquet table of text records.
+
+    Each file replaces its own partition, so loading it again adds nothing.
+    """
+    records = read_csv_records(spark, path, catalog.CSV_FIELDS, ["source_file"])
+    records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(table_path)
+
+
+def relabel_games(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Bring the labels of a zone partitioned by ``release_year`` up to the current rules, in place.
+
+    Only years that hold a stale label are read in full and rewritten; their rows are kept aside
+    before the first folder is replaced.
+    """
+    games = spark.read.schema(schema).parquet(path)
+    labels = catalog.current_labels()
+    fresh = F.lit(True)
+    for name, label in labels.items():
+        fresh = fresh & F.col(name).eqNullSafe(label)
+    stale_years = games.where(~fresh).select("release_year").distinct()
+    rewritten = cut_lineage(games.join(stale_years, "release_year", "left_semi").withColumns(labels))
+    rewritten.hint("rebalance", "release_year").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "release_year"
+    ).parquet(path)

@@ -59,3 +59,8 @@ class Lake:
     def read_processed(self, path: str, schema: T.StructType) -> DataFrame:
         """Read back a processed Parquet table with its declared (string) partition types."""
         return self.spark.read.schema(schema).parquet(path)
+
+    def drop_database(self) -> None:
+        """Remove this run's catalog entries; the files they point at stay."""
+        self.spark.sql(f"DROP DATABASE IF EXISTS {self.database} CASCADE")
+        self.registered.clear()

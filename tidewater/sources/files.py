@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.session import cut_lineage
+
 
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A Parquet table stored as ``<tables_dir>/<name>.parquet``."""
@@ -47,6 +51,36 @@ def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> Da
     )
 
 
+def read_csv_records(spark: SparkSession, path: str, columns: Sequence[str], folders: Sequence[str] = ()) -> DataFrame:
+    """Records of headed UTF-8 CSV files as text, each column found by its name in the file's own header.
+
+    Files may order their columns differently or hold more of them. A field the record lacks is null and an
+    empty one ``''``; the plain CSV reader makes both null. ``folders`` names ``<name>=<value>/`` levels of
+    ``path`` to return as text. Each file is one task, since quoted fields may span lines.
+    """
+    schema = ", ".join(f"`{c}` string" for c in ("first", "record", *folders))
+    # With one declared column, the reader hands over the text of every record that has more.
+    reader = spark.read.schema(schema).option("columnNameOfCorruptRecord", "record").option("mode", "PERMISSIVE")
+    reader = reader.option("multiLine", "true").option("lineSep", "\n").option("quote", '"').option("escape", '"')
+    field = r'''("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'''
+    cells = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(field), F.lit(1))
+    plain = F.transform(
+        cells, lambda c: F.when(c.startswith('"'), F.replace(F.substring(c, F.lit(2), F.char_length(c) - 2), F.lit('""'), F.lit('"'))).otherwise(c)
+    )
+    parsed = cut_lineage(
+        reader.csv(path).select(
+            *folders,
+            F.col("_metadata.file_path").alias("__file"),
+            F.monotonically_increasing_id().alias("__place"),
+            F.when(F.col("record").isNull(), F.array(F.coalesce("first", F.lit("")))).otherwise(plain).alias("__cells"),
+        )
+    )
+    headers = parsed.groupBy("__file").agg(F.min("__place").alias("__top"), F.min_by("__cells", "__place").alias("__names"))
+    records = parsed.join(headers, "__file").where(F.col("__place") > F.col("__top"))
+    by_name = lambda c: F.get("__cells", F.array_position("__names", F.lit(c)).cast("int") - 1)
+    return records.select(*folders, *[by_name(c).alias(c) for c in columns])
+
+
 def read_record_stream(
     spark: SparkSession,
     path: str,
