@@ -309,11 +309,13 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, gram: int = GRAM, spl
     cores = [f"core{n}" for n in range(-(-(length - gram + 1) // step))]
     schema = ", ".join(f"{name} long" for name in ("anchor", "around", "start", "size", "lead", *cores, "uid"))
     found = settle(texts.mapInArrow(_anchors(length, gram, len(cores)), schema), "anchors")
-    kinds = found.groupBy("anchor", "around").count()
+    # One row of each surroundings; copies are merged before anything meets by anchor alone.
+    one = [F.first(c).alias(c) for c in ("start", "size", "lead", *cores, "uid")]
+    kinds = settle(found.groupBy("anchor", "around").agg(F.count(F.lit(1)).alias("count"), *one), "surroundings")
     known = found.join(kinds.filter("count > 1").select("anchor", "around"), ["anchor", "around"], "left_semi").filter(F.col("size") >= length)
     spans = known.select("uid", "start", (F.col("start") + F.col("size")).alias("stop"))
     mixed = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1").select("anchor")
-    one_each = settle(found.join(mixed, "anchor", "left_semi").dropDuplicates(["anchor", "around"]), "surroundings")
+    one_each = settle(kinds.drop("count").join(mixed, "anchor", "left_semi"), "mixed")
     each = one_each.select("anchor", "around", F.posexplode(F.array(*cores)).alias("range", "core")).filter("core != 0")
     common = each.groupBy("range", "core").count().filter("count > 1").select("range", "core")
     ranges = each.join(common, ["range", "core"], "left_semi").groupBy("anchor", "around").agg(F.min("range").alias("low"), F.max("range").alias("high"))
