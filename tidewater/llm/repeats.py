@@ -15,7 +15,8 @@ down first, without losing a match:
    builds a suffix array of the rest by Larsson-Sadakane refinement and takes
    common prefixes in Kasai's order; windows with a common prefix of ``length`` bytes are repeats.
 4. An anchor with very many surroundings is split over shards. These publish the digests of their
-   windows, and binary search finds those that two shards have in common.
+   windows, ``RUN`` neighbours to a row, and binary search finds those that two shards have in common.
+   Rows meet by what all windows of the run share, so equal windows always do.
 """
 
 from __future__ import annotations
@@ -36,7 +37,8 @@ CORES = 4
 PIECE = 1 << 20
 SHARD_BYTES = 2_000_000
 SPLIT_AT = 2000
-MERGE_ROWS = 500_000
+RUN = 16
+MERGE_ROWS = 500_000 // RUN
 BASE = np.uint64(0x9E3779B97F4A7C15)
 UNBASE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 BREAK = b"\xff"  # never part of UTF-8 text
@@ -230,12 +232,33 @@ def whole_copies(uid: np.ndarray, start: np.ndarray, parts: list[bytes], length:
     return spans, (uid[part[one]], (start[part] + low)[one], [parts[p][a:b] for p, a, b in zip(part[one], low[one], high[one])])
 
 
-def _found(spans, windows, prints: np.ndarray, done: np.ndarray) -> pa.RecordBatch:
-    """Settled spans without a digest, then single windows with theirs for the other shards."""
+FOUND = "uid long, start long, stop long, core long, windows array<struct<start:long,digest:long,done:boolean>>"
+WINDOW = pa.struct([("start", pa.int64()), ("digest", pa.int64()), ("done", pa.bool_())])
+
+
+def _found(spans, runs: pa.RecordBatch | None = None) -> pa.RecordBatch:
+    """Settled spans without a core, then runs of windows for the other shards."""
     n = len(spans[0])
-    columns = [pa.array(np.concatenate(c)) for c in zip(spans, windows)]
-    digest = pa.array(np.concatenate([np.zeros(n, np.int64), prints]), mask=np.arange(n + len(prints)) < n)
-    return pa.RecordBatch.from_arrays([*columns, digest, pa.array(np.concatenate([np.ones(n, bool), done]))], ["uid", "start", "stop", "digest", "done"])
+    columns = [*map(pa.array, spans), pa.nulls(n, pa.int64()), pa.nulls(n, pa.list_(WINDOW))]
+    if runs is not None:
+        columns = [pa.concat_arrays([a, b]) for a, b in zip(columns, runs.columns)]
+    return pa.RecordBatch.from_arrays(columns, ["uid", "start", "stop", "core", "windows"])
+
+
+def _published(digest: Digests, length: int, uid: np.ndarray, start: np.ndarray, anchor: np.ndarray, at: np.ndarray, done: np.ndarray) -> pa.RecordBatch:
+    """Rows of up to RUN windows of one text around one anchor, from their places in the text and in the shard's data.
+
+    ``anchor`` is the anchor's place in the data. Runs are counted from it, so they are cut alike in every text.
+    """
+    run = (anchor - at) // RUN
+    order = np.lexsort((at, run, anchor))
+    uid, start, anchor, at, done, run = (x[order] for x in (uid, start, anchor, at, done, run))
+    head = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (run[1:] != run[:-1])]))
+    first = anchor[head] - run[head] * RUN
+    core = digest(first, first + length - RUN + 1).view(np.int64)
+    windows = pa.StructArray.from_arrays([pa.array(start), pa.array(digest(at, at + length).view(np.int64)), pa.array(done)], fields=list(WINDOW))
+    lists = pa.ListArray.from_arrays(pa.array(np.append(head, len(at)), pa.int32()), windows)
+    return pa.RecordBatch.from_arrays([pa.array(uid[head]), pa.array(start[head]), pa.array(start[head]), pa.array(core), lists], ["uid", "start", "stop", "core", "windows"])
 
 
 def _shard(held: list[pa.Table], length: int) -> pa.RecordBatch:
@@ -247,7 +270,7 @@ def _shard(held: list[pa.Table], length: int) -> pa.RecordBatch:
         copies, (uid, start, parts) = whole_copies(uid, start, parts, length)
         split = np.ones(len(parts), np.int64)
         if not parts:
-            return _found(copies, copies, np.empty(0, np.int64), np.empty(0, bool))
+            return _found(copies)
     sizes = np.fromiter(map(len, parts), np.int64, len(parts))
     at = np.cumsum(sizes + 1) - sizes - 1
     data = np.frombuffer(BREAK.join(parts) + BREAK, np.uint8)
@@ -270,9 +293,11 @@ def _shard(held: list[pa.Table], length: int) -> pa.RecordBatch:
     spans = (uid[part[begin]], start[part[begin]] + offset[begin], start[part[begin]] + offset[end - 1] + length)
     lone = kept[head] if len(kept) else kept
     lone = lone[split[part[lone]] > 1]
-    prints = Digests(data)(lone, lone + length).view(np.int64) if len(lone) else np.empty(0, np.int64)
-    open_ = (uid[part[lone]], start[part[lone]] + offset[lone], start[part[lone]] + offset[lone] + length)
-    return _found([np.concatenate(c) for c in zip(copies, spans)], open_, prints, repeated[lone])
+    spans = [np.concatenate(c) for c in zip(copies, spans)]
+    if not len(lone):
+        return _found(spans)
+    of, anchor = part[lone], at + table["lead"].to_numpy()
+    return _found(spans, _published(Digests(data), length, uid[of], start[of] + offset[lone], anchor[of], lone, repeated[lone]))
 
 
 def _shards(length: int):
@@ -291,16 +316,21 @@ def _shards(length: int):
     return run
 
 
-def _merge(table: pa.Table) -> pa.Table:
+def _merge(length: int):
     """Windows their own shard has not settled whose digest another place has as well."""
-    digest = table["digest"].to_numpy()
-    order = np.argsort(digest)
-    listed = digest[order]
-    low, high = np.searchsorted(listed, listed, "left"), np.searchsorted(listed, listed, "right") - 1
-    uid, start = table["uid"].to_numpy()[order], table["start"].to_numpy()[order]
-    other = (uid != uid[low]) | (start != start[low]) | (uid != uid[high]) | (start != start[high])
-    other = (other | (high - low > 1)) & ~table["done"].to_numpy(zero_copy_only=False)[order]
-    return table.take(pa.array(order[other])).select(["uid", "start", "stop"])
+
+    def run(table: pa.Table) -> pa.Table:
+        lists = table["windows"].combine_chunks()
+        start, digest, done = (x.to_numpy(zero_copy_only=False) for x in lists.flatten().flatten())
+        uid = np.repeat(table["uid"].to_numpy(), np.diff(lists.offsets.to_numpy()))
+        order = np.argsort(digest)
+        listed, uid, start = digest[order], uid[order], start[order]
+        low, high = np.searchsorted(listed, listed, "left"), np.searchsorted(listed, listed, "right") - 1
+        other = (uid != uid[low]) | (start != start[low]) | (uid != uid[high]) | (start != start[high])
+        other = (other | (high - low > 1)) & ~done[order]
+        return pa.table({"uid": uid[other], "start": start[other], "stop": start[other] + length})
+
+    return run
 
 
 def repeated_spans(texts: DataFrame, length: int = LENGTH, gram: int = GRAM, split_at: int = SPLIT_AT) -> DataFrame:
@@ -326,15 +356,15 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, gram: int = GRAM, spl
     end = F.least(F.col("start") + F.col("size"), place - F.col("low") * step + length)
     blocks = F.ceil(F.col("kinds") / split_at).cast("int")
     crowds = varied.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"))
-    wanted = varied.join(crowds, "anchor").select("anchor", "around", "uid", begin.alias("start"), (end - begin).alias("size"), blocks.alias("blocks")).withColumn("block", F.pmod("around", "blocks").cast("int"))
-    cuts = wanted.groupBy("uid").agg(F.collect_list(F.struct("anchor", "start", "size", "blocks", "block")).alias("cuts"))
-    parts = texts.join(cuts, "uid").select("uid", "data", F.explode("cuts").alias("c")).select("uid", "c.anchor", "c.start", "c.blocks", "c.block", F.substring("data", F.col("c.start").cast("int") + 1, F.col("c.size").cast("int")).alias("part"))
+    wanted = varied.join(crowds, "anchor").select("anchor", "around", "uid", begin.alias("start"), (end - begin).alias("size"), (place - begin).alias("lead"), blocks.alias("blocks")).withColumn("block", F.pmod("around", "blocks").cast("int"))
+    cuts = wanted.groupBy("uid").agg(F.collect_list(F.struct("anchor", "start", "size", "lead", "blocks", "block")).alias("cuts"))
+    parts = texts.join(cuts, "uid").select("uid", "data", F.explode("cuts").alias("c")).select("uid", "c.anchor", "c.start", "c.lead", "c.blocks", "c.block", F.substring("data", F.col("c.start").cast("int") + 1, F.col("c.size").cast("int")).alias("part"))
     dealt = parts.repartition("anchor", "block").sortWithinPartitions("anchor", "block")
-    sorted_ = settle(dealt.mapInArrow(_shards(length), "uid long, start long, stop long, digest long, done boolean"), "shards")
-    open_ = sorted_.filter("digest is not null")
+    sorted_ = settle(dealt.mapInArrow(_shards(length), FOUND), "shards")
+    open_ = sorted_.filter("core is not null")
     buckets = open_.count() // MERGE_ROWS + 1
-    merged = open_.groupBy(F.pmod("digest", F.lit(buckets))).applyInArrow(_merge, "uid long, start long, stop long")
-    return spans.unionByName(sorted_.filter("digest is null").drop("digest", "done")).unionByName(merged)
+    merged = open_.select("uid", "core", "windows").groupBy(F.pmod("core", F.lit(buckets))).applyInArrow(_merge(length), "uid long, start long, stop long")
+    return spans.unionByName(sorted_.filter("core is null").drop("core", "windows")).unionByName(merged)
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
