@@ -317,7 +317,7 @@ def _shards(length: int):
 
 
 def _merge(length: int):
-    """Windows their own shard has not settled whose digest another place has as well."""
+    """Spans of the windows their own shard has not settled whose digest another place has as well."""
 
     def run(table: pa.Table) -> pa.Table:
         lists = table["windows"].combine_chunks()
@@ -328,7 +328,12 @@ def _merge(length: int):
         low, high = np.searchsorted(listed, listed, "left"), np.searchsorted(listed, listed, "right") - 1
         other = (uid != uid[low]) | (start != start[low]) | (uid != uid[high]) | (start != start[high])
         other = (other | (high - low > 1)) & ~done[order]
-        return pa.table({"uid": uid[other], "start": start[other], "stop": start[other] + length})
+        uid, start = uid[other], start[other]
+        order = np.lexsort((start, uid))
+        uid, start = uid[order], start[order]
+        apart = np.flatnonzero((uid[1:] != uid[:-1]) | (start[1:] > start[:-1] + length))
+        head, last = np.append(0, apart + 1)[: len(uid)], np.append(apart, len(uid) - 1)[: len(uid)]
+        return pa.table({"uid": uid[head], "start": start[head], "stop": start[last] + length})
 
     return run
 
