@@ -92,6 +92,17 @@ def test_repeated_passages(docs, texts):
         same(repeats.removal_report(docs, length, 10, split_at).collect(), expected)
 
 
+def test_long_texts_keep_what_stands_once(spark, monkeypatch):
+    data = np.random.default_rng(8).integers(97, 123, (1 << 20) + 5000, dtype=np.uint8)
+    whole = [np.concatenate(c) for c in zip(*repeats.find_anchors(data[:9000], 400, 100))]
+    row = spark.createDataFrame([(1, data.tobytes().decode())], "doc_id long, text string")
+    assert [r.n_removed for r in repeats.removal_report(row).collect()] == [0]
+    for piece in (50, 1000):
+        monkeypatch.setattr(repeats, "PIECE", piece)
+        pieces = [np.concatenate(c) for c in zip(*repeats.find_anchors(data[:9000], 400, 100))]
+        assert all(np.array_equal(a, b) for a, b in zip(whole, pieces, strict=True))
+
+
 def test_secrets(spark, docs, texts):
     assign = re.compile(secret_scan.ASSIGN[4:], re.I | re.A)
     # Credentials made up for the test.

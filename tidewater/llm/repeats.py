@@ -81,10 +81,12 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
 def find_anchors(data: np.ndarray, length: int, gram: int) -> Iterator[tuple[np.ndarray, ...]]:
     """(anchor digest, surroundings digest, start, size, anchor's distance from the start, digest of each core) piece by piece.
 
-    A core that the text does not hold in full has the digest 0.
+    A core that the text does not hold in full has the digest 0. Each anchor comes once, also where the
+    last windows of a piece and the first of the next pick the same one.
     """
     width = length - gram + 1
     step = core_step(length, gram)
+    last = -1
     for at in range(0, len(data) - length + 1, PIECE):
         low = max(0, at - width + 1)
         part = data[low : at + PIECE + 2 * length]
@@ -94,7 +96,10 @@ def find_anchors(data: np.ndarray, length: int, gram: int) -> Iterator[tuple[np.
         keys = digest(grams, grams + gram)
         places = np.arange(len(grams), dtype=np.uint64)
         chosen = (_smallest((keys & ~np.uint64(0x1FFFFF)) | places, width) & np.uint64(0x1FFFFF)).astype(np.int64)
-        chosen = chosen[np.diff(chosen, prepend=-1) > 0]
+        chosen = chosen[np.diff(chosen, prepend=last - at) > 0]
+        if not len(chosen):
+            continue
+        last = at + int(chosen[-1])
         where = grams[chosen]
         start, stop = np.maximum(where - width + 1, 0), np.minimum(where + length, len(part))
         around = digest(start, stop) * np.uint64(31) + (where - start).astype(np.uint64) * np.uint64(1009) + (stop - start).astype(np.uint64)
