@@ -200,6 +200,14 @@ def test_raking_meets_the_margins(spark):
     assert len(mixed) == len(rows) and all(0 <= r.probability <= 1 for r in mixed)
 
 
+def test_a_rare_cell_leaves_the_others_whole(spark):
+    rows = [(n, "w" * 5000, "common", "x") for n in range(300)] + [(300, "w" * 10, "rare", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    mixed = {r.doc_id: r for r in mixing.mixed(docs, F.lit("t"), F.char_length("text")).collect()}
+    assert min(r.probability for r in mixed.values()) > 0.99 and mixed[300].copies > 1
+    assert sum(r.copies for r in mixed.values() if r.source == "common") > 290
+
+
 def test_quality_on_held_out_labels(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     docs, labels = jobs.table(spark, folder, "documents"), jobs.table(spark, folder, "labels")

@@ -69,10 +69,10 @@ def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cell weight, draw probability and draw of every document in a mix that lifts small sources, languages and topics."""
+    """Cell weight, draw probability and drawn copies of every document in a mix that lifts small sources, languages and topics."""
     docs = table(spark, tables_dir, "documents")
     mix = mixing.mixed(docs, mixing.text_form(F.col("text")), F.char_length("text"), MIX_POWER)
-    return mix.select("doc_id", "source", "lang", "topic", "weight", "probability", "sampled")
+    return mix.select("doc_id", "source", "lang", "topic", "weight", "probability", "sampled", "copies")
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 Token counts are summed into cells of (source, language, topic). Iterative
 proportional fitting scales the cells in turn until their sums match the target
 share of every source, every language and every topic. A cell's fitted weight over
-its tokens says how much of it the mix wants; scaled to at most one, that is the
-probability with which each of its documents is drawn.
+its tokens says how much of it the mix wants; scaled to a budget of tokens, that is
+how many copies of each of its documents are expected in the draw. Rare cells can be
+wanted more than once, so they never thin out the others.
 """
 
 from __future__ import annotations
@@ -68,20 +69,23 @@ def rake(cells: DataFrame, tolerance: float = TOLERANCE, max_rounds: int = MAX_R
     return fitted
 
 
-def mixed(docs: DataFrame, topic: Column, tokens: Column, power: float = 0.9, seed: int = 11) -> DataFrame:
-    """``docs`` plus ``topic``, ``weight`` (its cell's share of the mix), ``probability`` and ``sampled``.
+def mixed(docs: DataFrame, topic: Column, tokens: Column, power: float = 0.9, seed: int = 11, budget: float | None = None) -> DataFrame:
+    """``docs`` plus ``topic``, ``weight`` (its cell's share of the mix), ``probability``, ``sampled`` and ``copies``.
 
-    The rarest wanted cell is drawn whole and the others in proportion. The draw
-    is a hash of id and text, so a rerun draws the same documents and repeated rows
+    The draw is expected to hold ``budget`` tokens, by default as many as ``docs``. A document
+    wanted 2.3 times comes twice or, in three of ten cases, three times; ``probability`` is
+    that of at least one copy. The draw is a hash of id and text, so a rerun draws the same documents and repeated rows
     share their fate. Documents without tokens carry no weight and are not drawn. Null
     sources and languages are values like any other.
     """
     marked = docs.withColumn("topic", topic).withColumn("__tokens", tokens)
     cells = rake(tempered_cells(marked, F.col("__tokens"), power))
-    most = cells.agg(F.max(F.col("weight") / F.col("tokens"))).first()[0] or 1.0
-    rates = cells.select(*[F.col(m).alias("__" + m) for m in MARGINS], "weight", (F.col("weight") / F.col("tokens") / F.lit(most)).alias("probability"))
+    budget = budget or cells.agg(F.sum("tokens")).first()[0] or 0.0
+    rates = cells.select(*[F.col(m).alias("__" + m) for m in MARGINS], "weight", (F.col("weight") / F.col("tokens") * F.lit(float(budget))).alias("__wanted"))
     same = [F.col(m).eqNullSafe(F.col("__" + m)) for m in MARGINS]
     rated = marked.join(rates, same[0] & same[1] & same[2], "left").drop(*["__" + m for m in MARGINS])
     drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / F.lit(float(2**53))
-    chance = F.when(F.col("__tokens") > 0, F.col("probability")).otherwise(0.0)
-    return rated.withColumn("weight", F.coalesce("weight", F.lit(0.0))).withColumn("probability", F.coalesce(chance, F.lit(0.0))).withColumn("sampled", drawn < F.col("probability")).drop("__tokens")
+    wanted = F.coalesce(F.when(F.col("__tokens") > 0, F.col("__wanted")), F.lit(0.0))
+    copies = F.greatest(F.ceil(wanted - drawn), F.lit(0)).cast("int")
+    out = rated.withColumn("weight", F.coalesce("weight", F.lit(0.0))).withColumn("probability", F.least(wanted, F.lit(1.0))).withColumn("copies", copies)
+    return out.withColumn("sampled", F.col("copies") > 0).drop("__tokens", "__wanted")
