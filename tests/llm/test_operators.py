@@ -124,6 +124,17 @@ def test_secrets(spark, docs, texts):
     assert token not in clean[100] and clean[60] is None and clean[0] == rows[0][1]
 
 
+def test_random_keys_in_paths(spark):
+    # Keys made up for the test.
+    rng = random.Random(6)
+    symbols = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    keys = ["".join(rng.choices(symbols, k=40)) for _ in range(20)]
+    keys += ["7" + "/".join("".join(rng.choices(symbols, k=13)) for _ in range(3)) for _ in range(5)]
+    rows = [(n, f"see https://a.example/download-file/{key} or my_file-{key}/more") for n, key in enumerate(keys)]
+    clean = secret_scan.redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.doc_id for r in clean if keys[r.doc_id] in r.text] == []
+
+
 def test_bpe_equals_library(docs, texts):
     folder = os.environ["TOKENIZER_DIR"]
     library = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))

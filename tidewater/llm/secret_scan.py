@@ -40,6 +40,8 @@ ENCODINGS = (
     ("base64", UPPER + LOWER + DIGITS + "+/"),
     ("base64_url", UPPER + LOWER + DIGITS + "-_"),
 )
+#: How a run that no encoding holds can be read: without any separator, as base64 or as base64_url.
+READINGS = (r"[A-Za-z0-9+]{20,}", r"[A-Za-z0-9+/]{20,}", r"[A-Za-z0-9_-]{20,}")
 LENGTH_CLASSES = (20, 28, 40, 64)
 BINS_PER_DECADE, DECADES = 8, 12
 MARK = "[SECRET]"
@@ -127,8 +129,20 @@ def randomness(tokens: Column) -> Column:
 
 
 def _candidates(text: Column) -> Column:
-    """Array of (start, stop, family, bin) of the long tokens that mix letters and digits."""
-    mixed = _spans(text, CANDIDATE, KINDS.index("random"), keep=lambda m: m.rlike(r"[0-9].*[A-Za-z].*[0-9]|[A-Za-z].*[0-9].*[A-Za-z]"))
+    """Array of (start, stop, family, bin) of the long tokens that mix letters and digits.
+
+    A run that fits no encoding, such as a path with a key in it, gives the parts of it that do; these may overlap.
+    """
+    kind = KINDS.index("random")
+    mixes = lambda m: m.rlike(r"[0-9].*[A-Za-z].*[0-9]|[A-Za-z].*[0-9].*[A-Za-z]")
+
+    def parts(run):
+        found = F.concat(*[_spans(run["match"], reading, kind, keep=mixes) for reading in READINGS])
+        moved = lambda s: F.struct((run["start"] + s["start"]).alias("start"), s["kind"].alias("kind"), (run["start"] + s["stop"]).alias("stop"), s["match"].alias("match"))
+        return F.array_distinct(F.transform(found, moved))
+
+    no_encoding = lambda run: run["match"].rlike("[+/]") & run["match"].rlike("[_-]")
+    mixed = F.flatten(F.transform(_spans(text, CANDIDATE, kind, keep=mixes), lambda run: F.when(no_encoding(run), parts(run)).otherwise(F.array(run))))
     fits = lambda token: F.coalesce(*[F.when(token.rlike("^[" + alphabet.replace("-", r"\-") + "]+$"), F.lit(n)) for n, (_, alphabet) in enumerate(ENCODINGS)])
     tokens = _with(mixed, start=_field("start"), stop=_field("stop"), token=_field("match"), encoding=lambda s: fits(s["match"]))
     length = lambda x: sum((F.when(x["n"] >= low, 1).otherwise(0) for low in LENGTH_CLASSES[1:]), F.lit(0))
@@ -157,6 +171,17 @@ def dismissal_bars(docs: DataFrame, text_col: str = "text", share: float = 0.01)
     return {row["family"]: row["bar"] for row in passed.groupBy("family").agg(F.min("bin").alias("bar")).collect()}
 
 
+def _joined(spans: Column) -> Column:
+    """Spans (start, kind, stop) of one kind in order, overlapping ones as one."""
+
+    def add(found, span):
+        last = F.try_element_at(found, F.lit(-1))
+        both = F.struct(last["start"].alias("start"), span["kind"].alias("kind"), F.greatest(last["stop"], span["stop"]).alias("stop"))
+        return F.when(span["start"] < last["stop"], F.concat(F.slice(found, F.lit(1), F.size(found) - 1), F.array(both))).otherwise(F.concat(found, F.array(span)))
+
+    return F.aggregate(F.array_sort(spans), F.array().cast("array<struct<start:int,kind:int,stop:int>>"), add)
+
+
 def find_secrets(docs: DataFrame, text_col: str = "text", share: float = 0.01) -> DataFrame:
     """``docs`` plus ``secrets``: an array of (start, kind, stop) in order, kinds numbered as in ``KINDS``.
 
@@ -178,7 +203,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text", share: float = 0.01) -
         lambda c: (c["bin"] < F.element_at(bar, c["family"] + 1)) & ~F.exists("secrets", lambda b: (b["start"] < c["stop"]) & (c["start"] < b["stop"])),
     )
     added = F.transform(random, lambda c: F.struct(c["start"].alias("start"), F.lit(KINDS.index("random")).alias("kind"), c["stop"].alias("stop")))
-    return found.withColumn("secrets", F.array_sort(F.concat("secrets", added))).drop("__tokens")
+    return found.withColumn("secrets", F.array_sort(F.concat("secrets", _joined(added)))).drop("__tokens")
 
 
 def listed(spans: Column) -> Column:
