@@ -1,12 +1,14 @@
 """Quality filter: perplexity under a Kneser-Ney model of trusted text.
 
-The model is an interpolated modified Kneser-Ney 4-gram model over character classes.
-Counts come from every trusted text; the counts of each order are joined with those of
-their contexts, sharded by context, to give discounted shares. With a fixed alphabet
-the whole model is one table of at most ALPHABET ** ORDER numbers, small enough to go to
-every task, so documents are scored where they lie.
+The model is an interpolated modified Kneser-Ney 4-gram model over UTF-16 units, so every
+script has its own letters and the model grows with the trusted text. Counts come from every
+trusted text; the counts of each order are joined with those of their contexts, sharded by
+context, to give discounted shares.
 
-A word that repeats the one before it is written with a class of its own, so text
+The model stays a table. Documents are dealt into blocks; each block lists the different
+n-grams of its texts once, joins them with the model and scores its texts with what comes back.
+
+A word that repeats the one before it starts with a unit of its own, so text
 that says the same thing over and over is as surprising as it should be.
 """
 
@@ -19,76 +21,68 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tidewater.llm.links import settle
 
 ORDER = 4
-#: a-z, then these classes, then eight for other letters.
-SPACE, LINE, STOP, COMMA, DIGIT, CAPITAL, QUOTE, MARK, OTHER_SPACE, OTHER, REPEAT, LETTERS = range(26, 38)
-ALPHABET = LETTERS + 8
+BITS = 16
+SPACE, LINE = ord(" "), ord("\n")
+REPEAT = 0xFFFF  # stands for no character
 PIECE = 1 << 20
+BLOCK_BYTES = 1 << 22
 LENGTHS = (0, 100, 400, 1500)
 QUANTILE, SLACK = 0.995, 0.25
 HELD_OUT = 5
 ENOUGH = 50
 
 
-def class_table() -> np.ndarray:
-    """Class of every 16-bit code unit."""
-    named = {" ": SPACE, "\n": LINE, ".": STOP, ",": COMMA, "'": QUOTE, "-": QUOTE} | dict.fromkeys('!?;:"()', MARK)
-
-    def of(char: str) -> int:
-        if "a" <= char <= "z":
-            return ord(char) - 97
-        if char in named:
-            return named[char]
-        if char.isdigit():
-            return DIGIT
-        if char.isupper():
-            return CAPITAL
-        if char.isalpha():
-            return LETTERS + ord(char) % 8
-        return OTHER_SPACE if char.isspace() else OTHER
-
-    return np.array([of(chr(c)) for c in range(1 << 16)], np.uint8)
-
-
-def grams(text: str, table: np.ndarray) -> np.ndarray:
-    """Numbers of the text's n-grams, one per character; the text starts as after line breaks."""
-    units = np.frombuffer(text.encode("utf-16-le"), np.uint16)
-    classes = table[units]
-    gap = (classes == SPACE) | (classes == LINE)
+def grams(text: str) -> np.ndarray:
+    """The text's n-grams, one per UTF-16 unit, as 64-bit numbers; the text starts as after line breaks."""
+    units = np.frombuffer(text.encode("utf-16-le", "surrogatepass"), np.uint16)
+    gap = (units == SPACE) | (units == LINE)
     starts = np.flatnonzero(~gap & np.concatenate([[True], gap[:-1]]))
+    marked = units
     if len(starts) > 1:
-        place = np.arange(len(units)) - np.repeat(starts, np.diff(np.append(starts, len(units)))) if starts[0] == 0 else None
-        if place is None:
-            place = np.arange(len(units)) - np.concatenate([np.zeros(starts[0], np.int64), np.repeat(starts, np.diff(np.append(starts, len(units))))])
+        place = np.arange(len(units)) - np.repeat(np.append(0, starts), np.diff(np.concatenate([[0], starts, [len(units)]])))
         mixed = np.where(gap, 0, (units + np.uint64(1)) * (2 * place.astype(np.uint64) + 1) ** 2 * np.uint64(0x9E3779B97F4A7C15))
         words = np.add.reduceat(mixed, starts)
-        classes = classes.copy()
-        classes[starts[1:][words[1:] == words[:-1]]] = REPEAT
-    padded = np.concatenate([np.full(ORDER - 1, LINE, np.uint8), classes]).astype(np.int64)
+        marked = units.copy()
+        marked[starts[1:][words[1:] == words[:-1]]] = REPEAT
+    padded = np.concatenate([np.full(ORDER - 1, LINE, np.uint16), marked]).astype(np.uint64)
     out = padded[: len(units)]
     for n in range(1, ORDER):
-        out = out * ALPHABET + padded[n : n + len(units)]
+        out = out << np.uint64(BITS) | padded[n : n + len(units)]
     return out
 
 
-def _pieces(text: str) -> Iterator[str]:
-    return (text[at : at + PIECE] for at in range(0, len(text), PIECE))
+def _text_grams(texts: pa.ChunkedArray) -> Iterator[np.ndarray]:
+    """N-grams of each text, long ones taken in pieces."""
+    for value in texts:
+        text = value.as_py() or ""
+        yield np.concatenate([np.empty(0, np.uint64), *(grams(text[at : at + PIECE]) for at in range(0, len(text), PIECE))])
+
+
+def _last(found: np.ndarray, order: int) -> np.ndarray:
+    """The last ``order`` units of each n-gram."""
+    return found & np.uint64((1 << BITS * order) - 1)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    table, counts = class_table(), np.zeros(ALPHABET**ORDER, np.int64)
+    def tally() -> pa.RecordBatch:
+        found, times = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], ["gram", "n"])
+
+    held, size = [], 0
     for batch in batches:
-        for text in batch["text"]:
-            for piece in _pieces(text.as_py() or ""):
-                found, times = np.unique(grams(piece, table), return_counts=True)
-                counts[found] += times
-    seen = np.flatnonzero(counts)
-    for at in range(0, len(seen), 100_000):
-        part = seen[at : at + 100_000]
-        yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(counts[part])], ["gram", "n"])
+        for found in _text_grams(batch["text"]):
+            held.append(found)
+            size += len(found)
+            if size >= BLOCK_BYTES:
+                yield tally()
+                held, size = [], 0
+    if held:
+        yield tally()
 
 
 def count_grams(texts: DataFrame) -> DataFrame:
@@ -96,18 +90,20 @@ def count_grams(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def fit(counts: DataFrame) -> np.ndarray:
-    """Log probability of every n-gram's last class, from (gram, n) of the highest order.
+def fit(counts: DataFrame) -> DataFrame:
+    """(order, gram, share, rest) from (gram, n) of the highest order.
 
-    Lower orders count the different classes seen before a gram. Each order has discounts
-    of its own for counts of one, two and more, from its counts of counts.
+    ``share`` is the discounted probability of the gram's last unit after the others, ``rest`` what
+    is left to the lower order after the whole gram. Lower orders count the different units seen
+    before a gram. Each order has discounts of its own for counts of one, two and more,
+    from its counts of counts.
     """
     levels = {ORDER: settle(counts, "counts")}
     for order in range(ORDER - 1, 0, -1):
-        levels[order] = levels[order + 1].groupBy((F.col("gram") % ALPHABET**order).alias("gram")).agg(F.count(F.lit(1)).alias("n"))
+        levels[order] = levels[order + 1].groupBy(F.col("gram").bitwiseAND(F.lit((1 << BITS * order) - 1)).alias("gram")).agg(F.count(F.lit(1)).alias("n"))
     every = None
     for order, level in levels.items():
-        tagged = level.select(F.lit(order).alias("order"), F.floor(F.col("gram") / ALPHABET).alias("context"), "gram", "n")
+        tagged = level.select(F.lit(order).alias("order"), F.shiftrightunsigned("gram", BITS).alias("context"), "gram", "n")
         every = tagged if every is None else every.unionByName(tagged)
     every = settle(every, "grams")
     often = {r["order"]: [r[f"n{i}"] for i in range(1, 5)] for r in every.groupBy("order").agg(*[F.count_if(F.col("n") == i).alias(f"n{i}") for i in range(1, 5)]).collect()}
@@ -119,35 +115,60 @@ def fit(counts: DataFrame) -> np.ndarray:
             discount = F.when(F.col("order") == order, F.when(F.col("n") == 1, d[0]).when(F.col("n") == 2, d[1]).otherwise(d[2])).otherwise(discount)
     cut = every.withColumn("cut", discount)
     contexts = cut.groupBy("order", "context").agg(F.sum("n").alias("total"), F.sum("cut").alias("freed"))
-    shares = cut.join(contexts, ["order", "context"]).select("order", "context", "gram", ((F.col("n") - F.col("cut")) / F.col("total")).alias("share"), (F.col("freed") / F.col("total")).alias("rest"))
-    rows = shares.toArrow()
-    order, context, gram, share, rest = (rows[c].to_numpy() for c in ("order", "context", "gram", "share", "rest"))
-    p = np.array([1 / ALPHABET])
-    for level in range(1, ORDER + 1):
-        at = order == level
-        left = np.ones(ALPHABET ** (level - 1))
-        left[context[at]] = rest[at]
-        p = np.tile(p, ALPHABET if level > 1 else 1) if level > 1 else np.repeat(p, ALPHABET)
-        p = p * np.repeat(left, ALPHABET)
-        p[gram[at]] += share[at]
-    return np.log(p).astype(np.float32)
-
-
-def log_perplexity(text: Column, model: np.ndarray) -> Column:
-    """Mean negative log probability per character; null for a null or empty text."""
-
-    @F.arrow_udf("double")
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = class_table()
-        for batch in batches:
-            out = []
-            for value in batch:
-                text = value.as_py()
-                total = [(-float(model[g].sum(dtype=np.float64)), len(g)) for g in (grams(p, table) for p in _pieces(text or ""))]
-                out.append(sum(t for t, _ in total) / sum(n for _, n in total) if total else None)
-            yield pa.array(out, pa.float64())
-
-    return score(text)
+    shares = cut.join(contexts, ["order", "context"]).select("order", "gram", ((F.col("n") - F.col("cut")) / F.col("total")).alias("share"), F.lit(None).cast("double").alias("rest"))
+    rests = contexts.select((F.col("order") - 1).alias("order"), F.col("context").alias("gram"), F.lit(None).cast("double").alias("share"), (F.col("freed") / F.col("total")).alias("rest"))
+    return settle(shares.unionByName(rests).groupBy("order", "gram").agg(F.max("share").alias("share"), F.max("rest").alias("rest")), "model")
+
+
+def _needed(table: pa.Table) -> pa.Table:
+    """Every gram and context, of any order, that the texts of a block need from the model."""
+    found = np.unique(np.concatenate(list(_text_grams(table["text"]))))
+    keys = [np.zeros(1, np.uint64)]
+    for order in range(1, ORDER + 1):
+        contexts = _last(found, order + 1) >> np.uint64(BITS) if order < ORDER else found[:0]
+        keys.append(np.unique(np.concatenate([_last(found, order), contexts])))
+    order = np.repeat(np.arange(ORDER + 1, dtype=np.int32), list(map(len, keys)))
+    block = np.full(len(order), table["__block"][0].as_py())
+    return pa.table({"__block": block, "order": order, "gram": np.concatenate(keys).view(np.int64)})
+
+
+def _log_probability(found: np.ndarray, model: pa.Table) -> np.ndarray:
+    """Log probability of every n-gram's last unit, from the rows of the model that ``_needed`` asked for."""
+    order, gram, share, rest = (model[c].to_numpy() for c in ("order", "gram", "share", "rest"))
+    gram = gram.view(np.uint64)
+    by = np.lexsort((gram, order))
+    edge = np.searchsorted(order[by], np.arange(ORDER + 2))
+    rows = [by[a:b] for a, b in zip(edge, edge[1:])]
+    of = lambda order, keys: rows[order][np.searchsorted(gram[rows[order]], keys)]
+    p = np.full(len(found), 1 / (1 << BITS))
+    for order in range(1, ORDER + 1):
+        last = _last(found, order)
+        p = share[of(order, last)] + rest[of(order - 1, last >> np.uint64(BITS))] * p
+    return np.log(p)
+
+
+def _score(columns: list[str]):
+    def run(table: pa.Table, model: pa.Table) -> pa.Table:
+        texts = list(_text_grams(table["text"]))
+        found, at = np.unique(np.concatenate(texts), return_inverse=True)
+        sums = np.append(0, np.cumsum(_log_probability(found, model)[at]))
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        stop = np.cumsum(sizes)
+        score = (sums[stop - sizes] - sums[stop]) / np.maximum(sizes, 1)
+        return table.select(columns).append_column("score", pa.array(score, mask=sizes == 0))
+
+    return run
+
+
+def log_perplexity(docs: DataFrame, model: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of ``docs`` plus ``score``: mean negative log probability per unit; null for a null or empty text."""
+    size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1))
+    dealt = docs.withColumn("__block", block).repartition("__block")
+    needed = dealt.groupBy("__block").applyInArrow(_needed, "__block long, order int, gram long")
+    slices = needed.join(model, ["order", "gram"], "left").select("__block", "order", "gram", F.coalesce("share", F.lit(0.0)).alias("share"), F.coalesce("rest", F.lit(1.0)).alias("rest"))
+    schema = StructType([*(docs.schema[c] for c in columns), StructField("score", DoubleType())])
+    return dealt.groupBy("__block").cogroup(slices.groupBy("__block")).applyInArrow(_score(columns), schema)
 
 
 def _length_class() -> Column:
@@ -167,13 +188,13 @@ class QualityFilter:
     def __init__(self, docs: DataFrame, trusted: DataFrame) -> None:
         known = trusted.select("doc_id").filter("doc_id is not null").distinct()
         held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
-        self.model = fit(count_grams(docs.select("doc_id", "text").join(known.filter(~held_out), "doc_id", "left_semi")))
-        self.scores = settle(self._scored(docs.select("doc_id", "lang", "text")).drop("text"), "perplexity")
-        usual = self.scores.join(known.filter(held_out), "doc_id", "left_semi").filter("score is not null")
+        self.docs = docs.select("doc_id", "lang", "text")
+        self.model = fit(count_grams(self.docs.join(known.filter(~held_out), "doc_id", "left_semi")))
+        usual = self._scored(self.docs.join(known.filter(held_out), "doc_id", "left_semi"), ["doc_id", "lang"]).filter("score is not null")
         self.bars = settle(usual.groupBy("lang", "length").agg((F.percentile_approx("score", QUANTILE, 10_000) + SLACK).alias("bar"), F.count(F.lit(1)).alias("n")), "bars")
 
-    def _scored(self, docs: DataFrame) -> DataFrame:
-        return docs.withColumn("length", _length_class()).withColumn("score", log_perplexity(F.col("text"), self.model))
+    def _scored(self, docs: DataFrame, columns: list[str]) -> DataFrame:
+        return log_perplexity(docs.withColumn("length", _length_class()), self.model, [*columns, "length"])
 
     def _judged(self, scored: DataFrame) -> DataFrame:
         own = self.bars.select(F.col("lang").alias("__lang"), F.col("length").alias("__length"), F.when(F.col("n") >= ENOUGH, F.col("bar")).alias("bar"))
@@ -184,8 +205,9 @@ class QualityFilter:
 
     def verdicts(self) -> DataFrame:
         """(doc_id, lang, perplexity, highest_perplexity, kept) per document; without text there is no perplexity and the document goes."""
-        return self._judged(self.scores).select("doc_id", "lang", F.exp("score").alias("perplexity"), F.exp("bar").alias("highest_perplexity"), "kept")
+        scored = self._scored(self.docs, ["doc_id", "lang"])
+        return self._judged(scored).select("doc_id", "lang", F.exp("score").alias("perplexity"), F.exp("bar").alias("highest_perplexity"), "kept")
 
     def keep(self, docs: DataFrame) -> DataFrame:
-        """The rows of ``docs`` that pass, unchanged. They are scored in place, so texts need no join."""
-        return self._judged(self._scored(docs)).filter("kept").select(*docs.columns)
+        """The rows of ``docs`` that pass, unchanged."""
+        return self._judged(self._scored(docs, docs.columns)).filter("kept").select(*docs.columns)
