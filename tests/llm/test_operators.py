@@ -219,16 +219,17 @@ def test_a_rare_cell_leaves_the_others_whole(spark):
     assert sum(r.copies for r in mixed.values() if r.source == "common") > 290
 
 
-def test_quality_outside_latin(spark):
+def test_quality_outside_latin_and_with_few_labels(spark):
     # Made-up prose of a few Russian words; junk has the same letters in any order.
     rng = random.Random(9)
     words = "море ветер берег лодка парус волна остров камень песок чайка".split()
     good = [" ".join(rng.choices(words, k=40)) for _ in range(60)]
     junk = ["".join(rng.sample(t, len(t))) for t in good[:20]]
-    rows = [(n, t, "ru") for n, t in enumerate(good + junk)] + [(82, None, "ru")]
+    rows = [(n, t, "ru") for n, t in enumerate(good + junk)] + [(80, junk[0][:90], "xx"), (81, good[0][:90], "xx"), (82, None, "ru")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = {r.doc_id: r for r in QualityFilter(docs, docs.filter("doc_id < 40")).verdicts().collect()}
-    assert [n for n, r in kept.items() if r.kept != (n < 60)] == []
+    assert len(kept) == len(rows) and all(np.isfinite(r.highest_perplexity) for r in kept.values())
+    assert [n for n, r in kept.items() if r.kept != (n < 60 or n == 81)] == []
 
 
 def test_quality_on_held_out_labels(spark, data_root):

@@ -34,7 +34,7 @@ BLOCK_BYTES = 1 << 22
 LENGTHS = (0, 100, 400, 1500)
 QUANTILE, SLACK = 0.995, 0.25
 HELD_OUT = 5
-ENOUGH = 50
+PRIOR = 50
 
 
 def grams(text: str) -> np.ndarray:
@@ -176,31 +176,46 @@ def _length_class() -> Column:
     return sum((F.when(size >= low, 1).otherwise(0) for low in LENGTHS[1:]), F.lit(0))
 
 
+def _shrunk(own, n, general):
+    """``own``, drawn from ``n`` texts, moved towards ``general`` as if that stood for PRIOR texts."""
+    return (own * n + general * PRIOR) / (n + PRIOR)
+
+
 class QualityFilter:
     """A model of trusted text and the perplexity each language allows at each length.
 
     ``trusted`` has the doc_id of every document to learn from. One in HELD_OUT of them is kept
-    from the model and sets the bars: the QUANTILE of their language and length class, plus
-    SLACK in log perplexity. A language with fewer than ENOUGH of them in a length class takes the
-    highest bar that any language has there; without any bar, every document with text passes.
+    from the model and sets the bars: the QUANTILE of their language and length class, shrunk
+    towards that of the length class, of all held-out texts and of all trusted texts in turn,
+    plus SLACK in log perplexity. Only without any trusted text does every document with text pass.
     """
 
     def __init__(self, docs: DataFrame, trusted: DataFrame) -> None:
+        self.docs = docs.select("doc_id", "lang", "text")
         known = trusted.select("doc_id").filter("doc_id is not null").distinct()
         held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
-        self.docs = docs.select("doc_id", "lang", "text")
         self.model = fit(count_grams(self.docs.join(known.filter(~held_out), "doc_id", "left_semi")))
-        usual = self._scored(self.docs.join(known.filter(held_out), "doc_id", "left_semi"), ["doc_id", "lang"]).filter("score is not null")
-        self.bars = settle(usual.groupBy("lang", "length").agg((F.percentile_approx("score", QUANTILE, 10_000) + SLACK).alias("bar"), F.count(F.lit(1)).alias("n")), "bars")
+        scored = self._scored(self.docs.join(known, "doc_id", "left_semi"), ["doc_id", "lang"])
+        usual = settle(scored.filter("score is not null").select("lang", "length", "score", held_out.alias("held_out")), "perplexity")
+        high = F.percentile_approx("score", QUANTILE, 10_000).alias("high")
+        apart = usual.filter("held_out")
+        general = usual.agg(high).first()["high"]
+        general = math.inf if general is None else general
+        every = apart.agg(high, F.count(F.lit(1)).alias("n")).first()
+        general = _shrunk(every["high"] or 0.0, every["n"], general)
+        self.general = [general] * len(LENGTHS)
+        for row in apart.groupBy("length").agg(high, F.count(F.lit(1)).alias("n")).collect():
+            self.general[row["length"]] = _shrunk(row["high"], row["n"], general)
+        self.bars = settle(apart.groupBy("lang", "length").agg(high, F.count(F.lit(1)).alias("n")), "bars")
 
     def _scored(self, docs: DataFrame, columns: list[str]) -> DataFrame:
         return log_perplexity(docs.withColumn("length", _length_class()), self.model, [*columns, "length"])
 
     def _judged(self, scored: DataFrame) -> DataFrame:
-        own = self.bars.select(F.col("lang").alias("__lang"), F.col("length").alias("__length"), F.when(F.col("n") >= ENOUGH, F.col("bar")).alias("bar"))
-        general = self.bars.groupBy(F.col("length").alias("__any")).agg(F.max("bar").alias("most"))
-        judged = scored.join(own, F.col("lang").eqNullSafe(F.col("__lang")) & (F.col("length") == F.col("__length")), "left").join(general, F.col("length") == F.col("__any"), "left")
-        bar = F.coalesce("bar", "most", F.lit(math.inf))
+        own = self.bars.select(F.col("lang").alias("__lang"), F.col("length").alias("__length"), "high", "n")
+        judged = scored.join(own, F.col("lang").eqNullSafe(F.col("__lang")) & (F.col("length") == F.col("__length")), "left")
+        general = F.element_at(F.array(*map(F.lit, self.general)), F.col("length") + 1)
+        bar = _shrunk(F.coalesce("high", F.lit(0.0)), F.coalesce("n", F.lit(0)), general) + SLACK
         return judged.withColumn("bar", bar).withColumn("kept", F.coalesce(F.col("score") <= bar, F.lit(False)))
 
     def verdicts(self) -> DataFrame:
