@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -74,7 +75,7 @@ def test_position_sets_cover_every_pair():
         assert all(any(set(s) <= set(shared) for s in sets) for shared in combinations(range(8), 8 - bits))
 
 
-def test_repeated_passages(docs, texts):
+def test_repeated_passages(docs, texts, monkeypatch):
     length, data = 40, [(i, (t or "").encode()) for i, t in texts]
     starts = {}
     for n, (_, b) in enumerate(data):
@@ -88,10 +89,26 @@ def test_repeated_passages(docs, texts):
                 gone[s : s + length] = b"\1" * length
         runs = len(re.findall(b"\1+", bytes(gone)))
         expected.append((i, len(b), sum(gone), runs, hashlib.sha256(bytes(x for x, g in zip(b, gone) if not g)).hexdigest()))
+    monkeypatch.setattr(repeats, "MERGE_WINDOWS", 300)
     for split_at in (2000, 4):
         same(repeats.removal_report(docs, length, 10, split_at).collect(), expected)
 
 
+def test_windows_of_one_passage_spread_over_buckets():
+    rng = np.random.default_rng(2)
+    letters = lambda n: rng.integers(97, 123, n, dtype=np.uint8).tobytes()
+    shared, n = letters(39), 400
+    parts = [letters(1) + shared + letters(1) for _ in range(n)]
+    zero = np.zeros(n, np.int64)
+    rows = pa.RecordBatch.from_pydict({"uid": np.arange(n), "anchor": zero, "start": zero, "blocks": zero + 2, "block": zero, "part": parts})
+    sizes = {}
+    for batch in repeats._shards(40, 8)(iter([rows])):
+        for row in batch.to_pylist():
+            if row["windows"]:
+                sizes[row["bucket"]] = sizes.get(row["bucket"], 0) + len(row["windows"])
+    assert len(sizes) == 8 and max(sizes.values()) < sum(sizes.values()) / 2
+
+
 def test_long_texts_keep_what_stands_once(spark, monkeypatch):
     data = np.random.default_rng(8).integers(97, 123, (1 << 20) + 5000, dtype=np.uint8)
     whole = [np.concatenate(c) for c in zip(*repeats.find_anchors(data[:9000], 400, 100))]

@@ -15,8 +15,8 @@ down first, without losing a match:
    builds a suffix array of the rest by Larsson-Sadakane refinement and takes
    common prefixes in Kasai's order; windows with a common prefix of ``length`` bytes are repeats.
 4. An anchor with very many surroundings is split over shards. These publish the digests of their
-   windows, ``RUN`` neighbours to a row, and binary search finds those that two shards have in common.
-   Rows meet by what all windows of the run share, so equal windows always do.
+   windows, dealt into buckets by digest, so equal windows meet however many texts share an anchor.
+   Those that stand in several places are dealt again by text, where neighbours join into spans.
 """
 
 from __future__ import annotations
@@ -37,8 +37,7 @@ CORES = 4
 PIECE = 1 << 20
 SHARD_BYTES = 2_000_000
 SPLIT_AT = 2000
-RUN = 16
-MERGE_ROWS = 500_000 // RUN
+MERGE_WINDOWS = 500_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
 UNBASE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 BREAK = b"\xff"  # never part of UTF-8 text
@@ -237,36 +236,31 @@ def whole_copies(uid: np.ndarray, start: np.ndarray, parts: list[bytes], length:
     return spans, (uid[part[one]], (start[part] + low)[one], [parts[p][a:b] for p, a, b in zip(part[one], low[one], high[one])])
 
 
-FOUND = "uid long, start long, stop long, core long, windows array<struct<start:long,digest:long,done:boolean>>"
-WINDOW = pa.struct([("start", pa.int64()), ("digest", pa.int64()), ("done", pa.bool_())])
+FOUND = "uid long, start long, stop long, bucket long, windows binary"
+WINDOW = np.dtype([("uid", np.int64), ("start", np.int64), ("digest", np.int64), ("done", bool)])
 
 
-def _found(spans, runs: pa.RecordBatch | None = None) -> pa.RecordBatch:
-    """Settled spans without a core, then runs of windows for the other shards."""
-    n = len(spans[0])
-    columns = [*map(pa.array, spans), pa.nulls(n, pa.int64()), pa.nulls(n, pa.list_(WINDOW))]
-    if runs is not None:
-        columns = [pa.concat_arrays([a, b]) for a, b in zip(columns, runs.columns)]
-    return pa.RecordBatch.from_arrays(columns, ["uid", "start", "stop", "core", "windows"])
+def _found(spans, bucket=(), windows=()) -> pa.RecordBatch:
+    """Settled spans without a bucket, then packed windows for the other shards."""
+    n, m = len(spans[0]), len(windows)
+    columns = [pa.concat_arrays([pa.array(c, pa.int64()), pa.nulls(m, pa.int64())]) for c in spans]
+    columns.append(pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(bucket, pa.int64())]))
+    return pa.RecordBatch.from_arrays([*columns, pa.array([None] * n + list(windows), pa.binary())], ["uid", "start", "stop", "bucket", "windows"])
 
 
-def _published(digest: Digests, length: int, uid: np.ndarray, start: np.ndarray, anchor: np.ndarray, at: np.ndarray, done: np.ndarray) -> pa.RecordBatch:
-    """Rows of up to RUN windows of one text around one anchor, from their places in the text and in the shard's data.
+def _dealt(windows: np.ndarray, by: str, buckets: int) -> tuple[np.ndarray, list[bytes]]:
+    """The buckets that ``windows`` fall into by the field ``by``, and the packed windows of each."""
+    bucket = windows[by] % buckets
+    order = np.argsort(bucket)
+    head = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+    return bucket[order][head], [part.tobytes() for part in np.split(windows[order], head)[1:]]
 
-    ``anchor`` is the anchor's place in the data. Runs are counted from it, so they are cut alike in every text.
-    """
-    run = (anchor - at) // RUN
-    order = np.lexsort((at, run, anchor))
-    uid, start, anchor, at, done, run = (x[order] for x in (uid, start, anchor, at, done, run))
-    head = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (run[1:] != run[:-1])]))
-    first = anchor[head] - run[head] * RUN
-    core = digest(first, first + length - RUN + 1).view(np.int64)
-    windows = pa.StructArray.from_arrays([pa.array(start), pa.array(digest(at, at + length).view(np.int64)), pa.array(done)], fields=list(WINDOW))
-    lists = pa.ListArray.from_arrays(pa.array(np.append(head, len(at)), pa.int32()), windows)
-    return pa.RecordBatch.from_arrays([pa.array(uid[head]), pa.array(start[head]), pa.array(start[head]), pa.array(core), lists], ["uid", "start", "stop", "core", "windows"])
-
-
-def _shard(held: list[pa.Table], length: int) -> pa.RecordBatch:
+
+def _unpacked(table: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(table["windows"].to_pylist()), WINDOW)
+
+
+def _shard(held: list[pa.Table], length: int, buckets: int) -> pa.RecordBatch:
     table = pa.concat_tables(held)
     uid, start, split = (table[c].to_numpy() for c in ("uid", "start", "blocks"))
     parts = [p.as_py() for p in table["part"]]
@@ -301,11 +295,13 @@ def _shard(held: list[pa.Table], length: int) -> pa.RecordBatch:
     spans = [np.concatenate(c) for c in zip(copies, spans)]
     if not len(lone):
         return _found(spans)
-    of, anchor = part[lone], at + table["lead"].to_numpy()
-    return _found(spans, _published(Digests(data), length, uid[of], start[of] + offset[lone], anchor[of], lone, repeated[lone]))
+    windows = np.empty(len(lone), WINDOW)
+    windows["uid"], windows["start"] = uid[part[lone]], start[part[lone]] + offset[lone]
+    windows["digest"], windows["done"] = Digests(data)(lone, lone + length).view(np.int64), repeated[lone]
+    return _found(spans, *_dealt(windows, "digest", buckets))
 
 
-def _shards(length: int):
+def _shards(length: int, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for table, group in whole_cells(batches, ["anchor", "block"]):
@@ -313,29 +309,34 @@ def _shards(length: int):
                 held.append(table.slice(rows[0], len(rows)))
                 size += held[-1]["part"].combine_chunks().nbytes
                 if size >= SHARD_BYTES:
-                    yield _shard(held, length)
+                    yield _shard(held, length, buckets)
                     held, size = [], 0
         if held:
-            yield _shard(held, length)
+            yield _shard(held, length, buckets)
+
+    return run
+
+
+def _merge(buckets: int):
+    """Windows their own shard has not settled whose digest another place has as well, dealt by text."""
+
+    def run(table: pa.Table) -> pa.Table:
+        windows = _unpacked(table)
+        text = np.unique(windows["uid"], return_inverse=True)[1] << 40
+        twice, _ = _in_several_places(windows["digest"], text + windows["start"])
+        bucket, packed = _dealt(windows[twice & ~windows["done"]], "uid", buckets)
+        return pa.table({"bucket": pa.array(bucket, pa.int64()), "windows": pa.array(packed, pa.binary())})
 
     return run
 
 
-def _merge(length: int):
-    """Spans of the windows their own shard has not settled whose digest another place has as well."""
+def _joined(length: int):
+    """Spans of neighbouring windows."""
 
     def run(table: pa.Table) -> pa.Table:
-        lists = table["windows"].combine_chunks()
-        start, digest, done = (x.to_numpy(zero_copy_only=False) for x in lists.flatten().flatten())
-        uid = np.repeat(table["uid"].to_numpy(), np.diff(lists.offsets.to_numpy()))
-        order = np.argsort(digest)
-        listed, uid, start = digest[order], uid[order], start[order]
-        low, high = np.searchsorted(listed, listed, "left"), np.searchsorted(listed, listed, "right") - 1
-        other = (uid != uid[low]) | (start != start[low]) | (uid != uid[high]) | (start != start[high])
-        other = (other | (high - low > 1)) & ~done[order]
-        uid, start = uid[other], start[other]
-        order = np.lexsort((start, uid))
-        uid, start = uid[order], start[order]
+        windows = _unpacked(table)
+        order = np.lexsort((windows["start"], windows["uid"]))
+        uid, start = windows["uid"][order], windows["start"][order]
         apart = np.flatnonzero((uid[1:] != uid[:-1]) | (start[1:] > start[:-1] + length))
         head, last = np.append(0, apart + 1)[: len(uid)], np.append(apart, len(uid) - 1)[: len(uid)]
         return pa.table({"uid": uid[head], "start": start[head], "stop": start[last] + length})
@@ -366,15 +367,17 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, gram: int = GRAM, spl
     end = F.least(F.col("start") + F.col("size"), place - F.col("low") * step + length)
     blocks = F.ceil(F.col("kinds") / split_at).cast("int")
     crowds = varied.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"))
-    wanted = varied.join(crowds, "anchor").select("anchor", "around", "uid", begin.alias("start"), (end - begin).alias("size"), (place - begin).alias("lead"), blocks.alias("blocks")).withColumn("block", F.pmod("around", "blocks").cast("int"))
-    cuts = wanted.groupBy("uid").agg(F.collect_list(F.struct("anchor", "start", "size", "lead", "blocks", "block")).alias("cuts"))
-    parts = texts.join(cuts, "uid").select("uid", "data", F.explode("cuts").alias("c")).select("uid", "c.anchor", "c.start", "c.lead", "c.blocks", "c.block", F.substring("data", F.col("c.start").cast("int") + 1, F.col("c.size").cast("int")).alias("part"))
+    wanted = varied.join(crowds, "anchor").select("anchor", "around", "uid", begin.alias("start"), (end - begin).alias("size"), blocks.alias("blocks")).withColumn("block", F.pmod("around", "blocks").cast("int"))
+    cuts = wanted.groupBy("uid").agg(F.collect_list(F.struct("anchor", "start", "size", "blocks", "block")).alias("cuts"))
+    parts = texts.join(cuts, "uid").select("uid", "data", F.explode("cuts").alias("c")).select("uid", "c.anchor", "c.start", "c.blocks", "c.block", F.substring("data", F.col("c.start").cast("int") + 1, F.col("c.size").cast("int")).alias("part"))
     dealt = parts.repartition("anchor", "block").sortWithinPartitions("anchor", "block")
-    sorted_ = settle(dealt.mapInArrow(_shards(length), FOUND), "shards")
-    open_ = sorted_.filter("core is not null")
-    buckets = open_.count() // MERGE_ROWS + 1
-    merged = open_.select("uid", "core", "windows").groupBy(F.pmod("core", F.lit(buckets))).applyInArrow(_merge(length), "uid long, start long, stop long")
-    return spans.unionByName(sorted_.filter("core is null").drop("core", "windows")).unionByName(merged)
+    crowded = one_each.groupBy("anchor").count().filter(F.col("count") > split_at).agg(F.sum("count")).first()[0] or 0
+    buckets = crowded * (length - gram + 1) // MERGE_WINDOWS + 1
+    sorted_ = settle(dealt.mapInArrow(_shards(length, buckets), FOUND), "shards")
+    open_ = sorted_.filter("bucket is not null").select("bucket", "windows")
+    twice = open_.groupBy("bucket").applyInArrow(_merge(buckets), "bucket long, windows binary")
+    merged = twice.groupBy("bucket").applyInArrow(_joined(length), "uid long, start long, stop long")
+    return spans.unionByName(sorted_.filter("bucket is null").drop("bucket", "windows")).unionByName(merged)
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
