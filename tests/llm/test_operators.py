@@ -67,6 +67,13 @@ def test_simhash_groups(docs, texts):
     assert sorted(i for i in kept if i is not None) == sorted({f for f in first.values() if f is not None})
 
 
+def test_one_row_of_each_group(spark):
+    a, b, c = ("one two three four five", "six seven eight nine ten", "red green blue black white")
+    rows = [(1, a), (None, a), (2, b), (2, c), (2, c), (None, "x y z"), (None, "x y z")]
+    kept = simhash.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    same(kept, [(1, a), (2, b), (2, c), (None, "x y z")])
+
+
 def test_position_sets_cover_every_pair():
     from itertools import combinations
 

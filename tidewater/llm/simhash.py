@@ -140,15 +140,16 @@ def near_duplicates(
 def one_of_each(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """``docs`` with one document per group of near duplicates: the one with the smallest ``doc_id``.
 
-    Repeated rows of that document collapse into one as well. A group whose ids are
-    all null keeps its rows, since nothing tells them apart.
+    Rows are told apart by id and text. Repeated rows collapse into one, and a row without
+    an id stays only where its whole group has none.
     """
-    groups = near_duplicates(docs.select("doc_id", "text"), shingle_words, max_bits)
-    extra = groups.filter("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(extra, "doc_id", "left_anti")
-    repeated = groups.groupBy("doc_id").count().filter("count > 1 and doc_id is not null").select("doc_id", F.lit(True).alias("__again"))
+    keyed = docs.withColumn("__row", F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash")))
+    groups = near_duplicates(keyed.select("__row", "text"), shingle_words, max_bits, id_col="__row")
+    extra = groups.filter("__row != component_id").select("__row").distinct()
+    kept = keyed.join(extra, "__row", "left_anti")
+    repeated = groups.groupBy("__row").count().filter("count > 1").select("__row", F.lit(True).alias("__again"))
     if repeated.isEmpty():
-        return kept
-    marked = kept.join(repeated, "doc_id", "left")
-    once = marked.filter("__again").dropDuplicates(["doc_id"])
+        return kept.select(*docs.columns)
+    marked = kept.join(repeated, "__row", "left")
+    once = marked.filter("__again").dropDuplicates(["__row"])
     return marked.filter("__again is null").unionByName(once).select(*docs.columns)
