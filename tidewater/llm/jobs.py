@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import archives, hash_tree, mixing, pair_bpe, perplexity, repeats, secret_scan, simhash, top_scores, vector_duplicates
+from tidewater.llm import archives, hash_tree, line_rules, mixing, pair_bpe, perplexity, repeats, secret_scan, simhash, token_spans, top_scores, vector_duplicates
 from tidewater.session import workspace
 
 SHINGLE_WORDS, MAX_BITS = 4, 4
@@ -25,6 +25,12 @@ def tokenizer_file(folder: str | None = None) -> str:
         return file.read()
 
 
+def piece_model(folder: str | None = None) -> bytes:
+    """Content of the sentencepiece model in ``folder``, by default the one TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return file.read()
+
+
 def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive all pages as WARC files and report every record as read back."""
     path = workspace(spark, "archives")
@@ -97,3 +103,13 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
     base = F.filter("secrets", lambda s: s["kind"] != secret_scan.KINDS.index("random"))
     return found.select("doc_id", *counts, F.sha2(secret_scan.listed(base), 256).alias("base_sha256"), secret_scan.listed(F.col("secrets")).alias("spans"))
+
+
+def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures of every document's words and lines, and whether it is kept once its failing lines are gone."""
+    return line_rules.line_report(table(spark, tables_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual its pairs of ids are in the corpus."""
+    return token_spans.align_documents(table(spark, tables_dir, "documents"), tokenizer_file(), piece_model())
