@@ -29,7 +29,7 @@ MIN_LETTERS, MIN_COUNT = 5, 3
 FORM_RATIO = 2
 LIST_WORDS = 1 << 14
 QUERIES = 1 << 14
-HELD_WORDS = 1 << 20
+HELD_WORDS = 1 << 18
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
