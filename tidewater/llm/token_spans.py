@@ -30,8 +30,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tidewater.llm.links import settle
 from tidewater.llm.pair_bpe import byte_letters
 
-BLOCK_CHARS = 1 << 23
-KNOWN_PIECES = 1 << 17
+BLOCK_CHARS = 1 << 22
+BATCH_PIECES = 1 << 14
+KNOWN_PIECES = 1 << 16
 SHIFT = 32
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 SINGLE_SPACE = r" (?<!\s )(?!\s)"
@@ -134,7 +135,8 @@ def _align_blocks(byte_level: str, pieces: bytes, schema: pa.Schema):
             numbers: defaultdict[str, int] = defaultdict(count().__next__)
             of_text = [np.fromiter(map(numbers.__getitem__, pair.cut(text)), np.int32) if text else np.empty(0, np.int32) for text in texts]
             new = [piece for piece in numbers if piece not in known]
-            aligned = dict(zip(new, pair.align(new)))
+            batches = (new[at : at + BATCH_PIECES] for at in range(0, len(new), BATCH_PIECES))
+            aligned = dict(zip(new, chain.from_iterable(map(pair.align, batches))))
             found = [known[piece] if piece in known else aligned[piece] for piece in numbers]
             known.update(islice(aligned.items(), KNOWN_PIECES - len(known)))
             broken = np.array([f is None for f in found], bool)
