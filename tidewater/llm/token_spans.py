@@ -17,7 +17,7 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain, compress, count, islice
+from itertools import chain, count, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -30,9 +30,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tidewater.llm.links import settle
 from tidewater.llm.pair_bpe import byte_letters
 
-BLOCK_CHARS = 1 << 22
+BLOCK_CHARS = 1 << 23
 BATCH_PIECES = 1 << 14
-KNOWN_PIECES = 1 << 16
+KNOWN_PIECES = 1 << 17
 SHIFT = 32
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 SINGLE_SPACE = r" (?<!\s )(?!\s)"
@@ -41,7 +41,7 @@ SINGLE_SPACE = r" (?<!\s )(?!\s)"
 class Aligned(NamedTuple):
     """One piece of text: numbers of tokens, groups and links, its groups as text, and a code per link."""
 
-    sizes: tuple[int, int, int, int]
+    sizes: list[int]
     groups: str
     links: np.ndarray
 
@@ -81,50 +81,72 @@ class Pair:
         joins_words = any("▁" in p.lstrip("▁") for p in shown)
         self.cut = (lambda text: [text]) if joins_words else re.compile(SINGLE_SPACE).split
 
-    def align(self, texts: list[str]) -> list[Aligned | None]:
-        """Alignment of each text with a space before it; None where a tokenizer doesn't keep its bytes."""
-        spaced = [" " + text for text in texts]
-        raw = [text.encode() for text in spaced]
-        a = self.a.encode_batch(spaced, add_special_tokens=False)
-        b = [(s.pieces, [p.id for p in s.pieces]) for s in self.b.encode(texts, return_type="proto", num_threads=1)]
-        kept = [x == b"".join([self.a_bytes[i] for i in one.ids]) == b"".join([self.b_bytes[i] for i in two]) for x, one, (_, two) in zip(raw, a, b)]
-        if not any(kept):
-            return [None] * len(texts)
-        raw, a, b = (list(compress(values, kept)) for values in (raw, a, b))
-        flat = lambda values: np.fromiter(chain.from_iterable(values), np.int64)
-        a_ids, b_ids = flat(one.ids for one in a), flat(two for _, two in b)
-        n_a, n_b = np.array([len(one) for one in a]), np.array([len(two) for _, two in b])
-        sizes = np.array([len(x) for x in raw])
-        stops = np.cumsum(sizes)
-
-        data = np.frombuffer(b"".join(raw), np.uint8)
-        letters = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
-        first = np.repeat(np.searchsorted(letters, stops - sizes), n_a)
-        spans = flat(chain.from_iterable(one.offsets for one in a)).reshape(-1, 2) + first[:, None]
+    def align(self, pieces: list[str]) -> list[Aligned | None]:
+        """Alignment of each piece with a space before it; None where a tokenizer doesn't keep its bytes.
+
+        All pieces are encoded as one text. Where that text isn't kept, halves of it find the pieces at fault.
+        """
+        raw = [(" " + piece).encode() for piece in pieces]
+        text = " ".join(pieces)
+        a, b = self.a.encode(" " + text, add_special_tokens=False), self.b.encode(text, return_type="proto").pieces
+        b_ids, b_guess = [p.id for p in b], [p.end for p in b]
+        data = b"".join(raw)
+        if not data == b"".join([self.a_bytes[i] for i in a.ids]) == b"".join([self.b_bytes[i] for i in b_ids]):
+            half = len(pieces) // 2
+            return self.align(pieces[:half]) + self.align(pieces[half:]) if half else [None]
+        a_ids, b_ids = np.array(a.ids), np.array(b_ids)
+        stops = np.cumsum([len(x) for x in raw])
+
+        units = np.frombuffer(data, np.uint8)
+        letters = np.append(np.flatnonzero(units & 0xC0 != 0x80), len(units))
+        spans = np.fromiter(chain.from_iterable(a.offsets), np.int64, 2 * len(a_ids)).reshape(-1, 2)
         parts_letter = np.append(spans[:-1, 1] > spans[1:, 0], False)
         a_ends = np.where(parts_letter, np.cumsum(self.a_size[a_ids]), letters[spans[:, 1]])
-        b_guess = flat([p.end + 1 for p in pieces] for pieces, _ in b) + np.repeat(stops - sizes, n_b)
-        b_ends = np.where(self.spelt_out[b_ids], np.cumsum(self.b_size[b_ids]), b_guess)
+        b_ends = np.where(self.spelt_out[b_ids], np.cumsum(self.b_size[b_ids]), np.array(b_guess) + 1)
 
         ends, of_a, of_b, cuts = linked(a_ends, b_ends)
-        links = np.split(a_ids[of_a] << SHIFT | b_ids[of_b], np.searchsorted(ends, stops[:-1], side="right"))
-        n_groups = np.diff(np.searchsorted(cuts, stops, side="right"), prepend=0)
+        links = a_ids[of_a] << SHIFT | b_ids[of_b]
+        upto = np.stack([np.searchsorted(x, stops, side="right") for x in (a_ends, b_ends, cuts, ends)], axis=1)
         group = np.concatenate([np.searchsorted(cuts, a_ends) * 2, np.searchsorted(cuts, b_ends) * 2 + 1])
         order = np.argsort(group, kind="stable")
         ids, group = np.concatenate([a_ids, b_ids])[order].tolist(), group[order]
         marks = np.where(np.append(group[1:] == group[:-1], False), 0, 1 + group % 2).tolist()
         shown = [f"{i}{',|;'[mark]}" for i, mark in zip(ids, marks)]
-        at = np.cumsum(n_a + n_b).tolist()
-        groups = ["".join(shown[start:stop])[:-1] for start, stop in zip([0, *at], at)]
-        rows = zip(zip(n_a.tolist(), n_b.tolist(), n_groups.tolist(), map(len, links)), groups, links)
-        return [Aligned(*next(rows)) if keep else None for keep in kept]
+        token = [0, *(upto[:, 0] + upto[:, 1]).tolist()]
+        link = [0, *upto[:, 3].tolist()]
+        groups = ["".join(shown[start:stop])[:-1] for start, stop in zip(token, token[1:])]
+        sizes = np.diff(upto, axis=0, prepend=0).tolist()
+        return [Aligned(*row) for row in zip(sizes, groups, (links[start:stop] for start, stop in zip(link, link[1:])))]
+
+    def align_all(self, pieces: list[str]) -> Iterator[Aligned | None]:
+        """``align`` for any number of pieces. One with white space at an end would run into its neighbours and is encoded alone."""
+        held: list[str] = []
+        for piece in pieces:
+            if piece == piece.strip():
+                held.append(piece)
+            if held and (piece != held[-1] or len(held) == BATCH_PIECES):
+                yield from self.align(held)
+                held = []
+            if piece != piece.strip():
+                yield from self.align([piece])
+        if held:
+            yield from self.align(held)
+
+
+def packed(values: np.ndarray) -> bytes:
+    """32-bit numbers with their high bytes, which are mostly zero, side by side, so that they compress."""
+    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
 BLOCK_COLUMNS = "block long, {doc}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pieces binary, links binary, stops binary, pairs array<long>, times array<long>"
 
 
 def _align_blocks(byte_level: str, pieces: bytes, schema: pa.Schema):
-    """Rows of documents with the numbers of their pieces; the first row of a block also has the links of each piece."""
+    """Rows of documents with the sorted numbers of their pieces as differences; the first row of a block also has the links of each piece."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = Pair(byte_level, pieces)
@@ -135,13 +157,12 @@ def _align_blocks(byte_level: str, pieces: bytes, schema: pa.Schema):
             numbers: defaultdict[str, int] = defaultdict(count().__next__)
             of_text = [np.fromiter(map(numbers.__getitem__, pair.cut(text)), np.int32) if text else np.empty(0, np.int32) for text in texts]
             new = [piece for piece in numbers if piece not in known]
-            batches = (new[at : at + BATCH_PIECES] for at in range(0, len(new), BATCH_PIECES))
-            aligned = dict(zip(new, chain.from_iterable(map(pair.align, batches))))
+            aligned = dict(zip(new, pair.align_all(new)))
             found = [known[piece] if piece in known else aligned[piece] for piece in numbers]
             known.update(islice(aligned.items(), KNOWN_PIECES - len(known)))
             broken = np.array([f is None for f in found], bool)
             of_text = [p[:0] if broken[p].any() else p for p in of_text]
-            found = [f or Aligned((0, 0, 0, 0), "", np.empty(0, np.int64)) for f in found]
+            found = [f or Aligned([0, 0, 0, 0], "", np.empty(0, np.int64)) for f in found]
             sizes = np.array([f.sizes for f in found], np.int64).reshape(-1, len(COUNTS))
             groups = [f.groups for f in found]
             pairs, links = np.unique(np.concatenate([np.empty(0, np.int64), *(f.links for f in found)]), return_inverse=True)
@@ -150,8 +171,8 @@ def _align_blocks(byte_level: str, pieces: bytes, schema: pa.Schema):
             totals = np.array([sizes[p].sum(axis=0) for p in of_text]).reshape(-1, len(COUNTS))
             digests = [hashlib.sha256(";".join([groups[i] for i in p.tolist()]).encode()).hexdigest() if len(p) else "" for p in of_text]
             once = lambda value: [value] + [None] * (len(ids) - 1)
-            columns = [[first + number] * len(ids), ids, *totals.T, digests, [p.tobytes() for p in of_text]]
-            columns += [once(links.astype(np.int32).tobytes()), once(np.cumsum(sizes[:, 3]).tobytes()), once(pairs), once(times)]
+            columns = [[first + number] * len(ids), ids, *totals.T, digests, [packed(np.diff(np.sort(p), prepend=0)) for p in of_text]]
+            columns += [once(packed(links)), once(packed(np.cumsum(sizes[:, 3]))), once(pairs), once(times)]
             return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
         number, size = 0, 0
@@ -174,15 +195,15 @@ def _sum_counts(docs: pa.Table, counts: pa.Table) -> pa.Table:
     """Sums of the corpus-wide counts over the links of every document of a block."""
     head = next(row for row in docs.select(["links", "stops", "pairs"]).to_pylist() if row["pairs"] is not None)
     pairs = np.array(head["pairs"], np.int64)
-    links, stops = np.frombuffer(head["links"], np.int32), np.frombuffer(head["stops"], np.int64)
+    links, stops = unpacked(head["links"]), unpacked(head["stops"])
     at = np.searchsorted(pairs, counts["pair"].to_numpy())
     n, best = np.zeros(len(pairs), np.int64), np.zeros(len(pairs), np.int64)
     n[at], best[at] = counts["n"].to_numpy(), counts["best"].to_numpy().astype(np.int64)
     totals = []
     for value in (best, n):
         upto = np.append(0, np.cumsum(value[links]))
-        per_piece = np.diff(upto[np.append(0, stops)])
-        totals.append([int(per_piece[np.frombuffer(p.as_py(), np.int32)].sum()) for p in docs["pieces"]])
+        per_piece = np.diff(upto[np.append(0, stops).astype(np.int64)])
+        totals.append([int(per_piece[np.cumsum(unpacked(p.as_py()))].sum()) for p in docs["pieces"]])
     kept = docs.select(["doc_id", *COUNTS])
     return kept.append_column("n_best", pa.array(totals[0], pa.int64())).append_column("count_sum", pa.array(totals[1], pa.int64())).append_column("groups_sha256", docs["groups_sha256"])
 
