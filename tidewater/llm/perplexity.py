@@ -35,6 +35,7 @@ LENGTHS = (0, 100, 400, 1500)
 QUANTILE, SLACK = 0.995, 0.25
 HELD_OUT = 5
 PRIOR = 50
+BROADCAST_IDS = 4_000_000
 
 
 def grams(text: str) -> np.ndarray:
@@ -192,9 +193,11 @@ class QualityFilter:
 
     def __init__(self, docs: DataFrame, trusted: DataFrame) -> None:
         self.docs = docs.select("doc_id", "lang", "text")
-        known = trusted.select("doc_id").filter("doc_id is not null").distinct()
+        known = settle(trusted.select("doc_id").filter("doc_id is not null").distinct(), "trusted")
+        if known.count() <= BROADCAST_IDS:
+            known = F.broadcast(known)  # else texts move to their ids
         held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
-        self.model = fit(count_grams(self.docs.join(known.filter(~held_out), "doc_id", "left_semi")))
+        self.model = fit(count_grams(self.docs.filter(~held_out).join(known, "doc_id", "left_semi")))
         scored = self._scored(self.docs.join(known, "doc_id", "left_semi"), ["doc_id", "lang"])
         usual = settle(scored.filter("score is not null").select("lang", "length", "score", held_out.alias("held_out")), "perplexity")
         high = F.percentile_approx("score", QUANTILE, 10_000).alias("high")
