@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tidewater.functions.text import period_key
-from tidewater.operators.rollups import daily_rollup
+from tidewater.operators.rollups import PART_SCHEMA, daily_parts, rollup_of_parts
 from tidewater.session import cut_lineage
+from tidewater.sources.ledger import FileLedger, folder_value, list_files, read_if_exists
 
 
 def catalog_columns(spark: SparkSession, full_name: str) -> DataFrame:
@@ -18,6 +20,11 @@ def catalog_columns(spark: SparkSession, full_name: str) -> DataFrame:
     return spark.createDataFrame(rows, "column_name string, data_type string, is_partition boolean")
 
 
+def partition_folders(spark: SparkSession, full_name: str) -> list[str]:
+    """The folders a table's files lie in, wherever its partitions point."""
+    return sorted({unquote(path).rsplit("/", 1)[0] for path in spark.table(full_name).inputFiles()})
+
+
 def compact_table(
     spark: SparkSession,
     full_name: str,
@@ -26,43 +33,41 @@ def compact_table(
     fmt: str = "json",
     target_bytes: int = 128 * 1024 * 1024,
 ) -> int:
-    """Rewrite every partition of a table into files near ``target_bytes`` and swap the table to them.
-
-    Partition sizes come from the files' own sizes; each partition then gets
-    ``ceil(size / target)`` buckets and the whole table is rewritten by one job
-    (one task per output file). The table is pointed at the new folder and its
-    partitions re-discovered in one catalog change, so readers see the old or
-    the new layout, never a half-written one. The old files are left in place
-    for their owner to expire. Returns the number of files written.
+    """Rewrite the partitions that hold several small files into files near ``target_bytes``.
+
+    File sizes come from a listing; partitions with fewer than two files below half the target are
+    neither read nor changed. The others are written below ``new_root`` by one job, one task per
+    file, and then pointed at their new folders one by one, so readers see a partition's
+    old or new files, never a mixture. The old files are left in place for their owner to
+    expire. Returns the number of files written.
     """
+    folders = partition_folders(spark, full_name)
+    if not folders:
+        return 0
+    small = F.count_if(F.col("size") < target_bytes / 2)
+    listed = list_files(spark, folders).groupBy(folder_value(F.col("path"), partition_col).alias("part"))
+    plan = listed.agg(F.greatest(F.lit(1), F.ceil(F.sum("size") / target_bytes)).cast("int").alias("files"), small.alias("small"))
+    # the catalog is told about each partition by name, so their names are needed here
+    files = {row["part"]: row["files"] for row in plan.where("small > 1").collect()}
+    if not files:
+        return 0
     table = spark.table(full_name)
-    sizes = (
-        table.select(partition_col, F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("s"))
-        .distinct()
-        .groupBy(partition_col)
-        .agg(F.sum("s").alias("bytes"))
-        .select(partition_col, F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_bytes))).alias("files"))
-    )
-    columns = table.columns
-    sized = sizes.withColumnRenamed(partition_col, "__part")
-    planned = (
-        table.join(sized, table[partition_col].eqNullSafe(sized["__part"]))
-        .drop("__part")
-        .withColumn("__bucket", F.pmod(F.xxhash64(*[c for c in columns if c != partition_col]), F.col("files")))
-    )
-    total = int(sizes.agg(F.sum("files")).first()[0] or 0)
-    (
-        planned.repartition(max(total, 1), partition_col, "__bucket")
-        .drop("files", "__bucket")
-        .write.mode("errorifexists")
-        .partitionBy(partition_col)
-        .format(fmt)
-        .save(new_root)
-    )
-    spark.sql(f"ALTER TABLE {full_name} SET LOCATION '{new_root}'")
-    spark.sql(f"ALTER TABLE {full_name} RECOVER PARTITIONS")
+    sizes = F.broadcast(spark.createDataFrame(list(files.items()), "__part string, files int"))
+    wanted = table[partition_col].isin([v for v in files if v is not None])
+    if None in files:
+        wanted = wanted | table[partition_col].isNull()
+    bucket = F.pmod(F.xxhash64(*[c for c in table.columns if c != partition_col]), F.col("files"))
+    planned = table.where(wanted).join(sizes, table[partition_col].eqNullSafe(sizes["__part"])).withColumn("__bucket", bucket)
+    planned.repartition(sum(files.values()), partition_col, "__bucket").select(*table.columns).write.mode("errorifexists").partitionBy(
+        partition_col
+    ).format(fmt).save(new_root)
+    written = list_files(spark, new_root).select(folder_value(F.col("path"), partition_col).alias("part"), F.regexp_extract("path", "^(.*)/", 1).alias("folder"))
+    counted = written.groupBy("part", "folder").count().collect()
+    for row in counted:
+        value = "null" if row["part"] is None else "'" + row["part"].replace("\\", "\\\\").replace("'", "\\'") + "'"
+        spark.sql(f"ALTER TABLE {full_name} PARTITION (`{partition_col}` = {value}) SET LOCATION '{row['folder']}'")
     spark.sql(f"REFRESH TABLE {full_name}")
-    return total
+    return sum(row["count"] for row in counted)
 
 
 def _encode_day(fecha):
@@ -73,54 +78,46 @@ def _encode_day(fecha):
 class IncrementalDailyRollup:
     """Daily per-series rollup kept current as readings land, in any order and on any arrival date.
 
-    A ledger holds how many rows of each arrival date are merged. A merge looks for dates whose
-    count has changed, finds the local days their rows fall on and recomputes exactly those days
-    from the whole raw zone. Days are replaced, never added to, and the ledger is written last: a
-    merge that is repeated, or that broke off half way, ends with the same table.
+    Sums and counts are kept per arrival date. A merge lists the raw zone, reads only the arrival
+    folders with new or changed files, and adds up the kept sums of the local days they touch.
+    Days and arrival dates are replaced, never added to, and the files are recorded last: a merge
+    that is repeated, or that broke off half way, ends with the same table.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.table = f"{self.root}/days"
-        self.ledger = f"{self.root}/merged_arrivals"
-
-    def _merged(self) -> DataFrame:
-        """Rows merged per arrival date; empty before the first merge."""
-        schema = "processing_date string, rows long"
-        try:
-            return self.spark.read.schema(schema).parquet(self.ledger).groupBy("processing_date").agg(F.max("rows").alias("rows"))
-        except AnalysisException as err:
-            if err.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], schema)
-
-    def merge(self, raw: DataFrame) -> int:
-        """Bring the table up to date with ``raw``, the whole raw zone; returns how many arrival dates had new rows."""
-        landed = raw.groupBy("processing_date").agg(F.count(F.lit(1)).alias("rows"))
-        seen = self._merged().select(F.col("processing_date").alias("date"), F.col("rows").alias("before"))
-        grown = cut_lineage(
-            landed.join(seen, F.col("processing_date").eqNullSafe(F.col("date")), "left")
-            .where(F.col("before").isNull() | (F.col("rows") != F.col("before")))
-            .select("processing_date", "rows")
-        )
-        dates = grown.count()
-        if not dates:
-            return 0
-        keyed = raw.withColumn("day", _encode_day(period_key("timestamp_origen")))
-        new_dates = grown.select(F.col("processing_date").alias("date"))
-        touched = keyed.join(new_dates, F.col("processing_date").eqNullSafe(F.col("date")), "left_semi").select("day").distinct()
-        days = daily_rollup(keyed.join(touched, "day", "left_semi")).withColumn("day", _encode_day(F.col("fecha")))
-        (
-            days.repartition("day")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
-            .parquet(self.table)
-        )
-        grown.write.mode("append").parquet(self.ledger)
+        self.days = f"{root.rstrip('/')}/days"
+        self.parts = f"{root.rstrip('/')}/parts"
+        self.ledger = FileLedger(spark, f"{root.rstrip('/')}/merged_files")
+
+    def _replace(self, rows: DataFrame, path: str, key: str) -> None:
+        rows.repartition(key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path)
+
+    def merge(self, zone: str, schema: T.StructType, fmt: str = "json", before: str | None = None) -> list[str]:
+        """Bring the table up to date with the ``processing_date=<date>/`` folders of ``zone``; returns the dates read.
+
+        ``schema`` holds the record columns. With ``before``, later arrival dates are left for another merge.
+        """
+        arrival = folder_value(F.col("path"), "processing_date")
+        files = self.ledger.new_files(zone).where(arrival < before if before else F.lit(True))
+        new = files.groupBy(arrival.alias("date"), F.regexp_extract("path", "^(.*)/", 1).alias("folder")).count().collect()
+        if not new:
+            return []
+        dates = sorted({row["date"] for row in new})
+        record = T.StructType([*(f for f in schema.fields if f.name != "processing_date"), T.StructField("processing_date", T.StringType())])
+        landed = self.spark.read.schema(record).option("basePath", zone).format(fmt).load([row["folder"] for row in new])
+        fresh = cut_lineage(daily_parts(landed).withColumn("day", _encode_day(F.col("fecha"))))
+        kept = read_if_exists(self.spark, self.parts, f"day string, {PART_SCHEMA}, processing_date string")
+        replaced = F.col("processing_date").isin(dates)
+        touched = cut_lineage(fresh.select("day").union(kept.where(replaced).select("day")).distinct())
+        parts = kept.where(~replaced).join(touched, "day", "left_semi").unionByName(fresh)
+        gone = touched.select("day", F.lit(0).cast("bigint").alias("readings"))  # a day may have lost all its readings
+        days = rollup_of_parts(parts).withColumn("day", _encode_day(F.col("fecha"))).unionByName(gone, allowMissingColumns=True)
+        self._replace(days, self.days, "day")
+        self._replace(fresh, self.parts, "processing_date")
+        self.ledger.record(files, self.ledger.next_run())
         return dates
 
     def read(self) -> DataFrame:
         """The daily rollup: totals and mean share per (fecha, tipo)."""
-        return self.spark.read.parquet(self.table).select("fecha", "tipo", "valor_total", "porcentaje_promedio")
+        return self.spark.read.parquet(self.days).where("readings > 0").select("fecha", "tipo", "valor_total", "porcentaje_promedio")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import explode_tokens, period_key
@@ -36,6 +36,46 @@ def monthly_rollup(df: DataFrame) -> DataFrame:
     return period_rollup(df, "month")
 
 
+PART_SUMS = ("valor_sum", "valor_n", "porcentaje_sum", "porcentaje_n", "readings")
+PART_SCHEMA = "fecha string, tipo string, valor_sum double, valor_n bigint, porcentaje_sum double, porcentaje_n bigint, readings bigint"
+
+
+def daily_parts(df: DataFrame) -> DataFrame:
+    """Sums and counts per arrival date, local day and series; those of any dates add up to their daily rollup."""
+    day = df.select("processing_date", period_key("timestamp_origen").alias("fecha"), "tipo", "valor", "porcentaje")
+    return day.groupBy("processing_date", "fecha", "tipo").agg(
+        F.sum("valor").alias("valor_sum"),
+        F.count("valor").alias("valor_n"),
+        F.sum("porcentaje").alias("porcentaje_sum"),
+        F.count("porcentaje").alias("porcentaje_n"),
+        F.count(F.lit(1)).alias("readings"),
+    )
+
+
+def _totals():
+    return [F.col("valor_sum").alias("valor_total"), F.try_divide("porcentaje_sum", "porcentaje_n").alias("porcentaje_promedio"), "readings"]
+
+
+def rollup_of_parts(parts: DataFrame) -> DataFrame:
+    """The daily rollup of all readings behind ``parts``, with their number."""
+    return parts.groupBy("fecha", "tipo").agg(*[F.sum(c).alias(c) for c in PART_SUMS]).select("fecha", "tipo", *_totals())
+
+
+def rollup_history(parts: DataFrame) -> DataFrame:
+    """Every state of the daily rollup: one row per day, series and arrival date that changed them.
+
+    A state holds from its arrival date (``valid_from``) until the next one (``valid_to``, null for
+    the last). The rows that hold on a date are the rollup of all that had arrived by then. Only the
+    parts are put in order, at most one per arrival date and group.
+    """
+    order = Window.partitionBy("fecha", "tipo").orderBy("processing_date")
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    dated = [F.col("processing_date").alias("valid_from"), F.lead("processing_date").over(order).alias("valid_to")]
+    return parts.select("fecha", "tipo", *dated, *[F.sum(c).over(upto).alias(c) for c in PART_SUMS]).select(
+        "fecha", "tipo", "valid_from", "valid_to", *_totals()
+    )
+
+
 def game_stats(df: DataFrame, key: str) -> DataFrame:
     """Count, mean price, total and mean recommendations per key."""
     return df.groupBy(key).agg(

@@ -11,6 +11,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tidewater.sources.ledger import FileLedger
+
 
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -105,10 +107,10 @@ def widen_columns(spark: SparkSession, database: str, table: str, inferred: T.St
     return True
 
 
-def infer_record_schema(spark: SparkSession, path: str, fmt: str, partition_cols: Iterable[str]) -> T.StructType:
-    """Schema of the records under ``path``, without the folder-derived partition columns."""
+def infer_record_schema(spark: SparkSession, path: str, fmt: str, partition_cols: Iterable[str], files: list[str] | None = None) -> T.StructType:
+    """Schema of the records under ``path`` (of some of its ``files``, if given), without the folder-derived partition columns."""
     partition_cols = set(partition_cols)
-    inferred = spark.read.format(fmt).load(path).schema
+    inferred = spark.read.format(fmt).option("basePath", path).load(files or path).schema
     return T.StructType([f for f in inferred.fields if f.name not in partition_cols])
 
 
@@ -120,26 +122,34 @@ def discover_table(
     partition_cols: Iterable[str] = (),
     fmt: str = "json",
     known_schema: T.StructType | None = None,
+    ledger: FileLedger | None = None,
 ) -> str:
     """Infer the record schema under ``path`` and register or refresh the table.
 
     On the first call the table is created with string partition columns. Later
     calls add newly seen record fields as columns, widen columns whose values outgrew
     their type, and discover new partitions.
-    ``known_schema`` lets a caller register before any file has landed.
+    ``known_schema`` lets a caller register before any file has landed. With a ``ledger``,
+    only files that no earlier call has seen are opened.
     """
     partition_cols = list(partition_cols)
     full = f"{_quote(database)}.{_quote(table)}"
-    inferred = known_schema if known_schema is not None else infer_record_schema(spark, path, fmt, partition_cols)
-    if not spark.catalog.tableExists(table, database):
-        register_table(spark, database, table, path, fmt, inferred, partition_cols)
+    exists = spark.catalog.tableExists(full)
+    inferred = None
+    new = ledger.new_files(path) if ledger else None
+    files = [row["path"] for row in new.select("path").collect()] if ledger else None
+    if (exists or known_schema is None) and files != []:
+        inferred = infer_record_schema(spark, path, fmt, partition_cols, files)
+    if not exists:
+        register_table(spark, database, table, path, fmt, known_schema or inferred or T.StructType(), partition_cols)
     else:
-        if known_schema is not None:
-            inferred = infer_record_schema(spark, path, fmt, partition_cols)
-        add_new_columns(spark, full, inferred)
-        if known_schema is None:
-            widen_columns(spark, database, table, inferred, partition_cols)
+        if inferred:
+            add_new_columns(spark, full, inferred)
+            if known_schema is None:
+                widen_columns(spark, database, table, inferred, partition_cols)
         refresh_partitions(spark, full, partition_cols)
+    if ledger and inferred:
+        ledger.record(new, ledger.next_run())
     return full
 
 
