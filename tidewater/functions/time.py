@@ -30,7 +30,7 @@ def well_formed_time(c: Column | str) -> Column:
 def event_instant(c: Column | str) -> Column:
     """The instant a well-formed source time denotes (local time minus offset); null otherwise."""
     c = _col(c)
-    return F.when(well_formed_time(c), F.try_to_timestamp(c, F.lit(SOURCE_TIME_PATTERN)))
+    return F.when(c.rlike(WELL_FORMED_TIME), F.try_to_timestamp(c, F.lit(SOURCE_TIME_PATTERN)))
 
 
 def epoch_seconds(c: Column | str) -> Column:

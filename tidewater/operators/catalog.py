@@ -85,15 +85,28 @@ def game_messages(typed: DataFrame) -> DataFrame:
     )
 
 
+TOP_RECORDS = 100_000
+
+
 def first_records(df: DataFrame, n: int | None, order_cols: list[str]) -> DataFrame:
     """The first ``n`` records in file order (all when ``n`` is None).
 
-    Sort plus limit plans as a top-n: each task keeps its own first ``n`` and one
-    merge picks the global first ``n``, so memory is bounded by ``n``.
+    A small ``n`` is a top-n: each task keeps its own first ``n`` and one merge picks from them. For a
+    larger one the records are sorted across tasks, each task's records are counted, and the
+    counts tell where to cut, so no task holds more than its share.
     """
     if n is None:
         return df
-    return df.orderBy(*order_cols).limit(n)
+    if n <= TOP_RECORDS:
+        return df.orderBy(*order_cols).limit(n)
+    placed = cut_lineage(df.orderBy(*order_cols).withColumn("__place", F.monotonically_increasing_id()))
+    task = F.shiftright("__place", 33)
+    start = 0
+    for row in placed.groupBy(task.alias("task")).count().orderBy("task").collect():
+        if start + row["count"] >= n:
+            return placed.where(F.col("__place") < (row["task"] << 33) + n - start).drop("__place")
+        start += row["count"]
+    return placed.drop("__place")
 
 
 def typed_snapshot(rows: DataFrame) -> DataFrame:
@@ -398,3 +411,18 @@ def current_labels() -> dict[str, F.Column]:
         "price_category": price_category(F.coalesce(F.col("price"), F.lit(0.0))),
         "popularity": popularity(F.coalesce(F.col("recommendations"), F.lit(0))),
     }
+
+
+def trending(games: DataFrame, k: int = 10) -> DataFrame:
+    """Per month of landing, the ``k`` games whose recommendations grew most since an earlier month.
+
+    A month counts a game's largest landed figure, against its largest of all earlier months. Games
+    without an earlier month or without growth don't rank; ties go to the smaller appid.
+    """
+    landed = games.where("appid is not null and recommendations is not null")
+    month = F.substring("processing_timestamp", 1, 7).alias("month")
+    monthly = landed.groupBy("appid", month).agg(F.max("recommendations").alias("recommendations"), F.max("name").alias("name"))
+    earlier = Window.partitionBy("appid").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    gained = monthly.withColumn("gain", F.col("recommendations") - F.max("recommendations").over(earlier)).where("gain > 0")
+    ranked = top_k_per_group(gained, ["month"], [F.desc("gain"), F.asc("appid")], k, salt_col=F.col("appid"))
+    return ranked.select("month", "rank", "appid", "name", "recommendations", "gain")

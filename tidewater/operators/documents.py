@@ -6,7 +6,7 @@ A document holds ``included``, an array of series, each with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -129,3 +129,17 @@ def merge_fetches(landed: DataFrame, fetched: DataFrame) -> DataFrame:
     merged = both.groupBy(*keys).agg(F.max("version").alias("now"), held.alias("before"))
     change = F.when(F.col("before").isNull(), "inserted").when(F.col("before").eqNullSafe(F.col("now")), "kept").otherwise("replaced")
     return merged.select(*keys, "now.valor", "now.porcentaje", "now.doc_id", "now.fetched_at", change.alias("change"))
+
+
+def withdraw_documents(readings: DataFrame, withdrawn: Column) -> DataFrame:
+    """The current reading per (area, series, time) once the documents of ``withdrawn`` don't count.
+
+    Versions rank as in ``merge_fetches``. ``change`` is ``kept`` where the current reading stays,
+    ``restored`` where a withdrawn one hid it, and ``removed`` (with null values) where no version is left.
+    """
+    version = F.struct("fetched_at", "doc_id", "valor", "porcentaje")
+    left = readings.groupBy("area_id", "tipo", "timestamp_origen").agg(
+        F.max(version).alias("before"), F.max(F.when(~F.coalesce(withdrawn, F.lit(False)), version)).alias("now")
+    )
+    change = F.when(F.col("now").isNull(), "removed").when(F.col("now").eqNullSafe(F.col("before")), "kept").otherwise("restored")
+    return left.select("area_id", "tipo", "timestamp_origen", "now.valor", "now.porcentaje", "now.doc_id", "now.fetched_at", change.alias("change"))

@@ -18,6 +18,7 @@ from tidewater.functions.time import (
     valid_date_prefix,
     well_formed_time,
 )
+from tidewater.functions.unicode import series_name
 from tidewater.operators.topk import top_k_per_group
 
 DEMAND_SERIES = ("Real", "Prevista", "Programada")
@@ -305,3 +306,32 @@ def reading_reason() -> Column:
         .when(pct.isNotNull() & ((pct < 0) | (pct > 1)), F.lit("bad_porcentaje"))
         .otherwise(F.lit("valid"))
     )
+
+
+FORECASTS = ("prevista", "programada")
+DEMAND = "real"
+
+
+def hourly_balance(readings: DataFrame) -> DataFrame:
+    """Energy demanded and generated per area and UTC hour in MWh, and what the area had to import.
+
+    Titles count as one series whatever their case, outer space and Unicode form. Repeated values of a
+    series at an instant count once, several are averaged; an hour's energy is the mean power of its
+    instants. Forecasts, readings without a proper time and values that are not finite are left out;
+    an energy nobody reported is null.
+    """
+    titles = readings.select("tipo").where("tipo is not null").distinct().select(F.col("tipo").alias("title"), series_name("tipo").alias("serie"))
+    named = titles.where(~F.col("serie").isin("", *FORECASTS))
+    finite = F.col("valor").isNotNull() & ~F.isnan("valor") & (F.abs("valor") < float("inf"))
+    timed = readings.where(finite).select("area_id", "tipo", "valor", event_instant("timestamp_origen").alias("instant")).where("instant is not null")
+    values = timed.join(named, F.col("tipo") == F.col("title")).select("area_id", "serie", "instant", "valor").distinct()
+    power = values.groupBy("area_id", "serie", "instant").agg(F.avg("valor").alias("mw"))
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("instant") / 3600) * 3600)
+    energy = power.groupBy("area_id", "serie", hour.alias("hour")).agg(F.avg("mw").alias("mwh"))
+    demand = F.col("serie") == DEMAND
+    balance = energy.groupBy("area_id", "hour").agg(
+        F.max(F.when(demand, F.col("mwh"))).alias("demand_mwh"),
+        F.sum(F.when(~demand, F.col("mwh"))).alias("generation_mwh"),
+        F.count_if(~demand).alias("series"),
+    )
+    return balance.withColumn("net_import_mwh", F.col("demand_mwh") - F.col("generation_mwh"))

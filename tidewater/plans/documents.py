@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -120,3 +120,21 @@ def energy_refetch_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = lake.path("readings")
     docs_ops.merge_fetches(landed.where(keyed), fetched.where(keyed)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+def energy_document_withdrawal(spark: SparkSession, tables_dir: str, withdrawn: Column | None = None) -> DataFrame:
+    """The landed readings without faulty documents: each falls back to its latest remaining fetch.
+
+    ``withdrawn`` tells the documents by their columns, by default every seventh id. The corrected table
+    is written; the withdrawn readings are kept beside it, so that they can be restored, and so are
+    readings without a series or time. Returns every reading with what the withdrawal did to it.
+    """
+    lake = Lake.open(spark, tables_dir, "energy_document_withdrawal")
+    withdrawn = F.col("doc_id") % 7 == 0 if withdrawn is None else withdrawn
+    readings = lake.source("fetched_readings")
+    keyed = F.col("tipo").isNotNull() & F.col("timestamp_origen").isNotNull()
+    readings.where(~keyed).write.mode("overwrite").parquet(lake.path("quarantine", "readings"))
+    readings.where(withdrawn).write.mode("overwrite").parquet(lake.path("withdrawn"))
+    changes = cut_lineage(docs_ops.withdraw_documents(readings.where(keyed), withdrawn))
+    changes.where("change != 'removed'").drop("change").write.mode("overwrite").parquet(lake.path("readings"))
+    return changes

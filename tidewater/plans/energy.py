@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from tidewater.operators import curation
 from tidewater.operators import readings as readings_ops
 
-from tidewater.operators.rollups import daily_rollup, monthly_rollup, order_by_keys
+from tidewater.operators.rollups import daily_parts, daily_rollup, monthly_rollup, order_by_keys, rollup_history
 from tidewater.plans.lake import Lake
 from tidewater.sinks.writers import write_processed
 from tidewater.sources.files import load_table
@@ -185,3 +185,16 @@ def energy_curated_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def energy_series_gap_fill(spark: SparkSession, tables_dir: str, max_minutes: int = 60) -> DataFrame:
     """Every area's series on a five-minute grid, gaps of up to an hour filled and marked."""
     return curation.fill_gaps(_readings(spark, tables_dir), max_minutes)
+
+
+def energy_hourly_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Demand against generation per area and UTC hour, and the energy each area had to import."""
+    return readings_ops.hourly_balance(_readings(spark, tables_dir))
+
+
+def energy_rollup_history(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Every state of the daily rollup as readings arrived, written as Parquet to ``out``; a rerun replaces it."""
+    out = out or Lake.open(spark, tables_dir, "energy_rollup_history").path("processed", "rollup_history")
+    history = rollup_history(daily_parts(_readings(spark, tables_dir)))
+    history.write.mode("overwrite").parquet(out)
+    return spark.read.schema(history.schema).parquet(out)

@@ -229,3 +229,8 @@ def relabel_games(spark: SparkSession, path: str, schema: T.StructType) -> None:
     rewritten.hint("rebalance", "release_year").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "release_year"
     ).parquet(path)
+
+
+def games_trending(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten games of each month whose recommendations grew most since they last landed."""
+    return catalog.trending(load_table(spark, tables_dir, "raw_games"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,32 +51,57 @@ def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> Da
     )
 
 
-def read_csv_records(spark: SparkSession, path: str, columns: Sequence[str], folders: Sequence[str] = ()) -> DataFrame:
+def csv_record_text(spark: SparkSession, path: str | list[str], folders: Sequence[str] = (), base: str | None = None) -> DataFrame:
+    """(*folders, file, record, text) for the non-empty records of CSV files, numbered from 1 in file order.
+
+    Large files are read in blocks by many tasks. Whether a block starts inside a quoted field follows
+    from the number of quotes before it, so each block counts its quotes, and the sums over the
+    blocks before tell where its records start. Quotes stand only around fields and, doubled, in them.
+    """
+    schema = ", ".join(f"`{c}` string" for c in ("value", *folders))
+    reader = spark.read.schema(schema).option("lineSep", "\n")
+    lines = (reader.option("basePath", base) if base else reader).text(path)
+    block = ["file", "block"]
+    quotes = F.char_length("value") - F.char_length(F.replace("value", F.lit('"'), F.lit("")))
+    placed = lines.select(
+        *folders, "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"), quotes.alias("quotes"),
+    )
+    in_block = Window.partitionBy(*block).orderBy("place")
+    before = F.coalesce(F.sum("quotes").over(in_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = placed.withColumn("odd", before % 2)
+    # lines that start a record if the block starts outside quotes, and if it starts inside
+    upto = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = placed.withColumn("outside", F.count_if(F.col("odd") == 0).over(upto)).withColumn("inside", F.count_if(F.col("odd") == 1).over(upto))
+    sums = placed.groupBy(*block).agg(F.sum("quotes").alias("quotes"), F.max("outside").alias("outside"), F.max("inside").alias("inside"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    opened = sums.withColumn("open", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2)
+    starts = F.when(F.col("open") == 0, F.col("outside")).otherwise(F.col("inside"))
+    blocks = opened.withColumn("starts", starts).select(*block, "open", F.coalesce(F.sum("starts").over(earlier), F.lit(0)).alias("first"))
+    record = F.col("first") + F.when(F.col("open") == 0, F.col("outside")).otherwise(F.col("inside"))
+    numbered = placed.join(blocks, block).select(*folders, "file", record.alias("record"), F.struct("block", "place", "value").alias("line"))
+    joined = F.array_join(F.transform(F.array_sort(F.collect_list("line")), lambda line: line["value"]), "\n")
+    records = numbered.groupBy(*folders, "file", "record").agg(F.regexp_replace(joined, "\\r\\z", "").alias("text"))
+    return records.where("text != ''")
+
+
+def read_csv_records(
+    spark: SparkSession, path: str | list[str], columns: Sequence[str], folders: Sequence[str] = (), base: str | None = None
+) -> DataFrame:
     """Records of headed UTF-8 CSV files as text, each column found by its name in the file's own header.
 
     Files may order their columns differently or hold more of them. A field the record lacks is null and an
-    empty one ``''``; the plain CSV reader makes both null. ``folders`` names ``<name>=<value>/`` levels of
-    ``path`` to return as text. Each file is one task, since quoted fields may span lines.
+    empty one ``''``; the plain CSV reader makes both null. ``folders`` names ``<name>=<value>/`` levels below
+    ``path`` (or below ``base``, when ``path`` lists files) to return as text. Large files are split across tasks.
     """
-    schema = ", ".join(f"`{c}` string" for c in ("first", "record", *folders))
-    # With one declared column, the reader hands over the text of every record that has more.
-    reader = spark.read.schema(schema).option("columnNameOfCorruptRecord", "record").option("mode", "PERMISSIVE")
-    reader = reader.option("multiLine", "true").option("lineSep", "\n").option("quote", '"').option("escape", '"')
     field = r'''("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'''
-    cells = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(field), F.lit(1))
+    cells = F.regexp_extract_all(F.concat("text", F.lit(",")), F.lit(field), F.lit(1))
     plain = F.transform(
         cells, lambda c: F.when(c.startswith('"'), F.replace(F.substring(c, F.lit(2), F.char_length(c) - 2), F.lit('""'), F.lit('"'))).otherwise(c)
     )
-    parsed = cut_lineage(
-        reader.csv(path).select(
-            *folders,
-            F.col("_metadata.file_path").alias("__file"),
-            F.monotonically_increasing_id().alias("__place"),
-            F.when(F.col("record").isNull(), F.array(F.coalesce("first", F.lit("")))).otherwise(plain).alias("__cells"),
-        )
-    )
-    headers = parsed.groupBy("__file").agg(F.min("__place").alias("__top"), F.min_by("__cells", "__place").alias("__names"))
-    records = parsed.join(headers, "__file").where(F.col("__place") > F.col("__top"))
+    parsed = cut_lineage(csv_record_text(spark, path, folders, base).select(*folders, "file", "record", plain.alias("__cells")))
+    headers = parsed.groupBy("file").agg(F.min("record").alias("__top"), F.min_by("__cells", "record").alias("__names"))
+    records = parsed.join(headers, "file").where(F.col("record") > F.col("__top"))
     by_name = lambda c: F.get("__cells", F.array_position("__names", F.lit(c)).cast("int") - 1)
     return records.select(*folders, *[by_name(c).alias(c) for c in columns])
 
