@@ -136,3 +136,47 @@ UNION ALL SELECT 'games_by_year', count(*), (SELECT count(*) FROM (SELECT DISTIN
 UNION ALL SELECT 'games_by_genre', count(*), (SELECT count(*) FROM (SELECT DISTINCT unnest(string_split(genres, ';')) FROM raw_games)),
        CAST(sum(len(string_split(genres, ';'))) AS DOUBLE) FROM raw_games
 """
+
+# Current reading per key without the documents whose id 7 divides, and what their withdrawal did to it.
+DOCUMENT_WITHDRAWAL_SQL = """
+WITH keyed AS (
+  SELECT * FROM fetched_readings WHERE tipo IS NOT NULL AND timestamp_origen IS NOT NULL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY area_id, tipo, timestamp_origen
+    ORDER BY fetched_at DESC, doc_id DESC, valor DESC NULLS LAST, porcentaje DESC NULLS LAST) AS place FROM keyed
+), remaining AS (
+  SELECT *, row_number() OVER (PARTITION BY area_id, tipo, timestamp_origen ORDER BY place) AS nth FROM ranked WHERE doc_id % 7 != 0
+)
+SELECT k.area_id, k.tipo, k.timestamp_origen, r.valor, r.porcentaje, r.doc_id, r.fetched_at,
+       CASE WHEN r.doc_id IS NULL THEN 'removed' WHEN r.place = 1 THEN 'kept' ELSE 'restored' END AS change
+FROM (SELECT * FROM ranked WHERE place = 1) k
+LEFT JOIN (SELECT * FROM remaining WHERE nth = 1) r USING (area_id, tipo, timestamp_origen)
+"""
+
+# Daily rollup after each arrival date that changed a group.
+ROLLUP_HISTORY_SQL = """
+WITH r AS (SELECT substring(timestamp_origen, 1, 10) AS fecha, tipo, processing_date, valor, porcentaje FROM demand_readings),
+p AS (
+  SELECT fecha, tipo, processing_date, sum(valor) AS v, sum(porcentaje) AS p, count(porcentaje) AS pn, count(*) AS n
+  FROM r GROUP BY 1, 2, 3
+)
+SELECT fecha, tipo, processing_date AS valid_from, lead(processing_date) OVER w AS valid_to, sum(v) OVER w AS valor_total,
+       sum(p) OVER w / nullif(sum(pn) OVER w, 0) AS porcentaje_promedio, CAST(sum(n) OVER w AS BIGINT) AS readings
+FROM p WINDOW w AS (PARTITION BY fecha, tipo ORDER BY processing_date)
+"""
+
+# Energy demanded and generated per area and UTC hour.
+HOURLY_BALANCE_SQL = f"""
+WITH {_TIMED}, named AS (
+  SELECT DISTINCT area_id, ms, valor, lower(regexp_replace(nfc_normalize(tipo), '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')) AS serie
+  FROM timed WHERE ms IS NOT NULL AND isfinite(valor)
+), power AS (
+  SELECT area_id, serie, ms, avg(valor) AS mw FROM named WHERE serie NOT IN ('', 'prevista', 'programada') GROUP BY ALL
+), energy AS (
+  SELECT area_id, serie, to_timestamp(ms // 3600000 * 3600) AS hour, avg(mw) AS mwh FROM power GROUP BY ALL
+)
+SELECT area_id, hour, max(mwh) FILTER (serie = 'real') AS demand_mwh, sum(mwh) FILTER (serie != 'real') AS generation_mwh,
+       count(*) FILTER (serie != 'real') AS series,
+       max(mwh) FILTER (serie = 'real') - sum(mwh) FILTER (serie != 'real') AS net_import_mwh
+FROM energy GROUP BY 1, 2
+"""

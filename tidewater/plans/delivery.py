@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.text import routing_key
 from tidewater.operators import envelopes as env
+from tidewater.operators.guard import RecordTransform, guard_transform
+from tidewater.plans.lake import Lake
 from tidewater.sources.files import load_table
 
 
@@ -102,3 +104,15 @@ def custom_record_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
     energy = env.transform_records(load_table(spark, tables_dir, "energy_envelopes"), normalise_series_record)
     games = env.transform_records(load_table(spark, tables_dir, "game_envelopes"), route_by_first_genre)
     return energy.withColumn("stream", F.lit("energy")).unionByName(games.withColumn("stream", F.lit("games")))
+
+
+def guarded_transform(spark: SparkSession, tables_dir: str, transform: RecordTransform) -> DataFrame:
+    """Apply a user's transform to the energy stream's records and pass on only what came back as often as it was sent.
+
+    The original records of all other ids are quarantined by error type. Returns the counts per record id.
+    """
+    lake = Lake.open(spark, tables_dir, "guarded_transform")
+    guarded = guard_transform(load_table(spark, tables_dir, "energy_envelopes"), transform)
+    guarded.accepted.write.mode("overwrite").parquet(lake.path("transformed"))
+    guarded.failed.write.mode("overwrite").partitionBy("error_type").parquet(lake.path("quarantine"))
+    return guarded.counts

@@ -187,3 +187,18 @@ SELECT {_price_label("coalesce(prev_version, 0.0)")} AS from_category,
        count(*) AS changes
 FROM v WHERE vn > 1 GROUP BY 1, 2
 """
+
+# Ten games per month of landing whose recommendations grew most since an earlier month.
+TRENDING_SQL = """
+WITH m AS (
+  SELECT substring(processing_timestamp, 1, 7) AS month, appid, max(name) AS name, max(recommendations) AS recommendations
+  FROM raw_games WHERE appid IS NOT NULL AND recommendations IS NOT NULL GROUP BY 1, 2
+), g AS (
+  SELECT *, recommendations - max(recommendations) OVER (PARTITION BY appid ORDER BY month
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS gain FROM m
+), r AS (
+  SELECT month, CAST(row_number() OVER (PARTITION BY month ORDER BY gain DESC, appid) AS INTEGER) AS rank, appid, name, recommendations, gain
+  FROM g WHERE gain > 0
+)
+SELECT * FROM r WHERE rank <= 10
+"""

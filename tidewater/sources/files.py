@@ -16,7 +16,7 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_json_document(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_json_document(spark: SparkSession, path: str | list[str], schema: T.StructType, base: str | None = None) -> DataFrame:
     """Whole-file JSON documents (one object per file) read with an explicit nested schema.
 
     A file that does not parse keeps its text in ``malformed``, null for all others, so
@@ -26,6 +26,8 @@ def read_json_document(spark: SparkSession, path: str, schema: T.StructType) ->
     """
     kept = T.StructType([*schema.fields, T.StructField("malformed", T.StringType())])
     reader = spark.read.schema(kept).option("multiLine", "true").option("mode", "PERMISSIVE")
+    if base:  # ``path`` lists files below it, whose folders name columns
+        reader = reader.option("basePath", base)
     return reader.option("columnNameOfCorruptRecord", "malformed").json(path)
 
 
