@@ -35,7 +35,7 @@ BATCH_PIECES = 1 << 14
 KNOWN_PIECES = 1 << 17
 SHIFT = 32
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
-SINGLE_SPACE = r" (?<!\s )(?!\s)"
+SINGLE_SPACE = r" (?<=\S )(?=\S)"
 
 
 class Aligned(NamedTuple):
