@@ -62,3 +62,14 @@ def test_relabelling_leaves_fitting_years_alone(spark, tmp_path):
     games.relabel_games(spark, path, zone.schema)
     assert sorted(os.listdir(f"{path}/release_year=2020")) == untouched
     assert_same_rows(spark.read.schema(zone.schema).parquet(path).select(*zone.columns).collect(), [rows[0], ("2", None, None, "Free", "New", "2021"), rows[2]])
+
+
+def test_relabelling_reaches_games_without_a_year(spark, tmp_path):
+    from tidewater.plans.games import relabel_games
+
+    columns = "appid string, price double, recommendations long, price_category string, popularity string, release_year string"
+    games = spark.createDataFrame([("1", 0.0, 0, "Deluxe", "High", None), ("2", 0.0, 0, "Deluxe", "High", "2020")], columns)
+    games.write.partitionBy("release_year").parquet(str(tmp_path / "games"))
+    relabel_games(spark, str(tmp_path / "games"), games.schema)
+    got = spark.read.schema(games.schema).parquet(str(tmp_path / "games")).select("appid", "price_category", "release_year").collect()
+    assert sorted(map(tuple, got)) == [("1", "Free", None), ("2", "Free", "2020")]

@@ -224,8 +224,9 @@ def relabel_games(spark: SparkSession, path: str, schema: T.StructType) -> None:
     fresh = F.lit(True)
     for name, label in labels.items():
         fresh = fresh & F.col(name).eqNullSafe(label)
-    stale_years = games.where(~fresh).select("release_year").distinct()
-    rewritten = cut_lineage(games.join(stale_years, "release_year", "left_semi").withColumns(labels))
+    stale_years = games.where(~fresh).select(F.col("release_year").alias("year")).distinct()
+    stale = F.col("release_year").eqNullSafe(F.col("year"))
+    rewritten = cut_lineage(games.join(stale_years, stale, "left_semi").withColumns(labels))
     rewritten.hint("rebalance", "release_year").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "release_year"
     ).parquet(path)
