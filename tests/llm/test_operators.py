@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -159,6 +160,39 @@ def test_random_keys_in_paths(spark):
     assert [r.doc_id for r in clean if keys[r.doc_id] in r.text] == []
 
 
+def test_many_secrets_in_one_text(spark):
+    # Credentials made up for the test.
+    digests = [hashlib.sha256(str(n).encode()).hexdigest() for n in range(20_000)]
+    rows = [(size, "\n".join(f"é {d} x" for d in digests[:size])) for size in (255, 256, 257, 2_000, 20_000)]
+    seconds = {}
+    for size, text in rows:
+        table = spark.createDataFrame([(size, text)], "doc_id long, text string")
+        started = time.monotonic()
+        (row,) = secret_scan.redact(table).collect()
+        seconds[size] = time.monotonic() - started
+        assert row.text == "\n".join(["é [SECRET] x"] * size)
+    assert seconds[20_000] < 10 * seconds[2_000]
+
+
+def test_callers_columns_survive(spark):
+    # Prose and a credential made up for the test; every name is one that a step uses itself.
+    names = "length score n high bar kept block rows order gram share rest __block __lang __length c0 c1 secrets runs assign access hex __tokens".split()
+    names += "topic weight copies copy probability sampled tokens wanted value col count unnamed id hash component_id fingerprint row again __row __again".split()
+    rng = random.Random(3)
+    texts = [prose(rng, 40) for _ in range(30)]
+    texts[4] += " password=" + "k3" * 9
+    rows = [(n, t, "en", "s", *(f"{name}{n}" for name in names)) for n, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, " + ", ".join(f"`{n}` string" for n in names))
+    kept = QualityFilter(docs, docs.select("doc_id")).keep(docs)
+    assert kept.columns == docs.columns and kept.count() == len(rows)
+    same(kept.collect(), rows)
+    same(simhash.one_of_each(docs).collect(), rows)
+    clean = [(*r[:1], r[1].replace("password=" + "k3" * 9, "[SECRET]"), *r[2:]) for r in rows]
+    same(secret_scan.redact(docs).collect(), clean)
+    drawn = mixing.draw(docs, F.lit("t"), F.char_length("text"))
+    assert drawn.columns == docs.columns and set(map(tuple, drawn.collect())) == set(rows)
+
+
 def test_bpe_equals_library(docs, texts):
     folder = os.environ["TOKENIZER_DIR"]
     library = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))

@@ -33,6 +33,15 @@ def settle(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with its columns renamed c0, c1, ..., and the new name of each.
+
+    Steps that add columns of their own work on such a table, so no column of the caller's clashes with them.
+    """
+    names = [f"c{n}" for n in range(len(docs.columns))]
+    return docs.toDF(*names), dict(zip(docs.columns, names))
+
+
 def deal_cells(rows: DataFrame, keys: list[str], member: str, block: int) -> DataFrame:
     """Partition and sort ``rows`` by cell: ``keys`` plus the block pair (``lo``, ``hi``), with the row's own block in ``own``.
 

@@ -13,12 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.links import settle
+from tidewater.llm.links import numbered, settle
 
 MARGINS = ("source", "lang", "topic")
 SWEEPS_PER_ROUND = 4
 TOLERANCE = 1e-4
 MAX_ROUNDS = 25
+ADDED = ("topic", "weight", "probability", "sampled", "copies")
 
 
 def text_form(text: Column) -> Column:
@@ -34,13 +35,14 @@ def tempered_cells(docs: DataFrame, tokens: Column, power: float) -> DataFrame:
 
     A power of 1 keeps the natural mix, 0 makes all values of a margin equal.
     """
-    cells = docs.groupBy(*MARGINS).agg(F.sum(tokens).cast("double").alias("tokens")).filter("tokens > 0")
-    everything = Window.partitionBy(F.lit(0))
+    cells = settle(docs.groupBy(*MARGINS).agg(F.sum(tokens).cast("double").alias("tokens")).filter("tokens > 0"), "cells")
+    targets = cells
     for name in MARGINS:
-        sums = cells.groupBy(name).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("size"))
-        share = sums.withColumn("target_" + name, F.col("size") / F.sum("size").over(everything)).drop("size")
-        cells = cells.join(share.withColumnRenamed(name, "__m"), F.col(name).eqNullSafe(F.col("__m"))).drop("__m")
-    return cells
+        sums = cells.groupBy(F.col(name).alias("value")).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("size"))
+        total = sums.agg(F.sum("size")).first()[0] or 1.0
+        share = sums.select("value", (F.col("size") / total).alias("target_" + name))
+        targets = targets.join(share, F.col(name).eqNullSafe(F.col("value"))).drop("value")
+    return targets
 
 
 def rake(cells: DataFrame, tolerance: float = TOLERANCE, max_rounds: int = MAX_ROUNDS) -> DataFrame:
@@ -51,7 +53,8 @@ def rake(cells: DataFrame, tolerance: float = TOLERANCE, max_rounds: int = MAX_R
     such point; fitting then ends when a round changes no margin any more, and the last
     margin fitted is met exactly.
     """
-    fitted = settle(cells.withColumn("weight", F.col("tokens") / F.sum("tokens").over(Window.partitionBy(F.lit(0)))), "cells")
+    tokens = cells.agg(F.sum("tokens")).first()[0] or 1.0
+    fitted = settle(cells.withColumn("weight", F.col("tokens") / tokens), "cells")
     before = None
     for _ in range(max_rounds):
         for _ in range(SWEEPS_PER_ROUND):
@@ -69,6 +72,29 @@ def rake(cells: DataFrame, tolerance: float = TOLERANCE, max_rounds: int = MAX_R
     return fitted
 
 
+def _rated(docs: DataFrame, topic: Column, tokens: Column, power: float, seed: int, budget: float | None) -> DataFrame:
+    """``docs`` under numbered names plus the columns ADDED."""
+    plain, name = numbered(docs)
+    marked = docs.select("*", F.col("source"), F.col("lang"), topic, tokens).toDF(*plain.columns, *MARGINS, "tokens")
+    cells = rake(tempered_cells(marked, F.col("tokens"), power))
+    budget = budget or cells.agg(F.sum("tokens")).first()[0] or 0.0
+    wanted = (F.col("weight") / F.col("tokens") * F.lit(float(budget))).alias("wanted")
+    rates = cells.select(*[F.col(m).alias("cell_" + m) for m in MARGINS], "weight", wanted)
+    same = [F.col(m).eqNullSafe(F.col("cell_" + m)) for m in MARGINS]
+    rated = marked.join(rates, same[0] & same[1] & same[2], "left")
+    drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), name["doc_id"], name["text"]), 11) / F.lit(float(2**53))
+    wanted = F.coalesce(F.when(F.col("tokens") > 0, F.col("wanted")), F.lit(0.0))
+    copies = F.greatest(F.ceil(wanted - drawn), F.lit(0)).cast("int")
+    return rated.select(
+        *plain.columns,
+        "topic",
+        F.coalesce("weight", F.lit(0.0)).alias("weight"),
+        F.least(wanted, F.lit(1.0)).alias("probability"),
+        (copies > 0).alias("sampled"),
+        copies.alias("copies"),
+    )
+
+
 def mixed(docs: DataFrame, topic: Column, tokens: Column, power: float = 0.9, seed: int = 11, budget: float | None = None) -> DataFrame:
     """``docs`` plus ``topic``, ``weight`` (its cell's share of the mix), ``probability``, ``sampled`` and ``copies``.
 
@@ -76,16 +102,15 @@ def mixed(docs: DataFrame, topic: Column, tokens: Column, power: float = 0.9, se
     wanted 2.3 times comes twice or, in three of ten cases, three times; ``probability`` is
     that of at least one copy. The draw is a hash of id and text, so a rerun draws the same documents and repeated rows
     share their fate. Documents without tokens carry no weight and are not drawn. Null
-    sources and languages are values like any other.
+    sources and languages are values like any other. Columns of ``docs`` named like the five results are replaced.
     """
-    marked = docs.withColumn("topic", topic).withColumn("__tokens", tokens)
-    cells = rake(tempered_cells(marked, F.col("__tokens"), power))
-    budget = budget or cells.agg(F.sum("tokens")).first()[0] or 0.0
-    rates = cells.select(*[F.col(m).alias("__" + m) for m in MARGINS], "weight", (F.col("weight") / F.col("tokens") * F.lit(float(budget))).alias("__wanted"))
-    same = [F.col(m).eqNullSafe(F.col("__" + m)) for m in MARGINS]
-    rated = marked.join(rates, same[0] & same[1] & same[2], "left").drop(*["__" + m for m in MARGINS])
-    drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / F.lit(float(2**53))
-    wanted = F.coalesce(F.when(F.col("__tokens") > 0, F.col("__wanted")), F.lit(0.0))
-    copies = F.greatest(F.ceil(wanted - drawn), F.lit(0)).cast("int")
-    out = rated.withColumn("weight", F.coalesce("weight", F.lit(0.0))).withColumn("probability", F.least(wanted, F.lit(1.0))).withColumn("copies", copies)
-    return out.withColumn("sampled", F.col("copies") > 0).drop("__tokens", "__wanted")
+    _, name = numbered(docs)
+    own = [F.col(n).alias(c) for c, n in name.items() if c not in ADDED]
+    return _rated(docs, topic, tokens, power, seed, budget).select(*own, *ADDED)
+
+
+def draw(docs: DataFrame, topic: Column, tokens: Column, power: float = 0.9, seed: int = 11, budget: float | None = None) -> DataFrame:
+    """The documents that ``mixed`` draws, each in as many rows as it has copies, with all their columns, whatever their names."""
+    plain, _ = numbered(docs)
+    rated = _rated(docs, topic, tokens, power, seed, budget)
+    return rated.select(*plain.columns, F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(*plain.columns).toDF(*docs.columns)

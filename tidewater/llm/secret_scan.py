@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.llm.links import numbered
+
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: A whole run is taken or dropped at once, so the length can stand in the pattern.
 ACCESS = r"AKIA[A-Z0-9]{14,}"
@@ -45,6 +47,25 @@ READINGS = (r"[A-Za-z0-9+]{20,}", r"[A-Za-z0-9+/]{20,}", r"[A-Za-z0-9_-]{20,}")
 LENGTH_CLASSES = (20, 28, 40, 64)
 BINS_PER_DECADE, DECADES = 8, 12
 MARK = "[SECRET]"
+#: Results are gathered in arrays of so many, since each step copies what was gathered so far. Even, see ``_spans``.
+CHUNK = 256
+SEARCH_STEPS = 31
+
+
+def _let(value: Column, use) -> Column:
+    """``use`` of ``value``, which is computed once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _chunks(items: Column) -> Column:
+    """``items`` cut into arrays of CHUNK; at least one, which may be empty."""
+    last = lambda x: F.greatest(F.floor((F.size(x) - 1) / CHUNK), F.lit(0)).cast("int")
+    return _let(items, lambda x: F.transform(F.sequence(F.lit(0), last(x)), lambda k: F.slice(x, k * CHUNK + 1, F.lit(CHUNK))))
+
+
+def _running(values: Column, merge) -> Column:
+    """0 and then ``merge`` of everything up to each of ``values``."""
+    return F.aggregate(values, F.array(F.lit(0)), lambda s, x: F.concat(s, F.array(merge(F.element_at(s, -1), x))))
 
 
 def _spans(text: Column, pattern: str, kind: int, needs: Column | None = None, keep=None) -> Column:
@@ -66,7 +87,13 @@ def _spans(text: Column, pattern: str, kind: int, needs: Column | None = None, k
         wanted = state["inside"] if keep is None else state["inside"] & keep(part)
         return F.struct(stop.alias("at"), (~state["inside"]).alias("inside"), F.when(wanted, F.concat(state["found"], item)).otherwise(state["found"]).alias("found"))
 
-    found = F.aggregate(parts, start, add, lambda s: s["found"])
+    def moved(chunks):
+        by = lambda s, at: F.struct((s["start"] + at).alias("start"), s["kind"].alias("kind"), (s["stop"] + at).alias("stop"), s["match"].alias("match"))
+        starts = _running(F.transform(chunks, lambda c: c["at"]), lambda a, b: a + b)
+        return _let(starts, lambda at: F.flatten(F.transform(chunks, lambda c, k: F.transform(c["found"], lambda s: by(s, F.get(at, k))))))
+
+    scanned = F.transform(_chunks(parts), lambda chunk: F.aggregate(chunk, start, add))
+    found = _let(scanned, moved)
     return found if needs is None else F.when(needs, found).otherwise(none)
 
 
@@ -129,7 +156,7 @@ def randomness(tokens: Column) -> Column:
 
 
 def _candidates(text: Column) -> Column:
-    """Array of (start, stop, family, bin) of the long tokens that mix letters and digits.
+    """Arrays of (start, stop, family, bin) of the long tokens that mix letters and digits, one array per run of symbols.
 
     A run that fits no encoding, such as a path with a key in it, gives the parts of it that do; these may overlap.
     """
@@ -142,17 +169,18 @@ def _candidates(text: Column) -> Column:
         return F.array_distinct(F.transform(found, moved))
 
     no_encoding = lambda run: run["match"].rlike("[+/]") & run["match"].rlike("[_-]")
-    mixed = F.flatten(F.transform(_spans(text, CANDIDATE, kind, keep=mixes), lambda run: F.when(no_encoding(run), parts(run)).otherwise(F.array(run))))
+    runs = F.transform(_spans(text, CANDIDATE, kind, keep=mixes), lambda run: F.when(no_encoding(run), parts(run)).otherwise(F.array(run)))
     fits = lambda token: F.coalesce(*[F.when(token.rlike("^[" + alphabet.replace("-", r"\-") + "]+$"), F.lit(n)) for n, (_, alphabet) in enumerate(ENCODINGS)])
-    tokens = _with(mixed, start=_field("start"), stop=_field("stop"), token=_field("match"), encoding=lambda s: fits(s["match"]))
+    tokens = lambda run: _with(run, start=_field("start"), stop=_field("stop"), token=_field("match"), encoding=lambda s: fits(s["match"]))
     length = lambda x: sum((F.when(x["n"] >= low, 1).otherwise(0) for low in LENGTH_CLASSES[1:]), F.lit(0))
-    return _with(
-        randomness(F.filter(tokens, lambda t: t["encoding"].isNotNull())),
+    tested = lambda run: _with(
+        randomness(F.filter(tokens(run), lambda t: t["encoding"].isNotNull())),
         start=_field("start"),
         stop=_field("stop"),
         family=lambda x: x["encoding"] * len(LENGTH_CLASSES) + length(x),
         bin=lambda x: F.floor(-F.log10(F.greatest(x["p"], F.lit(10.0**-DECADES))) * BINS_PER_DECADE).cast("int"),
     )
+    return F.transform(runs, tested)
 
 
 def dismissal_bars(docs: DataFrame, text_col: str = "text", share: float = 0.01) -> dict[int, int]:
@@ -161,7 +189,7 @@ def dismissal_bars(docs: DataFrame, text_col: str = "text", share: float = 0.01)
     Over all candidates, a bin's bound holds if at most ``share`` of the strings
     in it and below could be random. The answer has at most one entry per family.
     """
-    tokens = docs.select(F.explode(_candidates(F.coalesce(F.col(text_col), F.lit("")))).alias("c"))
+    tokens = docs.select(F.explode(F.flatten(_candidates(F.coalesce(F.col(text_col), F.lit(""))))).alias("c"))
     counts = tokens.groupBy("c.family", "c.bin").count()
     family = Window.partitionBy("family")
     upto = F.sum("count").over(family.orderBy(F.desc("bin")))
@@ -182,28 +210,52 @@ def _joined(spans: Column) -> Column:
     return F.aggregate(F.array_sort(spans), F.array().cast("array<struct<start:int,kind:int,stop:int>>"), add)
 
 
-def find_secrets(docs: DataFrame, text_col: str = "text", share: float = 0.01) -> DataFrame:
-    """``docs`` plus ``secrets``: an array of (start, kind, stop) in order, kinds numbered as in ``KINDS``.
+def _touches(spans: Column, token: Column) -> Column:
+    """Whether ``token`` overlaps one of ``spans``, which are in order and apart: halves them until the last one that starts before its end is left."""
 
-    Positions are code points, the stop exclusive. Base patterns always count; a
-    random-looking token is added where it does not touch one of them. A null or empty
-    text has no secrets. A column named ``secrets`` is replaced.
-    """
-    bars = dismissal_bars(docs, text_col, share)
+    def halve(state, _):
+        return _let(F.floor((state["low"] + state["high"] + 1) / 2).cast("int"), lambda middle: narrowed(state, middle))
+
+    def narrowed(state, middle):
+        before = F.get(spans, middle - 1)["start"] < token["stop"]
+        return F.when(state["low"] >= state["high"], state).when(before, bounds(middle, state["high"])).otherwise(bounds(state["low"], middle - 1))
+
+    bounds = lambda low, high: F.struct(low.alias("low"), high.alias("high"))
+    last = F.aggregate(F.sequence(F.lit(1), F.lit(SEARCH_STEPS)), bounds(F.lit(0), F.size(spans)), halve, lambda s: s["low"])
+    return F.coalesce(F.get(spans, last - 1)["stop"] > token["start"], F.lit(False))
+
+
+def _found(plain: DataFrame, text_col: str, share: float) -> DataFrame:
+    """``plain``, whose columns have numbered names, plus ``secrets``."""
+    bars = dismissal_bars(plain, text_col, share)
     text = F.coalesce(F.col(text_col), F.lit(""))
     long_enough = lambda m: F.char_length(F.regexp_extract(m, ASSIGN, 2)) >= ASSIGN_VALUE
     sets = F.contains(text, F.lit("=")) | F.contains(text, F.lit(":"))
-    base = F.concat(_spans(text, ASSIGN, 0, sets, long_enough), _spans(text, ACCESS, 1, F.contains(text, F.lit("AKIA"))), _spans(text, HEX, 2))
-    plain = lambda spans: F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["stop"].alias("stop")))
+    bare = lambda spans: F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["stop"].alias("stop")))
+    base = {
+        "assign": bare(_spans(text, ASSIGN, 0, sets, long_enough)),
+        "access": bare(_spans(text, ACCESS, 1, F.contains(text, F.lit("AKIA")))),
+        "hex": bare(_spans(text, HEX, 2)),
+    }
     never = BINS_PER_DECADE * DECADES + 1
     bar = F.array(*[F.lit(bars.get(f, never)) for f in range(len(ENCODINGS) * len(LENGTH_CLASSES))])
-    found = docs.withColumn("secrets", plain(base)).withColumn("__tokens", _candidates(text))
-    random = F.filter(
-        "__tokens",
-        lambda c: (c["bin"] < F.element_at(bar, c["family"] + 1)) & ~F.exists("secrets", lambda b: (b["start"] < c["stop"]) & (c["start"] < b["stop"])),
-    )
-    added = F.transform(random, lambda c: F.struct(c["start"].alias("start"), F.lit(KINDS.index("random")).alias("kind"), c["stop"].alias("stop")))
-    return found.withColumn("secrets", F.array_sort(F.concat("secrets", _joined(added)))).drop("__tokens")
+    free = lambda c: ~(_touches(F.col("assign"), c) | _touches(F.col("access"), c) | _touches(F.col("hex"), c))
+    added = lambda c: F.struct(c["start"].alias("start"), F.lit(KINDS.index("random")).alias("kind"), c["stop"].alias("stop"))
+    random = lambda run: _joined(F.transform(F.filter(run, lambda c: (c["bin"] < F.element_at(bar, c["family"] + 1)) & free(c)), added))
+    found = plain.withColumns(base | {"runs": _candidates(text)})
+    secrets = F.array_sort(F.concat(*base, F.flatten(F.transform("runs", random))))
+    return found.select(*plain.columns, secrets.alias("secrets"))
+
+
+def find_secrets(docs: DataFrame, text_col: str = "text", share: float = 0.01) -> DataFrame:
+    """``docs`` plus ``secrets``: an array of (start, kind, stop) in order, kinds numbered as in ``KINDS``.
+
+    Positions are code points, the stop exclusive. Base patterns always count; a
+    random-looking token is added where it does not touch one of them. A null or empty
+    text has no secrets. A column named ``secrets`` is replaced, all others are kept.
+    """
+    plain, name = numbered(docs)
+    return _found(plain, name[text_col], share).select(*[F.col(n).alias(c) for c, n in name.items() if c != "secrets"], "secrets")
 
 
 def listed(spans: Column) -> Column:
@@ -212,16 +264,33 @@ def listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.element_at(names, s["kind"] + 1), s["start"].cast("string"), s["stop"].cast("string"))), ",")
 
 
+def _without(text: Column, spans: Column) -> Column:
+    """``text`` with a mark for every run of ``spans``; each chunk of spans works on its own part of the text."""
+
+    def part(chunk, at, end):
+        return _let(F.substring(text, at + 1, end - at), lambda piece: cut(chunk, at, piece))
+
+    def cut(chunk, first, piece):
+        def step(state, span):
+            gap = F.substring(piece, state["at"] - first + 1, span["start"] - state["at"])
+            out = F.when(span["start"] >= state["at"], F.concat(state["out"], gap, F.lit(MARK))).otherwise(state["out"])
+            return F.struct(F.greatest(state["at"], span["stop"]).alias("at"), out.alias("out"))
+
+        return F.aggregate(chunk, F.struct(first.alias("at"), F.lit("").alias("out")), step, lambda s: s["out"])
+
+    def joined(chunks):
+        return _let(_running(F.transform(chunks, lambda c: F.array_max(F.transform(c, lambda s: s["stop"]))), F.greatest), lambda ends: whole(chunks, ends))
+
+    def whole(chunks, ends):
+        parts = F.transform(chunks, lambda c, k: part(c, F.get(ends, k), F.get(ends, k + 1)))
+        return F.concat(F.array_join(parts, ""), F.substring(text, F.element_at(ends, -1) + 1, F.char_length(text)))
+
+    return _let(_chunks(spans), joined)
+
+
 def redact(docs: DataFrame, text_col: str = "text", share: float = 0.01) -> DataFrame:
-    """``docs`` with every secret in the text replaced by a mark; other texts stay as they are."""
-    text = F.col(text_col)
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def step(state, span):
-        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        out = F.when(span["start"] >= state["at"], F.concat(state["out"], gap, F.lit(MARK))).otherwise(state["out"])
-        return F.struct(F.greatest(state["at"], span["stop"]).alias("at"), out.alias("out"))
-
-    clean = F.aggregate("secrets", start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.char_length(text))))
-    found = find_secrets(docs, text_col, share)
-    return found.withColumn(text_col, F.when(F.size("secrets") > 0, clean).otherwise(text)).drop("secrets")
+    """``docs`` with every secret in the text replaced by a mark; other texts and all other columns stay as they are."""
+    plain, name = numbered(docs)
+    text = F.col(name[text_col])
+    clean = F.when(F.size("secrets") > 0, _without(text, F.col("secrets"))).otherwise(text)
+    return _found(plain, name[text_col], share).withColumn(name[text_col], clean).select(*plain.columns).toDF(*docs.columns)

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.links import components, deal_cells, pairs_in_runs, roots, settle, whole_cells
+from tidewater.llm.links import components, deal_cells, numbered, pairs_in_runs, roots, settle, whole_cells
 
 HASH_SEED = 42
 BYTES = 8
@@ -141,15 +141,16 @@ def one_of_each(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> D
     """``docs`` with one document per group of near duplicates: the one with the smallest ``doc_id``.
 
     Rows are told apart by id and text. Repeated rows collapse into one, and a row without
-    an id stays only where its whole group has none.
+    an id stays only where its whole group has none. All columns are kept, whatever their names.
     """
-    keyed = docs.withColumn("__row", F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash")))
-    groups = near_duplicates(keyed.select("__row", "text"), shingle_words, max_bits, id_col="__row")
-    extra = groups.filter("__row != component_id").select("__row").distinct()
-    kept = keyed.join(extra, "__row", "left_anti")
-    repeated = groups.groupBy("__row").count().filter("count > 1").select("__row", F.lit(True).alias("__again"))
-    if repeated.isEmpty():
-        return kept.select(*docs.columns)
-    marked = kept.join(repeated, "__row", "left")
-    once = marked.filter("__again").dropDuplicates(["__row"])
-    return marked.filter("__again is null").unionByName(once).select(*docs.columns)
+    plain, name = numbered(docs)
+    doc_id, text = name["doc_id"], name["text"]
+    keyed = plain.withColumn("row", F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash")))
+    groups = near_duplicates(keyed.select("row", text), shingle_words, max_bits, id_col="row", text_col=text)
+    extra = groups.filter("row != component_id").select("row").distinct()
+    kept = keyed.join(extra, "row", "left_anti")
+    repeated = groups.groupBy("row").count().filter("count > 1").select("row", F.lit(True).alias("again"))
+    if not repeated.isEmpty():
+        marked = kept.join(repeated, "row", "left")
+        kept = marked.filter("again is null").unionByName(marked.filter("again").dropDuplicates(["row"]))
+    return kept.select(*plain.columns).toDF(*docs.columns)
