@@ -32,8 +32,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """A draw of documents that lifts small sources, languages and topics; some come more than once."""
-    mix = mixing.mixed(docs, mixing.text_form(F.col("text")), F.char_length("text"), jobs.MIX_POWER)
-    return mix.withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(*docs.columns)
+    return mixing.draw(docs, mixing.text_form(F.col("text")), F.char_length("text"), jobs.MIX_POWER)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
