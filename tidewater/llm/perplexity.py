@@ -5,8 +5,9 @@ script has its own letters and the model grows with the trusted text. Counts com
 trusted text; the counts of each order are joined with those of their contexts, sharded by
 context, to give discounted shares.
 
-The model stays a table. Documents are dealt into blocks; each block lists the different
-n-grams of its texts once, joins them with the model and scores its texts with what comes back.
+The model stays a table. Each task packs the documents it reads into compressed blocks; a block
+lists the different n-grams of its texts once, joins them with the model and scores its texts
+with what comes back.
 
 A word that repeats the one before it starts with a unit of its own, so text
 that says the same thing over and over is as surprising as it should be.
@@ -19,18 +20,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tidewater.llm.links import settle
+from tidewater.llm.links import numbered, settle
 
 ORDER = 4
 BITS = 16
 SPACE, LINE = ord(" "), ord("\n")
 REPEAT = 0xFFFF  # stands for no character
 PIECE = 1 << 20
-BLOCK_BYTES = 1 << 22
+COUNTED_AT_ONCE = 1 << 22
+BLOCK_BYTES = 1 << 23
+ROW_BYTES = 64  # what a row counts for besides its text
 LENGTHS = (0, 100, 400, 1500)
 QUANTILE, SLACK = 0.995, 0.25
 HELD_OUT = 5
@@ -79,7 +84,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in _text_grams(batch["text"]):
             held.append(found)
             size += len(found)
-            if size >= BLOCK_BYTES:
+            if size >= COUNTED_AT_ONCE:
                 yield tally()
                 held, size = [], 0
     if held:
@@ -121,36 +126,81 @@ def fit(counts: DataFrame) -> DataFrame:
     return settle(shares.unionByName(rests).groupBy("order", "gram").agg(F.max("share").alias("share"), F.max("rest").alias("rest")), "model")
 
 
-def _needed(table: pa.Table) -> pa.Table:
+def _pack(text: str):
+    """Rows in blocks of about BLOCK_BYTES of ``text``, each one compressed value under a number drawn from its content."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def block() -> pa.RecordBatch:
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, held[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_table(pa.Table.from_batches(held).combine_chunks())
+            rows = sink.getvalue().to_pybytes()
+            return pa.RecordBatch.from_pydict({"block": pa.array([xxhash.xxh64_intdigest(rows) >> 1]), "rows": pa.array([rows], pa.binary())})
+
+        held, size = [], 0
+        for batch in batches:
+            ends = size + np.cumsum(pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False).astype(np.int64) + ROW_BYTES)
+            start = 0
+            for cut in [*np.flatnonzero(np.diff(ends // BLOCK_BYTES, prepend=0)).tolist(), len(batch)]:
+                if cut > start:
+                    held.append(batch.slice(start, cut - start))
+                if cut < len(batch) and held:
+                    yield block()
+                    held = []
+                start = cut
+            size = int(ends[-1]) % BLOCK_BYTES if len(batch) else size
+        if held:
+            yield block()
+
+    return run
+
+
+def _unpack(blocks: pa.Table) -> pa.Table:
+    return pa.concat_tables(pa.ipc.open_stream(rows.as_buffer()).read_all() for rows in blocks["rows"])
+
+
+def _needed(text: str):
     """Every gram and context, of any order, that the texts of a block need from the model."""
-    found = np.unique(np.concatenate(list(_text_grams(table["text"]))))
-    keys = [np.zeros(1, np.uint64)]
-    for order in range(1, ORDER + 1):
-        contexts = _last(found, order + 1) >> np.uint64(BITS) if order < ORDER else found[:0]
-        keys.append(np.unique(np.concatenate([_last(found, order), contexts])))
-    order = np.repeat(np.arange(ORDER + 1, dtype=np.int32), list(map(len, keys)))
-    block = np.full(len(order), table["__block"][0].as_py())
-    return pa.table({"__block": block, "order": order, "gram": np.concatenate(keys).view(np.int64)})
+
+    def run(blocks: pa.Table) -> pa.Table:
+        found = np.unique(np.concatenate(list(_text_grams(_unpack(blocks)[text]))))
+        keys = [np.zeros(1, np.uint64)]
+        for order in range(1, ORDER + 1):
+            contexts = _last(found, order + 1) >> np.uint64(BITS) if order < ORDER else found[:0]
+            keys.append(np.unique(np.concatenate([_last(found, order), contexts])))
+        order = np.repeat(np.arange(ORDER + 1, dtype=np.int32), list(map(len, keys)))
+        block = np.full(len(order), blocks["block"][0].as_py())
+        return pa.table({"block": block, "order": order, "gram": np.concatenate(keys).view(np.int64)})
+
+    return run
 
 
 def _log_probability(found: np.ndarray, model: pa.Table) -> np.ndarray:
-    """Log probability of every n-gram's last unit, from the rows of the model that ``_needed`` asked for."""
+    """Log probability of every n-gram's last unit, from the rows of the model that ``_needed`` asked for and that exist."""
     order, gram, share, rest = (model[c].to_numpy() for c in ("order", "gram", "share", "rest"))
     gram = gram.view(np.uint64)
     by = np.lexsort((gram, order))
     edge = np.searchsorted(order[by], np.arange(ORDER + 2))
     rows = [by[a:b] for a, b in zip(edge, edge[1:])]
-    of = lambda order, keys: rows[order][np.searchsorted(gram[rows[order]], keys)]
+
+    def of(values: np.ndarray, order: int, keys: np.ndarray, unseen: float) -> np.ndarray:
+        known = rows[order]
+        if not len(known):
+            return np.full(len(keys), unseen)
+        at = known[np.minimum(np.searchsorted(gram[known], keys), len(known) - 1)]
+        return np.where(gram[at] == keys, values[at], unseen)
+
     p = np.full(len(found), 1 / (1 << BITS))
     for order in range(1, ORDER + 1):
         last = _last(found, order)
-        p = share[of(order, last)] + rest[of(order - 1, last >> np.uint64(BITS))] * p
+        p = of(share, order, last, 0.0) + of(rest, order - 1, last >> np.uint64(BITS), 1.0) * p
     return np.log(p)
 
 
-def _score(columns: list[str]):
-    def run(table: pa.Table, model: pa.Table) -> pa.Table:
-        texts = list(_text_grams(table["text"]))
+def _score(columns: list[str], text: str):
+    def run(blocks: pa.Table, model: pa.Table) -> pa.Table:
+        table = _unpack(blocks)
+        texts = list(_text_grams(table[text]))
         found, at = np.unique(np.concatenate(texts), return_inverse=True)
         sums = np.append(0, np.cumsum(_log_probability(found, model)[at]))
         sizes = np.fromiter(map(len, texts), np.int64, len(texts))
@@ -161,19 +211,17 @@ def _score(columns: list[str]):
     return run
 
 
-def log_perplexity(docs: DataFrame, model: DataFrame, columns: list[str]) -> DataFrame:
-    """``columns`` of ``docs`` plus ``score``: mean negative log probability per unit; null for a null or empty text."""
-    size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1))
-    dealt = docs.withColumn("__block", block).repartition("__block")
-    needed = dealt.groupBy("__block").applyInArrow(_needed, "__block long, order int, gram long")
-    slices = needed.join(model, ["order", "gram"], "left").select("__block", "order", "gram", F.coalesce("share", F.lit(0.0)).alias("share"), F.coalesce("rest", F.lit(1.0)).alias("rest"))
+def log_perplexity(docs: DataFrame, model: DataFrame, columns: list[str], text: str = "text") -> DataFrame:
+    """``columns`` of ``docs`` plus ``score``: mean negative log probability per unit of ``text``; null for a null or empty one."""
+    packed = docs.mapInArrow(_pack(text), "block long, rows binary").repartition("block")
+    needed = packed.groupBy("block").applyInArrow(_needed(text), "block long, order int, gram long")
+    slices = needed.join(model, ["order", "gram"]).select("block", "order", "gram", F.coalesce("share", F.lit(0.0)).alias("share"), F.coalesce("rest", F.lit(1.0)).alias("rest"))
     schema = StructType([*(docs.schema[c] for c in columns), StructField("score", DoubleType())])
-    return dealt.groupBy("__block").cogroup(slices.groupBy("__block")).applyInArrow(_score(columns), schema)
+    return packed.groupBy("block").cogroup(slices.groupBy("block")).applyInArrow(_score(columns, text), schema)
 
 
-def _length_class() -> Column:
-    size = F.char_length(F.coalesce("text", F.lit("")))
+def _length_class(text: str) -> Column:
+    size = F.char_length(F.coalesce(text, F.lit("")))
     return sum((F.when(size >= low, 1).otherwise(0) for low in LENGTHS[1:]), F.lit(0))
 
 
@@ -211,8 +259,8 @@ class QualityFilter:
             self.general[row["length"]] = _shrunk(row["high"], row["n"], general)
         self.bars = settle(apart.groupBy("lang", "length").agg(high, F.count(F.lit(1)).alias("n")), "bars")
 
-    def _scored(self, docs: DataFrame, columns: list[str]) -> DataFrame:
-        return log_perplexity(docs.withColumn("length", _length_class()), self.model, [*columns, "length"])
+    def _scored(self, docs: DataFrame, columns: list[str], text: str = "text") -> DataFrame:
+        return log_perplexity(docs.withColumn("length", _length_class(text)), self.model, [*columns, "length"], text)
 
     def _judged(self, scored: DataFrame) -> DataFrame:
         own = self.bars.select(F.col("lang").alias("__lang"), F.col("length").alias("__length"), "high", "n")
@@ -227,5 +275,7 @@ class QualityFilter:
         return self._judged(scored).select("doc_id", "lang", F.exp("score").alias("perplexity"), F.exp("bar").alias("highest_perplexity"), "kept")
 
     def keep(self, docs: DataFrame) -> DataFrame:
-        """The rows of ``docs`` that pass, unchanged."""
-        return self._judged(self._scored(docs, docs.columns)).filter("kept").select(*docs.columns)
+        """The rows of ``docs`` that pass, with all their columns, whatever their names."""
+        plain, name = numbered(docs)
+        scored = self._scored(plain.withColumn("lang", F.col(name["lang"])), [*plain.columns, "lang"], name["text"])
+        return self._judged(scored).filter("kept").select(*plain.columns).toDF(*docs.columns)
