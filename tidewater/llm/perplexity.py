@@ -39,6 +39,7 @@ ROW_BYTES = 64  # what a row counts for besides its text
 LENGTHS = (0, 100, 400, 1500)
 QUANTILE, SLACK = 0.995, 0.25
 HELD_OUT = 5
+LEAST_DISCOUNT = 0.1  # with none, unseen text would have no probability at all
 PRIOR = 50
 BROADCAST_IDS = 4_000_000
 
@@ -117,7 +118,7 @@ def fit(counts: DataFrame) -> DataFrame:
     for order, (n1, n2, n3, n4) in often.items():
         if min(n1, n2, n3) > 0:
             y = n1 / (n1 + 2 * n2)
-            d = [min(max(i - (i + 1) * y * above / below, 0.0), float(i)) for i, (below, above) in enumerate(((n1, n2), (n2, n3), (n3, n4)), 1)]
+            d = [min(max(i - (i + 1) * y * above / below, LEAST_DISCOUNT), float(i)) for i, (below, above) in enumerate(((n1, n2), (n2, n3), (n3, n4)), 1)]
             discount = F.when(F.col("order") == order, F.when(F.col("n") == 1, d[0]).when(F.col("n") == 2, d[1]).otherwise(d[2])).otherwise(discount)
     cut = every.withColumn("cut", discount)
     contexts = cut.groupBy("order", "context").agg(F.sum("n").alias("total"), F.sum("cut").alias("freed"))
