@@ -77,17 +77,19 @@ def energy_document_validation(spark: SparkSession, tables_dir: str) -> DataFram
     return checked.select("doc_id", *docs_ops.CHECK_COLUMNS)
 
 
-def energy_latest_readings_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def energy_latest_readings_upsert(spark: SparkSession, tables_dir: str, table: CurrentTable | None = None) -> DataFrame:
     """Merge documents into a current readings table where a later fetch replaces an earlier value.
 
     The merge keeps, per (area, series, time), the reading of the latest fetch;
     an older fetch never overwrites a newer one, so re-merging changes nothing.
+    The table is ``table``, which may hold readings of earlier merges, or a new one.
     """
-    lake = Lake.open(spark, tables_dir, "energy_latest_readings_upsert")
-    table = CurrentTable(spark, lake.database, "current_readings", lake.path("current_readings"),
-                         ["area_id", "tipo", "timestamp_origen"])
+    if table is None:
+        lake = Lake.open(spark, tables_dir, "energy_latest_readings_upsert")
+        table = CurrentTable(spark, lake.database, "current_readings", lake.path("current_readings"),
+                             ["area_id", "tipo", "timestamp_origen"])
     order = F.struct(F.unix_micros("fetched_at"), F.col("doc_id"))
-    table.merge_latest(docs_ops.keyed_readings(_docs(spark, tables_dir)), order, "00000001")
+    table.merge_latest(docs_ops.keyed_readings(_docs(spark, tables_dir)), order)
     return table.read()
 
 

@@ -139,12 +139,16 @@ def games_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_by_keys(by_year, ["release_year"])
 
 
-def games_latest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the games raw zone into a current-state table holding each game's latest landed version."""
-    lake = Lake.open(spark, tables_dir, "games_latest_upsert")
-    table = CurrentTable(spark, lake.database, "games_current", lake.path("games_current"), ["appid"])
+def games_latest_upsert(spark: SparkSession, tables_dir: str, table: CurrentTable | None = None) -> DataFrame:
+    """Merge the games raw zone into a current-state table holding each game's latest landed version.
+
+    The table is ``table``, which may hold games of earlier merges, or a new one.
+    """
+    if table is None:
+        lake = Lake.open(spark, tables_dir, "games_latest_upsert")
+        table = CurrentTable(spark, lake.database, "games_current", lake.path("games_current"), ["appid"])
     raw = load_table(spark, tables_dir, "raw_games").where(F.col("appid").isNotNull())
-    table.merge_latest(raw, stamp_micros("processing_timestamp"), "00000001")
+    table.merge_latest(raw, stamp_micros("processing_timestamp"))
     return table.read()
 
 

@@ -11,6 +11,7 @@ version is already published changes nothing.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -106,13 +107,15 @@ class CurrentTable:
 
         self._merge(updates, version, combine)
 
-    def merge_latest(self, updates: DataFrame, order: Column, version: str) -> None:
+    def merge_latest(self, updates: DataFrame, order: Column, version: str | None = None) -> None:
         """Keep, per key, the row with the largest ``order`` among current and incoming rows.
 
         ``order`` is an expression over the row's columns. Older rows never
         overwrite newer ones, so merging the same batch again, or batches in any
-        order, gives the same table.
+        order, gives the same table. Every merge is a version of its own unless the
+        caller names one, as a stream does for each micro-batch it may replay.
         """
+        version = version or uuid.uuid4().hex
 
         def combine(current: DataFrame, incoming: DataFrame) -> DataFrame:
             both = current.unionByName(incoming)
