@@ -245,7 +245,20 @@ def test_top_scores(spark):
     for q in (i for i in whole if i % 50 == 0):
         best = sorted((-int(whole[q] @ v), i) for i, v in whole.items() if i != q)[:5]
         expected += [(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
-    same(top_scores.top_inner_products(table, F.col("vec_id") % 50 == 0, shard_rows=60, query_block=3).collect(), expected)
+    same(top_scores.top_inner_products(table, F.col("vec_id") % 50 == 0, shard_rows=60).collect(), expected)
+
+
+def test_top_scores_of_short_vectors(spark):
+    rng = np.random.default_rng(6)
+    rows = [(n, (rng.integers(-9, 9, n % 4) / 4).tolist()) for n in range(900)]
+    whole = {i: np.pad(np.floor(256 * np.array(v)), (0, 3 - len(v))).astype(int) for i, v in rows}
+    expected = []
+    for q in range(0, 900, 50):
+        best = sorted((-int(whole[q] @ v), i) for i, v in whole.items() if i != q)[:5]
+        expected += [(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    for shard_rows in (300, 5000):
+        same(top_scores.top_inner_products(table, F.col("vec_id") % 50 == 0, shard_rows=shard_rows).collect(), expected)
 
 
 def test_shards_move_only_into_the_new_one(docs, texts):

@@ -1,22 +1,24 @@
 """Exact top-k search by integer inner product with score bounds.
 
 Every dimension is a query term whose posting list holds all vectors. Rows are
-dealt to shards and queries to blocks; each (block, shard) cell is searched on its
-own and the shards' best rows are merged. Within a cell each term has a bound on
-what it can add. Terms are taken by falling bound: the essential ones are traversed
+dealt to shards, each row to one; the queries pass by every shard in a stream, and
+the shards' best rows are merged. Within a shard each term has a bound on what it can
+add. Terms are taken by falling bound: the essential ones are traversed
 for all vectors, and the others are probed only for vectors that can still
 reach the k-th best score so far.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SHARD_ROWS = 20_000
-QUERY_BLOCK = 1000
 SEED_ROWS = 256
 PROBE_TERMS = 8
 
@@ -43,6 +45,7 @@ def search_shard(rows: np.ndarray, ids: np.ndarray, query: np.ndarray, query_id:
     rest = np.concatenate([np.cumsum(high[order][::-1])[::-1], [0]])
     enough = np.sort(query @ rows[:, seed])[-k]
     essential = max(int(np.searchsorted(np.cumsum((high - low)[order]), enough - low.sum(), side="right")), PROBE_TERMS)
+    essential = min(essential, len(order))
     at = order[:essential]
     scores = query[at] @ rows[at]
     alive = other[scores[other] + rest[essential] >= enough]
@@ -56,32 +59,51 @@ def search_shard(rows: np.ndarray, ids: np.ndarray, query: np.ndarray, query_id:
     return ids[alive[best]], scores[best]
 
 
-def _search_cell(k: int):
-    def run(queries: pa.Table, rows: pa.Table) -> pa.Table:
-        out_query, out_id, out_score = [], [], []
-        if queries.num_rows and rows.num_rows:
-            q_lists, d_lists = (t["terms"].combine_chunks() for t in (queries, rows))
-            q_len, d_len = (np.diff(x.offsets.to_numpy()) for x in (q_lists, d_lists))
-            dim = int(max(q_len.max(), d_len.max()))
-            q, d = np.zeros((len(q_len), dim), np.int64), np.zeros((len(d_len), dim), np.int64)
-            q[np.arange(dim) < q_len[:, None]] = q_lists.flatten().to_numpy()
-            d[np.arange(dim) < d_len[:, None]] = d_lists.flatten().to_numpy()
-            if float(np.abs(q).max(initial=0)) * float(np.abs(d).max(initial=0)) * max(dim, 1) < 2**52:
-                q, d = q.astype(np.float64), d.astype(np.float64)  # exact below 2**53, and much faster
-            by_term = np.ascontiguousarray(d.T)
-            ids = rows["vec_id"].to_numpy()
-            for query_id, query in zip(queries["vec_id"].to_pylist(), q):
-                found, scores = search_shard(by_term, ids, query, query_id, k)
-                out_query.append(np.full(len(found), query_id))
-                out_id.append(found)
-                out_score.append(scores.astype(np.int64))
-        joined = [np.concatenate(x) if x else np.empty(0, np.int64) for x in (out_query, out_id, out_score)]
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), (pa.array(x, pa.int64()) for x in joined))))
+def _matrix(lists: pa.ListArray, dim: int) -> np.ndarray:
+    """A line per list, cut or filled up with zeros to ``dim`` terms."""
+    lengths = np.diff(lists.offsets.to_numpy())
+    out = np.zeros((len(lengths), max(dim, int(lengths.max(initial=0)))), np.int64)
+    out[np.arange(out.shape[1]) < lengths[:, None]] = lists.flatten().to_numpy()
+    return out[:, :dim]
+
+
+def _search_shards(k: int):
+    """Search of shards whose rows come first and whose queries follow, so that only the rows are held."""
+
+    def answer(queries: pa.RecordBatch, rows: np.ndarray, floats: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+        asked = _matrix(queries["terms"], len(rows))
+        if float(np.abs(asked).max(initial=0)) * np.abs(floats).max(initial=0) * len(rows) < 2**52:
+            asked, rows = asked.astype(np.float64), floats  # sums stay exact below 2**53, and floats are much faster
+        query_ids = queries["vec_id"].to_numpy()
+        found, scores = zip(*(search_shard(rows, ids, query, query_id, k) for query_id, query in zip(query_ids, asked)))
+        columns = np.repeat(query_ids, [len(x) for x in found]), np.concatenate(found), np.concatenate(scores).astype(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, held, rows, floats, ids = None, [], None, None, None
+        for batch in batches:
+            shards, asks = batch["shard"].to_numpy(), batch["asks"].to_numpy(zero_copy_only=False)
+            cuts = np.flatnonzero((np.diff(shards) != 0) | (np.diff(asks.astype(np.int8)) != 0)) + 1
+            for start, stop in pairwise([0, *cuts.tolist(), len(shards)]):
+                if start == stop:
+                    continue
+                part = batch.slice(start, stop - start)
+                if shards[start] != shard:
+                    shard, held, rows = shards[start], [], None
+                if not asks[start]:
+                    held.append(part)
+                elif held or rows is not None:
+                    if rows is None:
+                        dim = max(int(np.diff(p["terms"].offsets.to_numpy()).max()) for p in held)
+                        rows = np.ascontiguousarray(np.concatenate([_matrix(p["terms"], dim) for p in held]).T)
+                        floats = rows.astype(np.float64)
+                        ids, held = np.concatenate([p["vec_id"].to_numpy() for p in held]), []
+                    yield answer(part, rows, floats, ids)
 
     return run
 
 
-def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256, shard_rows: int = SHARD_ROWS, query_block: int = QUERY_BLOCK) -> DataFrame:
+def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's ``k`` best rows of ``vectors`` (vec_id, embedding).
 
     Components count as floor(scale * x). Queries are the rows for which
@@ -95,12 +117,10 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, scale:
     terms = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
     usable = vectors.filter(F.col("vec_id").isNotNull() & F.coalesce(finite, F.lit(False))).select("vec_id", terms.alias("terms"), is_query.alias("asks"))
     queries = usable.filter("asks").dropDuplicates(["vec_id"])
-    n_rows, n_queries = usable.agg(F.count(F.lit(1)), F.count_if("asks")).first()
-    shards, blocks = -(-n_rows // shard_rows) or 1, -(-n_queries // query_block) or 1
-    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    place = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
-    asked = queries.select("vec_id", "terms", place(blocks).alias("block"), each(shards).alias("shard")).groupBy("block", "shard")
-    held = usable.select("vec_id", "terms", F.pmod(F.xxhash64("vec_id", "terms"), F.lit(shards)).cast("int").alias("shard"), each(blocks).alias("block")).groupBy("block", "shard")
-    found = asked.cogroup(held).applyInArrow(_search_cell(k), "query_id long, vec_id long, score long")
+    shards = -(-usable.count() // shard_rows) or 1
+    held = usable.select("vec_id", "terms", F.lit(False).alias("asks"), F.pmod(F.xxhash64("vec_id", "terms"), F.lit(shards)).cast("int").alias("shard"))
+    asked = queries.select("vec_id", "terms", "asks", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
+    dealt = held.unionByName(asked).repartitionById(shards, "shard").sortWithinPartitions("shard", "asks")
+    found = dealt.mapInArrow(_search_shards(k), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
