@@ -1,3 +1,6 @@
+import pytest
+from pyspark.sql import functions as F
+
 from tests.helpers import assert_same_rows, duck_rows
 from tidewater.operators.rollups import daily_rollup, monthly_rollup, stats_by_genre, stats_by_year
 from tidewater.plans import energy, games
@@ -105,3 +108,17 @@ def test_rerun_overwrites_the_processed_table(spark, tables):
     write_processed(rerun, out, ["fecha"], small=True)
     back = spark.read.schema("fecha string, tipo string, valor_total double, porcentaje_promedio double").parquet(out)
     assert sorted(r.fecha for r in back.collect()) == ["2024-01-31", "2024-01-31"]
+
+
+@pytest.mark.parametrize(
+    "job, measure",
+    [(energy.energy_daily_rollup, "valor_total"), (energy.energy_monthly_rollup, "valor_total"), (games.games_by_year, "total_games"), (games.games_by_genre, "total_games")],
+)
+def test_rollup_goes_to_the_chosen_path(spark, small_tables, tmp_path, job, measure):
+    path = str(tmp_path / "rollup")
+    for _ in range(2):  # a rerun replaces the table
+        result = job(spark, small_tables, path)
+    written = spark.read.parquet(path)
+    total = F.sum(measure)
+    assert written.count() == result.count()
+    assert written.agg(total).first()[0] == pytest.approx(result.agg(total).first()[0])

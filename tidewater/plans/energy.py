@@ -43,7 +43,7 @@ GROUP BY 1, 2
 """
 
 
-def _period_job(spark: SparkSession, tables_dir: str, job: str, grain: str) -> DataFrame:
+def _period_job(spark: SparkSession, tables_dir: str, job: str, grain: str, output: str | None) -> DataFrame:
     lake = Lake.open(spark, tables_dir, job)
     readings = lake.catalog_source("demand_readings")
     rollup = daily_rollup(readings) if grain == "day" else monthly_rollup(readings)
@@ -51,23 +51,24 @@ def _period_job(spark: SparkSession, tables_dir: str, job: str, grain: str) -> D
     # and returned. Returning it rather than the folders keeps an empty period key
     # apart from a null one; Hive-style folders store both as the default partition.
     rollup = cut_lineage(rollup)
-    out = lake.path("processed", f"energy_consumption_{'daily' if grain == 'day' else 'monthly'}")
+    out = output or lake.path("processed", f"energy_consumption_{'daily' if grain == 'day' else 'monthly'}")
     write_processed(rollup, out, ["fecha"], small=True)
     return order_by_keys(rollup.select(*ROLLUP_COLUMNS), ["fecha", "tipo"])
 
 
-def energy_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def energy_daily_rollup(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Daily totals per series over the raw zone, written as Parquet partitioned by day.
 
     The day is the first 10 characters of the source time text (the source's
-    local calendar date). Reruns overwrite, so they add nothing.
+    local calendar date). The table goes to ``output``, or to a folder of the run's
+    own; reruns overwrite, so they add nothing.
     """
-    return _period_job(spark, tables_dir, "energy_daily_rollup", "day")
+    return _period_job(spark, tables_dir, "energy_daily_rollup", "day", output)
 
 
-def energy_monthly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly totals per series, computed from the readings themselves."""
-    return _period_job(spark, tables_dir, "energy_monthly_rollup", "month")
+def energy_monthly_rollup(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Monthly totals per series, computed from the readings themselves and written to ``output`` if given."""
+    return _period_job(spark, tables_dir, "energy_monthly_rollup", "month", output)
 
 
 def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,24 +50,28 @@ YEAR_SCHEMA = _stats_schema("release_year")
 GENRE_SCHEMA = _stats_schema("genre")
 
 
-def games_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per release year (stored text): game count, mean price, total and mean recommendations."""
+def games_by_year(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Per release year (stored text): game count, mean price, total and mean recommendations.
+
+    The table goes to ``output``, replacing what is there, or to a folder of the run's own.
+    """
     lake = Lake.open(spark, tables_dir, "games_by_year")
     games = lake.catalog_source("raw_games")
-    out = lake.path("processed", "games_by_year")
+    out = output or lake.path("processed", "games_by_year")
     write_processed(stats_by_year(games), out, ["release_year"], small=True)
     result = lake.read_processed(out, YEAR_SCHEMA).select(*YEAR_SCHEMA.fieldNames())
     return order_by_keys(result, ["release_year"])
 
 
-def games_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+def games_by_genre(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Per genre token, a game counting in full under each token; sorted by count descending.
 
     The empty token is stored in the null partition folder and reads back as null.
+    The table goes to ``output``, replacing what is there, or to a folder of the run's own.
     """
     lake = Lake.open(spark, tables_dir, "games_by_genre")
     games = lake.catalog_source("raw_games")
-    out = lake.path("processed", "games_by_genre")
+    out = output or lake.path("processed", "games_by_genre")
     write_processed(stats_by_genre(games), out, ["genre"], small=True)
     result = lake.read_processed(out, GENRE_SCHEMA).select(*GENRE_SCHEMA.fieldNames())
     return order_by_measure(result, "total_games", ["genre"])
