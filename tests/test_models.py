@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
+from tidewater.operators.similarity import near_duplicate_names
 from tidewater.plans import models
 
 
@@ -114,3 +115,15 @@ def test_near_duplicates_recall_and_exactness(spark, tables):
     assert len(truth & set(got)) >= 0.9 * len(truth)
     for k, sim in got.items():
         assert sim >= 0.7 and math.isclose(sim, best[k], rel_tol=1e-12)
+
+
+def test_candidates_are_scored_where_they_meet(spark):
+    """Names made up for the test. Pairs that aren't similar must not be shuffled on, so the join itself compares the shingles."""
+    games = [("1", "Dev", "Silver Harbor Online"), ("2", "Dev", "silver  harbor online"), ("3", "Dev", "Silver Harbor Online 2"),
+             ("3", "Dev", "Something Else"), ("4", "Dev", "Something Else"), ("5", "Other", "Silver Harbor Online"), ("6", "Dev", None)]
+    pairs = near_duplicate_names(spark.createDataFrame(games, "appid string, developer string, name string"))
+    one, two = _shingles("Silver Harbor Online"), _shingles("Silver Harbor Online 2")
+    assert {tuple(r) for r in pairs.collect()} == {
+        ("1", "2", "Dev", 1.0), ("1", "3", "Dev", len(one) / len(two)), ("2", "3", "Dev", len(one) / len(two)), ("3", "4", "Dev", 1.0)}
+    joins = [line for line in pairs._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line]
+    assert any("array_intersect" in line for line in joins)

@@ -34,42 +34,51 @@ def name_shingles(norm_col: str = "norm") -> F.Column:
 
 def near_duplicate_names(raw: DataFrame, threshold: float = 0.8, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """Pairs of different games by one developer whose names reach ``threshold`` Jaccard similarity."""
-    names = (
+    games = cut_lineage(
         raw.where(F.col("appid").isNotNull() & F.col("developer").isNotNull() & F.col("name").isNotNull())
-        .select("appid", "developer", "name")
+        .select("appid", "developer", normalised_name("name").alias("norm"))
         .distinct()
-        .withColumn("norm", normalised_name("name"))
-        .withColumn("sh", name_shingles("norm"))
-        .drop("norm")
     )
-    hashes = F.transform(
-        F.sequence(F.lit(0), F.lit(bands * rows - 1)),
-        lambda h: F.array_min(F.transform("sh", lambda s: F.xxhash64(s, h))),
+    a, b = games.alias("a"), games.alias("b")
+    equal = a.join(b, ["developer", "norm"]).where("a.appid < b.appid").select(
+        F.col("a.appid").alias("appid_a"), F.col("b.appid").alias("appid_b"), "developer", F.lit(1.0).alias("similarity")
     )
-    signed = cut_lineage(names.withColumn("mh", hashes))
-    buckets = signed.select(
-        "appid", "developer", "name", "sh",
-        F.posexplode(
-            F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
-                        lambda b: F.xxhash64(F.slice("mh", b * rows + 1, rows)))
-        ).alias("band", "bucket"),
+    near = (
+        similar_names(games.select("developer", "norm").distinct(), threshold, bands, rows)
+        .join(games.select("developer", F.col("norm").alias("norm_a"), F.col("appid").alias("x")), ["developer", "norm_a"])
+        .join(games.select("developer", F.col("norm").alias("norm_b"), F.col("appid").alias("y")), ["developer", "norm_b"])
+        .where("x != y")
+        .select(F.least("x", "y").alias("appid_a"), F.greatest("x", "y").alias("appid_b"), "developer", "similarity")
     )
-    a, b = buckets.alias("a"), buckets.alias("b")
-    candidates = (
-        a.join(b, (F.col("a.developer") == F.col("b.developer")) & (F.col("a.band") == F.col("b.band"))
-               & (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.appid") < F.col("b.appid")))
-        .select(
-            F.col("a.appid").alias("appid_a"), F.col("b.appid").alias("appid_b"), F.col("a.developer").alias("developer"),
-            F.col("a.sh").alias("sh_a"), F.col("b.sh").alias("sh_b"), F.col("a.name").alias("name_a"),
-            F.col("b.name").alias("name_b"),
-        )
-        .dropDuplicates(["appid_a", "appid_b", "developer", "name_a", "name_b"])
+    return equal.union(near).groupBy("appid_a", "appid_b", "developer").agg(F.max("similarity").alias("similarity"))
+
+
+def similar_names(names: DataFrame, threshold: float, bands: int, rows: int) -> DataFrame:
+    """Pairs of different normalised names of one developer that reach ``threshold``, from distinct (developer, norm).
+
+    Candidates are scored where they meet, so that only similar pairs are shuffled on.
+    """
+    buckets = F.transform(
+        F.sequence(F.lit(0), F.lit(bands - 1)),
+        lambda b: F.xxhash64(b, F.transform(
+            F.sequence(b * rows, b * rows + rows - 1),
+            lambda h: F.array_min(F.transform("sh", lambda s: F.xxhash64(s, h))),
+        )),
     )
-    scored = candidates.withColumn(
-        "similarity", F.size(F.array_intersect("sh_a", "sh_b")) / F.size(F.array_union("sh_a", "sh_b"))
+    signed = cut_lineage(
+        names.withColumn("sh", name_shingles("norm")).select("developer", "norm", F.size("sh").alias("n"), buckets.alias("buckets"))
+    ).select("developer", "norm", "n", F.explode("buckets").alias("bucket"))
+    a, b = signed.alias("a"), signed.alias("b")
+    # The table of buckets is far larger than Spark's estimate, so it must not be broadcast. The smaller set over
+    # the larger one is the most a pair's similarity can be.
+    candidates = a.join(b.hint("merge"), ["developer", "bucket"]).where(
+        (F.col("a.norm") < F.col("b.norm")) & (F.least("a.n", "b.n") / F.greatest("a.n", "b.n") >= threshold)
     )
+    shared = F.size(F.array_intersect(name_shingles("a.norm"), name_shingles("b.norm")))
+    # a list of one, so that the shared shingles are counted once and not once per mention
+    similarity = F.transform(F.array(shared), lambda s: s / (F.col("a.n") + F.col("b.n") - s))[0]
     return (
-        scored.groupBy("appid_a", "appid_b", "developer")
-        .agg(F.max("similarity").alias("similarity"))
+        candidates.select("developer", F.col("a.norm").alias("norm_a"), F.col("b.norm").alias("norm_b"), similarity.alias("similarity"))
         .where(F.col("similarity") >= threshold)
+        .distinct()
     )
