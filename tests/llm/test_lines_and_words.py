@@ -6,7 +6,9 @@ import random
 import re
 from collections import Counter, defaultdict
 from itertools import accumulate
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -149,6 +151,34 @@ def test_alignment_equals_token_by_token(odd):
     }
 
 
+def blocks_of(texts, monkeypatch):
+    """What one task makes of the texts, and the pieces of text it aligned, with repeats."""
+    aligned_pieces, align_all = [], token_spans.Pair.align_all
+    monkeypatch.setattr(token_spans.Pair, "align_all", lambda self, pieces: align_all(self, aligned_pieces.extend(pieces) or pieces))
+    monkeypatch.setattr(token_spans, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    names = [c.split()[0] for c in token_spans.BLOCK_COLUMNS.format(doc="doc_id long").split(", ")]
+    kinds = [pa.int64()] * 6 + [pa.string()] + [pa.binary()] * 3 + [pa.list_(pa.int64())] * 2
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    run = token_spans._align_blocks(jobs.tokenizer_file(), jobs.piece_model(), pa.schema(list(zip(names, kinds))))
+    return pa.Table.from_batches(run(iter([batch]))).to_pydict(), aligned_pieces
+
+
+def test_a_piece_is_aligned_once_in_all_blocks_of_a_task(monkeypatch):
+    monkeypatch.setattr(token_spans, "BLOCK_CHARS", 1 << 19)
+    text = " ".join(f"{i:x}" for i in range(140_000))  # made-up words
+    blocks, pieces = blocks_of([text, text], monkeypatch)
+    assert len(set(blocks["block"])) == 2 and len(pieces) == len(set(pieces)) == 140_000
+
+
+def test_forgotten_pieces_are_aligned_anew(monkeypatch):
+    monkeypatch.setattr(token_spans, "BLOCK_CHARS", 1)
+    want, _ = blocks_of(odd_texts(), monkeypatch)
+    monkeypatch.setattr(token_spans, "KNOWN_PIECES", 1)
+    got, pieces = blocks_of(odd_texts(), monkeypatch)
+    assert len(pieces) > len(set(pieces))
+    assert all(got[c] == want[c] for c in ("doc_id", *token_spans.COUNTS, "groups_sha256", "pairs", "times"))
+
+
 @pytest.mark.parametrize("job", [jobs.document_lines, jobs.token_alignment])
 def test_empty_tables(spark, tmp_path, job):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(os.path.join(tmp_path, "documents.parquet"))
