@@ -1,10 +1,12 @@
 """Operators against brute force on small rows made up here, odd ones included."""
 
+import glob
 import hashlib
 import os
 import random
 import re
 import time
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidewater.llm import archives, hash_tree, jobs, mixing, pair_bpe, repeats, secret_scan, simhash, top_scores, vector_duplicates
+from tidewater.llm import archives, hash_tree, jobs, links, mixing, pair_bpe, repeats, secret_scan, simhash, top_scores, vector_duplicates
 from tidewater.llm.perplexity import QualityFilter
 from tidewater.session import workspace
 
@@ -128,6 +130,35 @@ def test_long_texts_keep_what_stands_once(spark, monkeypatch):
         assert all(np.array_equal(a, b) for a, b in zip(whole, pieces, strict=True))
 
 
+def test_texts_without_repeats_store_little(spark, monkeypatch):
+    rng, stored = np.random.default_rng(5), []
+    rows = [(n, rng.integers(97, 123, 20_000, dtype=np.uint8).tobytes().decode()) for n in range(200)]
+
+    def settle(df, name):
+        table = links.settle(df, name)
+        stored.extend(os.path.getsize(urlparse(f).path) for f in table.inputFiles())
+        return table
+
+    monkeypatch.setattr(repeats, "settle", settle)
+    report = repeats.removal_report(spark.createDataFrame(rows, "doc_id long, text string").coalesce(4))
+    assert report.agg(F.sum("n_removed")).first()[0] == 0
+    assert sum(stored) < 0.4 * 200 * 20_000
+
+
+def test_settled_tables_leave_no_shuffle_files(spark, tmp_path):
+    local = spark.sparkContext._temp_dir.split("/spark-")[0]
+    shuffles = lambda: set(glob.glob(f"{local}/blockmgr-*/*/shuffle_*.data"))
+    before = shuffles()
+    table = links.settle(spark.range(1000).repartition(4, "id"), "numbers")
+    for _ in range(100):
+        if not shuffles() - before:
+            break
+        time.sleep(0.1)
+    assert not shuffles() - before
+    assert table.count() == 1000
+    assert spark.conf.get(links.SHUFFLE_CLEANUP) == "false"
+
+
 def test_secrets(spark, docs, texts):
     assign = re.compile(secret_scan.ASSIGN[4:], re.I | re.A)
     # Credentials made up for the test.
