@@ -104,6 +104,33 @@ def test_repeated_passages(docs, texts, monkeypatch):
         same(repeats.removal_report(docs, length, 10, split_at).collect(), expected)
 
 
+def test_repeated_passages_leave_the_text(spark, tmp_path, monkeypatch):
+    # Words made up for the test.
+    rng = np.random.default_rng(12)
+    words = lambda n: " ".join(rng.integers(97, 123, 8, dtype=np.uint8).tobytes().decode() for _ in range(n))
+    passage, alone = f" {words(60)} ", [words(80), f"é{words(70)}ü", "", words(5)]
+    around = [("Zoë: " + words(30) + ".", "!" + words(20)), (words(10) + "?", "€" + words(90))]
+    texts = [*alone, *(passage.join(ends) for ends in around), "ä" * 300, "ä" * 201 + "x"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(repeats, "KEPT_BYTES", 500)
+    rows = {r.doc_id: r for r in jobs.document_repeats(spark, str(tmp_path)).collect()}
+    assert [rows[n].text for n in range(6)] == [*alone, *map("".join, around)]
+    assert rows[6].text == ""
+    assert rows[7].text == "x"
+    assert all(r.kept_bytes == r.n_bytes - r.n_removed and r.n_bytes == len(texts[n].encode()) for n, r in rows.items())
+
+
+def test_characters_cut_in_two_stay_readable(spark):
+    # Texts share 40 bytes that begin inside a character: é is C3 A9, ĩ is C4 A9.
+    shared = "abcdefghijklmnopqrstuvwxyz0123456789ABC"
+    docs = spark.createDataFrame([(1, "1é" + shared + "!"), (2, "2ĩ" + shared + "?")], "doc_id long, text string")
+    left = repeats.remove_repeats(docs, 40, 10).select("doc_id", "kept", "removed", repeats.kept_text().alias("text"))
+    assert [(r.doc_id, bytes(r.kept), [tuple(s) for s in r.removed], r.text) for r in left.orderBy("doc_id").collect()] == [
+        (1, b"1\xc3!", [(2, 42)], "1\ufffd!"),
+        (2, b"2\xc4?", [(2, 42)], "2\ufffd?"),
+    ]
+
+
 def test_windows_of_one_passage_spread_over_buckets():
     rng = np.random.default_rng(2)
     letters = lambda n: rng.integers(97, 123, n, dtype=np.uint8).tobytes()
